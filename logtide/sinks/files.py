@@ -130,3 +130,14 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
     path = snapshot_path(root, name)
     table.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
+    """Write each distinct message of ``log`` once into about ``segments`` Parquet
+    files, each a contiguous offset range of one partition, with the log schema.
+
+    A file stream over the folder then reads the log segment by segment, the way a
+    topic is consumed in order.
+    """
+    msgs = log.dropDuplicates(list(MESSAGE_KEY)).select(*LOG_SCHEMA.fieldNames())
+    msgs.repartitionByRange(segments, "topic", "partition", "offset").write.mode("overwrite").parquet(path)
