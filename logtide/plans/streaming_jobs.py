@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import StreamingQueryException
 
 from logtide.operators.records import RecordContractError
+from pyspark.sql import functions as F
+
+from logtide.operators import keyed, records
+from logtide.schema import KEYED_TABLE_SCHEMA
 from logtide.session import read_table, scratch_path
+from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
 from logtide.sources.log import read_log
 from logtide.streaming import aggregations as agg
@@ -88,38 +93,18 @@ def ingest_restart(
     root = scratch_path(spark, "ingest-restart")
     segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-
-    def stop_once(batch_id: int, stage: str) -> None:
-        if batch_id == stop_batch and stage == stop_stage:
-            raise _StopRequested(f"stopped in batch {batch_id} after the {stage} write")
-
-    cfg.after_write = stop_once
-    try:
-        _run_to_end(spark, _stream(spark, segments), cfg)
-    except StreamingQueryException:
-        pass
-    cfg.after_write = None
-    _run_to_end(spark, _stream(spark, segments), cfg)
+    _restart_after(spark, segments, cfg, stop_batch, stop_stage)
     return read_counts(spark, cfg.counts_path)
 
 
-def ingest_restart_table(spark: SparkSession, folder: str, stop_batch: int = 1) -> DataFrame:
+def ingest_restart_table(
+    spark: SparkSession, folder: str, stop_batch: int = 1, stop_stage: str = "table"
+) -> DataFrame:
     """As ``ingest_restart``, returning the keyed table after the restart."""
     root = scratch_path(spark, "ingest-restart")
     segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-
-    def stop_once(batch_id: int, stage: str) -> None:
-        if batch_id == stop_batch and stage == "table":
-            raise _StopRequested(f"stopped in batch {batch_id}")
-
-    cfg.after_write = stop_once
-    try:
-        _run_to_end(spark, _stream(spark, segments), cfg)
-    except StreamingQueryException:
-        pass
-    cfg.after_write = None
-    _run_to_end(spark, _stream(spark, segments), cfg)
+    _restart_after(spark, segments, cfg, stop_batch, stop_stage)
     return read_keyed_table(spark, cfg.table_path)
 
 
@@ -162,7 +147,75 @@ def watermarked_window_counts(
     return spark.read.parquet(f"{root}/out")
 
 
+def _restart_after(
+    spark: SparkSession, segments: str, cfg: IngestConfig, stop_batch: int, stop_stage: str
+) -> None:
+    """Run the ingestion job, stopping it once in ``stop_batch`` after its
+    ``stop_stage`` write, then restart it from its checkpoint to the end."""
+    monitor = cfg.after_write
+
+    def stop_once(batch_id: int, stage: str) -> None:
+        if monitor:
+            monitor(batch_id, stage)
+        if batch_id == stop_batch and stage == stop_stage and not stopped:
+            stopped.append(batch_id)
+            raise _StopRequested(f"stopped in batch {batch_id} after the {stage} write")
+
+    stopped: list[int] = []
+    cfg.after_write = stop_once
+    try:
+        _run_to_end(spark, _stream(spark, segments), cfg)
+    except StreamingQueryException:
+        pass
+    finally:
+        cfg.after_write = monitor
+    _run_to_end(spark, _stream(spark, segments), cfg)
+
+
+def db_upsert(spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None) -> DataFrame:
+    """Upsert the latest valid record per id into a database table that starts as
+    current_rows, and read the table back.
+
+    Without a ``target`` an in-memory Derby database inside this process is used.
+    """
+    target = target or jdbc.embedded_derby(spark)
+    table = "keyed_table"
+    current = read_table(spark, folder, "current_rows").select(
+        *[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields]
+    )
+    jdbc.write_table(current, target, table, mode="overwrite")
+    log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet")
+    latest = keyed.latest_by_key(records.valid_records(log)).withColumn("id", F.col("id").cast("bigint"))
+    jdbc.upsert(latest, target, table)
+    return jdbc.read_table(spark, target, table).select(
+        *[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields]
+    )
+
+
+def db_append_counts(
+    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 1
+) -> DataFrame:
+    """Stream the log, appending each batch's partial counts to a database table;
+    the job is stopped once right after a counts write and restarted, so that batch
+    is replayed and replaces its own rows.  Returns the table summed per window."""
+    target = target or jdbc.embedded_derby(spark)
+    table = "minute_counts"
+    jdbc.create_counts_table(target, table)
+    root = scratch_path(spark, "db-counts")
+    segments = log_segments(spark, folder)
+    cfg = _ingest_config(spark, folder, root, "quarantine")
+    cfg.counts_sink = lambda counts, batch_id: jdbc.append_counts(counts, target, table, batch_id)
+    _restart_after(spark, segments, cfg, stop_batch, "counts")
+    partials = jdbc.read_table(spark, target, table)
+    return partials.groupBy(
+        F.col("window_start").cast("timestamp").alias("window_start"),
+        F.col("window_end").cast("timestamp").alias("window_end"),
+    ).agg(F.sum("size").cast("bigint").alias("size"))
+
+
 __all__ = [
+    "db_upsert",
+    "db_append_counts",
     "RecordContractError",
     "ingest_stream",
     "ingest_minute_counts",
