@@ -257,6 +257,9 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
     so each stays inside whole-stage code generation.
     """
     keep = list(keep)
+    clash = set(keep) & {*RECORD_FIELDS, "reason"}
+    if clash:
+        raise ValueError(f"kept columns {sorted(clash)} would clash with decoded fields")
     base = df.select(*keep, text) if text not in keep else df.select(*keep)
     s4 = _stages(base, text, keep)
     missing = ~_ok(_t("id") != "VOID") | ~_ok(_t("num") != "VOID")

@@ -1,0 +1,18 @@
+"""Jobs compared with their reference SQL, run in DuckDB over the same tables."""
+
+import pytest
+
+from logtide.plans import jobs, reference_sql
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import table_dir
+
+FOLDERS = ("odd", "sf0.01")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_job_matches_reference_sql(spark, name, folder):
+    path = table_dir(folder)
+    got_cols, got = spark_rows(getattr(jobs, name)(spark, path))
+    want_cols, want = duck_rows(path, reference_sql.load(name))
+    assert_same_rows(got_cols, got, want_cols, want)
