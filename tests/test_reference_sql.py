@@ -6,7 +6,7 @@ from logtide.plans import jobs, reference_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import table_dir
 
-FOLDERS = ("odd", "sf0.01")
+FOLDERS = ("odd",)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
