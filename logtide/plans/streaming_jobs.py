@@ -26,7 +26,7 @@ from logtide.streaming import aggregations as agg
 from logtide.streaming.ingest import IngestConfig, read_counts, read_keyed_table, run_ingest
 
 # Segments the log is cut into, and segments read per micro-batch.
-LOG_SEGMENTS = 8
+LOG_SEGMENTS = 4
 SEGMENTS_PER_BATCH = 2
 
 

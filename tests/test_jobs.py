@@ -1,5 +1,5 @@
 """Each job compared with a row-at-a-time Python version on the small odd tables
-(nulls, repeated rows, repeated keys) and on sf0.001."""
+(nulls, repeated rows, repeated keys)."""
 
 import datetime as dt
 from collections import Counter, defaultdict
