@@ -22,14 +22,20 @@ class RecordContractError(ValueError):
     """Raised when a message fails the record contract and rejects are not quarantined."""
 
 
-def checked_messages(log: DataFrame, distinct: bool = True) -> DataFrame:
+def checked_messages(
+    log: DataFrame, distinct: bool = True, carry: tuple[str, ...] = _LOG_COLUMNS
+) -> DataFrame:
     """Every message with its reject reason and, when valid, its typed fields.
 
-    Columns: topic, partition, offset, timestamp, key (bytes), value (bytes), the seven
-    record fields and ``reason``.  With ``distinct`` repeated log rows give one row.
+    Columns: topic, partition and offset, the other log columns named in ``carry``
+    (timestamp, key and value bytes by default), the seven record fields and
+    ``reason``.  With ``distinct`` repeated log rows give one row.  Name only the
+    columns you need: the decoder's output is fenced against filter push-down, which
+    also stops Catalyst from pruning carried columns afterwards.
     """
-    staged = log.select(*_LOG_COLUMNS, utf8_text(F.col("value")).alias(_TEXT))
-    decoded = decode_text(staged, _TEXT, keep=_LOG_COLUMNS)
+    kept = tuple(dict.fromkeys((*MESSAGE_KEY, *carry)))
+    staged = log.select(*kept, utf8_text(F.col("value")).alias(_TEXT))
+    decoded = decode_text(staged, _TEXT, keep=kept)
     return decoded.dropDuplicates(list(MESSAGE_KEY)) if distinct else decoded
 
 
@@ -39,7 +45,7 @@ def enforce_contract(log: DataFrame, on_error: str = "return") -> DataFrame:
     ``on_error="fail"`` makes the result fail on evaluation if any message is
     rejected, as an ingestion job without a quarantine would.
     """
-    checked = checked_messages(log).select(*MESSAGE_KEY, "reason")
+    checked = checked_messages(log, carry=MESSAGE_KEY).select(*MESSAGE_KEY, "reason")
     if on_error == "fail":
         return fail_on_reject(checked)
     if on_error != "return":
@@ -67,7 +73,7 @@ def fail_on_reject(checked: DataFrame) -> DataFrame:
 def decode_records(log: DataFrame) -> DataFrame:
     """Typed records of the valid distinct messages with their log position and time."""
     return (
-        checked_messages(log)
+        checked_messages(log, carry=(*MESSAGE_KEY, "timestamp"))
         .where(F.col("reason").isNull())
         .select("topic", "partition", "offset", "timestamp", *RECORD_FIELDS)
     )
@@ -79,11 +85,9 @@ def valid_records(log: DataFrame, with_key: bool = False) -> DataFrame:
     Copies of a message are equal, so operators that pick one row per group by a
     total order (latest record per id) need not remove them first.
     """
-    checked = checked_messages(log, distinct=False).where(F.col("reason").isNull())
-    cols = ["topic", "partition", "offset", "timestamp", *RECORD_FIELDS]
-    if with_key:
-        cols.append("key")
-    return checked.select(*cols)
+    carry = (*MESSAGE_KEY, "timestamp", "key") if with_key else (*MESSAGE_KEY, "timestamp")
+    checked = checked_messages(log, distinct=False, carry=carry).where(F.col("reason").isNull())
+    return checked.select(*carry, *RECORD_FIELDS)
 
 
 def rejected_messages(log: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def _records_with_key(log: DataFrame) -> DataFrame:
     """Valid distinct messages with their message key as UTF-8 text."""
-    checked = records.checked_messages(log).where(F.col("reason").isNull())
-    return checked.select(
+    checked = records.checked_messages(log, carry=(*MESSAGE_KEY, "timestamp", "key"))
+    return checked.where(F.col("reason").isNull()).select(
         *MESSAGE_KEY, "timestamp", utf8_text(F.col("key")).alias("key"), *RECORD_FIELDS
     )
 
@@ -195,7 +195,8 @@ def event_time_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and rejected distinct messages per minute of log time."""
-    checked = records.checked_messages(_log(spark, folder)).select("timestamp", "reason")
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp"))
+    checked = checked.select("timestamp", "reason")
     return windows.reject_rate_by_minute(checked)
 
 
@@ -233,7 +234,8 @@ def approx_num_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keys_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: messages, approximate distinct keys and approximate distinct ids."""
-    checked = records.checked_messages(_log(spark, folder)).where(F.col("reason").isNull())
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp", "key"))
+    checked = checked.where(F.col("reason").isNull())
     return checked.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("key", rsd).alias("approx_keys"),
@@ -335,7 +337,8 @@ def key_partition_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages whose key differs from the record's city."""
-    checked = records.checked_messages(_log(spark, folder)).where(F.col("reason").isNull())
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "key"))
+    checked = checked.where(F.col("reason").isNull())
     return log_health.payload_key_mismatch(checked.select(*MESSAGE_KEY, "key", "city"))
 
 

@@ -22,7 +22,7 @@ from logtide.schema import ARRIVAL_ORDER, STORED_FIELDS
 
 def valid_stream(log_stream: DataFrame) -> DataFrame:
     """Valid records of a streaming log (decoding is per row, so it is stateless)."""
-    checked = records.checked_messages(log_stream, distinct=False)
+    checked = records.checked_messages(log_stream, distinct=False, carry=("topic", "partition", "offset", "timestamp"))
     return checked.where(F.col("reason").isNull())
 
 
