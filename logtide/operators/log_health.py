@@ -69,10 +69,19 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
 def dedupe_messages(log: DataFrame) -> DataFrame:
     """The log without repeated rows and without producer re-sends: per sent message
     (topic, partition, key, value, timestamp) only the least offset is kept, with all
-    its columns unchanged."""
-    msgs = log.dropDuplicates(list(MESSAGE_KEY))
-    first = msgs.groupBy(*_send_group()).agg(F.min("offset").alias("offset"))
-    return msgs.join(first.select(*_TP, "offset"), [*_TP, "offset"], "left_semi").select(*log.columns)
+    its columns unchanged.
+
+    Copies at one offset are equal rows and fall in the same sent message, so one
+    aggregation with a map-side partial step does both.
+    """
+    first = log.groupBy(*_send_group()).agg(
+        F.min_by(F.struct("offset", "timestampType"), F.col("offset")).alias("_first")
+    )
+    return first.select(
+        "key", "value", "topic", "partition",
+        F.col("_first.offset").alias("offset"), "timestamp",
+        F.col("_first.timestampType").alias("timestampType"),
+    )
 
 
 def duplicate_log_rows(log: DataFrame) -> DataFrame:

@@ -45,17 +45,37 @@ def group_position(commits: DataFrame, group: str) -> DataFrame:
     return latest_commits(commits.where(F.col("group_id") == group)).select(*_TP, "committed_offset")
 
 
-def commit_regressions(commits: DataFrame) -> DataFrame:
+# Commit history is cut into buckets of this many seconds of commit time.
+COMMIT_BUCKET_SECONDS = 86_400
+
+
+def commit_regressions(commits: DataFrame, bucket_seconds: int = COMMIT_BUCKET_SECONDS) -> DataFrame:
     """Commits that move a group's position backwards on a partition, such as resets.
 
-    Windows are partitioned by (group, topic, partition): their size is the commit
-    history of one partition, which commit compaction keeps bounded.
+    Commits are ordered by (commit_ts, committed_offset).  Windows run per (group,
+    partition, time bucket), so a long commit history is spread over many tasks; the
+    first commit of a bucket finds its predecessor as the last commit of the nearest
+    earlier bucket through a one-row-per-bucket summary.
     """
-    distinct = commits.select("group_id", *_TP, "committed_offset", "commit_ts").distinct()
-    w = Window.partitionBy("group_id", *_TP).orderBy("commit_ts", "committed_offset")
-    prev = distinct.withColumn("previous_offset", F.lag("committed_offset").over(w))
-    return prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
-        "group_id", *_TP, "commit_ts", "committed_offset", "previous_offset"
+    keys = ["group_id", *_TP]
+    distinct = (
+        commits.select(*keys, "committed_offset", "commit_ts")
+        .distinct()
+        .withColumn("_bucket", F.floor(F.unix_micros("commit_ts") / (bucket_seconds * 1_000_000)))
+    )
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("commit_ts", "committed_offset")
+    with_prev = distinct.withColumn("_prev", F.lag("committed_offset").over(inner))
+    last = distinct.groupBy(*keys, "_bucket").agg(
+        F.max(F.struct("commit_ts", "committed_offset")).alias("_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = last.select(
+        *keys, "_bucket", F.lag(F.col("_last.committed_offset")).over(earlier).alias("_carry")
+    )
+    joined = with_prev.join(carry, [*keys, "_bucket"], "left")
+    previous = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return joined.where(F.col("committed_offset") < previous).select(
+        *keys, "commit_ts", "committed_offset", previous.alias("previous_offset")
     )
 
 

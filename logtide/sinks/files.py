@@ -52,11 +52,11 @@ def keyed_messages(
 def write_log_folder(messages: DataFrame, path: str) -> None:
     """Write messages as a log folder partitioned by partition, with the log schema.
 
-    Offsets rise within each partition in write order.  The rows of one topic
-    partition go to one task, as a topic partition is one ordered log.
+    Every task writes its own files into the partition folders it holds, so no
+    task carries a whole topic partition.  Offsets are unique and rise within each
+    partition in write order; like a topic's, they may skip values.
     """
-    by_partition = messages.repartition("partition").sortWithinPartitions("partition")
-    with_offsets = by_partition.withColumn("offset", F.monotonically_increasing_id())
+    with_offsets = messages.withColumn("offset", F.monotonically_increasing_id())
     (
         with_offsets.select(*LOG_SCHEMA.fieldNames())
         .write.mode("overwrite")
@@ -110,10 +110,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...]) -
 
 def archive_messages(log: DataFrame, path: str) -> None:
     """Archive each distinct message once, all columns unchanged, partitioned by UTC
-    day and log partition."""
+    day and log partition.
+
+    The de-duplicating shuffle is a range partitioning on (topic, partition, offset),
+    so each task holds contiguous offsets of few partitions and days and writes few
+    files.
+    """
     from logtide.functions.timefn import utc_day
 
-    msgs = log.dropDuplicates(list(MESSAGE_KEY)).withColumn("day", utc_day(F.col("timestamp")))
+    ranged = log.repartitionByRange(*MESSAGE_KEY)
+    msgs = ranged.dropDuplicates(list(MESSAGE_KEY)).withColumn("day", utc_day(F.col("timestamp")))
     write_partitioned(msgs, path, ("day", "partition"))
 
 

@@ -78,6 +78,18 @@ CASES = [
     (with_field("num", "null"), "missing_required", {}),
     ('{"id":null,"num":null,"blDate":[2020,2,30]}', "bad_value", {}),
     ('{"ID":1,"num":"x"}', "unknown_field", {}),
+    (with_field("validDateTime", "[2020,8,13,10,15,9223372036854775807]"), "bad_value", {}),
+    (with_field("validDateTime", "[2020,8,13,10,15,59,9223372036854775807]"), "bad_value", {}),
+    (with_field("blDate", "[9223372036854775807,1,1]"), "bad_value", {}),
+    (with_field("blDate", "9223372036854775807"), "bad_value", {}),
+    (with_field("blDate", "99999999999999999999"), "bad_value", {}),
+    (with_field("id", "1e400"), "bad_value", {}),
+    (with_field("num", '"99999999999999999999999999999999999999999"'), "bad_value", {}),
+    (with_field("blDate", "[2020,8,13.0]"), "bad_value", {}),
+    (with_field("blDate", '["2020",8,13]'), "bad_value", {}),
+    (with_field("validDateTime", "[2020,8,13,10,null]"), "bad_value", {}),
+    (with_field("city", "{}"), "bad_value", {}),
+    ("  " + BASE + "\n", None, {"id": 1}),
 ]
 
 
