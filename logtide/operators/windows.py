@@ -135,13 +135,18 @@ def approx_quantiles_per_window(
 
 def ranked_counts(df: DataFrame, by: str, k: int, count_name: str = "messages") -> DataFrame:
     """Groups of ``by`` with their row count and a competition rank (1 + the number
-    of groups with more rows, so ties share a rank); keeps ranks <= k.
+    of groups with more rows, so ties share a rank); keeps ranks <= k."""
+    counted = df.groupBy(by).agg(F.count(F.lit(1)).alias(count_name))
+    return rank_counted(counted, by, k, count_name)
+
+
+def rank_counted(counted: DataFrame, by: str, k: int, count_name: str = "messages") -> DataFrame:
+    """Competition ranks <= k over one-row-per-group counts.
 
     Ranks are computed over the distinct count values at or above the k-th largest
     count, which are at most k rows; that small table is broadcast back, so any
     number of tied groups is ranked without gathering them in one task.
     """
-    counted = df.groupBy(by).agg(F.count(F.lit(1)).alias(count_name))
     kth = counted.select(count_name).orderBy(F.col(count_name).desc()).limit(k).agg(F.min(count_name).alias("_kth"))
     eligible = counted.join(F.broadcast(kth), F.col(count_name) >= F.col("_kth")).drop("_kth")
     levels = eligible.groupBy(count_name).agg(F.count(F.lit(1)).alias("_groups"))

@@ -246,8 +246,9 @@ def approx_distinct_keys_daily(spark: SparkSession, folder: str, rsd: float = 0.
 def top_keys(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The message keys carrying the most valid messages, with their share."""
     keyed_records = _records_with_key(_log(spark, folder)).select("key")
-    ranked = windows.ranked_counts(keyed_records, "key", k)
-    total = keyed_records.agg(F.count(F.lit(1))).scalar()
+    counted = keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("messages")).persist()
+    ranked = windows.rank_counted(counted, "key", k)
+    total = counted.agg(F.sum("messages")).scalar()
     return ranked.select("key", "messages", (F.col("messages") / total).alias("share"), "rank")
 
 
@@ -258,8 +259,8 @@ def approx_heavy_keys(spark: SparkSession, folder: str, support: float = 0.02) -
     are exact, which satisfies any error bound on the estimate.
     """
     keyed_records = _records_with_key(_log(spark, folder)).where(F.col("key").isNotNull()).select("key")
-    counted = keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("est_messages"))
-    total = keyed_records.agg(F.count(F.lit(1))).scalar()
+    counted = keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("est_messages")).persist()
+    total = counted.agg(F.sum("est_messages")).scalar()
     return counted.where(F.col("est_messages") >= F.lit(support) * total).select("key", "est_messages")
 
 
