@@ -39,17 +39,19 @@ def checked_messages(
     return decoded.dropDuplicates(list(MESSAGE_KEY)) if distinct else decoded
 
 
-def enforce_contract(log: DataFrame, on_error: str = "return") -> DataFrame:
+def enforce_contract(log: DataFrame, on_error: str = "fail") -> DataFrame:
     """Reject reason (or null) for each distinct message: topic, partition, offset, reason.
 
-    ``on_error="fail"`` makes the result fail on evaluation if any message is
-    rejected, as an ingestion job without a quarantine would.
+    By default (``on_error="fail"``) evaluating the result fails at the first rejected
+    message, as an ingestion job without a quarantine would.  With
+    ``on_error="quarantine"`` every message is returned with its reason, the rejects
+    forming the quarantine output.
     """
     checked = checked_messages(log, carry=MESSAGE_KEY).select(*MESSAGE_KEY, "reason")
     if on_error == "fail":
         return fail_on_reject(checked)
-    if on_error != "return":
-        raise ValueError("on_error must be 'return' or 'fail'")
+    if on_error != "quarantine":
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
     return checked
 
 

@@ -16,7 +16,7 @@ from logtide.functions.codec import utf8_text
 from logtide.functions.timefn import utc_day
 from logtide.operators import keyed, log_health, offsets, records, windows
 from logtide.schema import KEYED_TABLE_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
-from logtide.session import read_table, scratch_path
+from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import files
 from logtide.sources.log import read_feed, read_log, scan_text
 
@@ -74,8 +74,9 @@ def scan_from_offsets(spark: SparkSession, folder: str, group: str = DEFAULT_GRO
 # --------------------------------------------------------------------------- records
 
 
-def enforce_contract(spark: SparkSession, folder: str, on_error: str = "return") -> DataFrame:
-    """Reject reason (or null) of every distinct message."""
+def enforce_contract(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+    """Reject reason (or null) of every distinct message; ``on_error="fail"`` fails
+    at the first rejected message instead."""
     return records.enforce_contract(_log(spark, folder), on_error=on_error)
 
 
@@ -116,7 +117,9 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per partition and reason."""
-    rejected = records.enforce_contract(_log(spark, folder)).where(F.col("reason").isNotNull())
+    rejected = records.enforce_contract(_log(spark, folder), on_error="quarantine").where(
+        F.col("reason").isNotNull()
+    )
     return rejected.groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -132,22 +135,38 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return _latest(spark, folder)
 
 
-def upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed table with the latest record per id from the log merged in."""
+def _merged(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.upsert_merge(_current(spark, folder), _latest(spark, folder))
 
 
+def _write_table(spark: SparkSession, table: DataFrame, out: str | None, purpose: str) -> DataFrame:
+    """Write a keyed table to ``out`` (or a new folder under the checkpoint folder),
+    replacing what was there, and return it read back."""
+    target = out or scratch_path(spark, purpose)
+    table.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*STORED_FIELDS)
+
+
+def upsert_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The keyed table with the latest record per id from the log merged in, written
+    to a new location and read back."""
+    return _write_table(spark, _merged(spark, folder), out, "merged-table")
+
+
 def changed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the upsert inserts, updates or leaves unchanged each id of the log."""
     return keyed.changed_rows(_current(spark, folder), _latest(spark, folder)).select("id", "action")
 
 
-def catchup_from_commits(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """The keyed table with only the messages a group has not committed merged in."""
+def catchup_from_commits(
+    spark: SparkSession, folder: str, group: str = DEFAULT_GROUP, out: str | None = None
+) -> DataFrame:
+    """The keyed table with only the messages a group has not committed merged in,
+    written and read back."""
     position = offsets.group_position(_commits(spark, folder), group)
     unread = offsets.scan_from_offsets(_log(spark, folder), position)
     latest = keyed.latest_by_key(records.valid_records(unread))
-    return keyed.upsert_merge(_current(spark, folder), latest)
+    return _write_table(spark, keyed.upsert_merge(_current(spark, folder), latest), out, "catchup-table")
 
 
 def record_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +181,9 @@ def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_ids(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The ids updated most often, with competition ranks <= k."""
-    return windows.ranked_counts(records.decode_records(_log(spark, folder)), "id", k)
+    decoded = records.decode_records(_log(spark, folder))
+    counted = cut_lineage(decoded.groupBy("id").agg(F.count(F.lit(1)).alias("messages")))
+    return windows.rank_counted(counted, "id", k)
 
 
 # --------------------------------------------------------------------------- windows
@@ -246,7 +267,7 @@ def approx_distinct_keys_daily(spark: SparkSession, folder: str, rsd: float = 0.
 def top_keys(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The message keys carrying the most valid messages, with their share."""
     keyed_records = _records_with_key(_log(spark, folder)).select("key")
-    counted = keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("messages")).persist()
+    counted = cut_lineage(keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("messages")))
     ranked = windows.rank_counted(counted, "key", k)
     total = counted.agg(F.sum("messages")).scalar()
     return ranked.select("key", "messages", (F.col("messages") / total).alias("share"), "rank")
@@ -259,7 +280,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str, support: float = 0.02) -
     are exact, which satisfies any error bound on the estimate.
     """
     keyed_records = _records_with_key(_log(spark, folder)).where(F.col("key").isNotNull()).select("key")
-    counted = keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("est_messages")).persist()
+    counted = cut_lineage(keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("est_messages")))
     total = counted.agg(F.sum("est_messages")).scalar()
     return counted.where(F.col("est_messages") >= F.lit(support) * total).select("key", "est_messages")
 
@@ -352,19 +373,40 @@ def _latest_encoded(latest: DataFrame) -> DataFrame:
     )
 
 
-def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Array-style messages for the ids the upsert inserts or changes."""
+def _published_text(spark: SparkSession, path: str) -> DataFrame:
+    log = read_log(spark, path)
+    return log.select(
+        "topic", "partition", "offset", "timestamp",
+        utf8_text(F.col("key")).alias("key"), utf8_text(F.col("value")).alias("value"),
+    )
+
+
+def publish_changes(
+    spark: SparkSession, folder: str, out: str | None = None, topic: str = "records",
+    partitions: int = files.DEFAULT_TOPIC_PARTITIONS,
+) -> DataFrame:
+    """Publish array-style messages for the ids the upsert inserts or changes to a
+    log folder, keyed by city; returns id, key and value of what was written."""
     classified = keyed.changed_rows(_current(spark, folder), _latest(spark, folder))
-    changed = classified.where(F.col("action").isin("insert", "update"))
-    return _latest_encoded(changed)
+    changed = _latest_encoded(classified.where(F.col("action").isin("insert", "update")))
+    target = out or scratch_path(spark, "changes")
+    files.publish(files.keyed_messages(changed, topic, partitions), path=target)
+    written = _published_text(spark, target)
+    return written.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), "key", "value")
 
 
-def normalize_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid message re-encoded in array style, key and position kept."""
+def normalize_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every valid message re-encoded in array style into a log folder, key and
+    position kept; returns what was written."""
     recs = _records_with_key(_log(spark, folder))
-    return recs.select(
-        "topic", "partition", "offset", "timestamp", "key", files.encode_rows(recs, "array", with_src=True).alias("value")
+    messages = recs.select(
+        F.encode("key", "UTF-8").alias("key"),
+        F.encode(files.encode_rows(recs, "array", with_src=True), "UTF-8").alias("value"),
+        "topic", "partition", "offset", "timestamp", F.lit(0).alias("timestampType"),
     )
+    target = out or scratch_path(spark, "normalized")
+    files.write_log_positions(messages, target)
+    return _published_text(spark, target).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def keyed_publish(
@@ -410,7 +452,7 @@ def keyed_table_snapshot(
 ) -> DataFrame:
     """Write the merged keyed table as the snapshot ``name``; read it back."""
     base = root or scratch_path(spark, "snapshots")
-    path = files.write_snapshot(upsert_merge(spark, folder), base, name)
+    path = files.write_snapshot(_merged(spark, folder), base, name)
     return spark.read.parquet(path).select(*STORED_FIELDS)
 
 
@@ -418,7 +460,7 @@ def keyed_table_snapshot(
 
 
 def feed_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty feed line decoded, with a reject reason."""
+    """Every non-empty feed line decoded, with a reject reason (batch read)."""
     return records.decode_feed(_feed(spark, folder))
 
 
@@ -428,9 +470,16 @@ def feed_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_counts(valid, duration=60)
 
 
-def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's valid records as array-style messages keyed by city."""
+def feed_publish(
+    spark: SparkSession, folder: str, out: str | None = None, topic: str = "records",
+    partitions: int = files.DEFAULT_TOPIC_PARTITIONS,
+) -> DataFrame:
+    """Republish the feed's valid records as array-style messages keyed by city to a
+    log folder; returns key, value and timestamp of what was written."""
     valid = records.decode_feed(_feed(spark, folder)).where(F.col("reason").isNull())
-    return valid.select(
+    encoded = valid.select(
         F.col("city").alias("key"), files.encode_rows(valid, "array", with_src=True).alias("value"), "timestamp"
     )
+    target = out or scratch_path(spark, "feed-publish")
+    files.publish(files.keyed_messages(encoded, topic, partitions, timestamp="timestamp"), path=target)
+    return _published_text(spark, target).select("key", "value", "timestamp")

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""Plain-SQL statements of the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file computes, over tables registered as views under their
 own names (``topic_log``, ``offset_commits``, ``minute_partials`` ...), what the job of
@@ -11,11 +11,11 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have a SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+    """The SQL statement of job ``name``."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()

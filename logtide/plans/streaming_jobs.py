@@ -21,7 +21,7 @@ from logtide.schema import KEYED_TABLE_SCHEMA
 from logtide.session import read_table, scratch_path
 from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
-from logtide.sources.log import read_log
+from logtide.sources.log import read_feed, read_log
 from logtide.streaming import aggregations as agg
 from logtide.streaming.ingest import IngestConfig, read_counts, read_keyed_table, run_ingest
 
@@ -74,6 +74,28 @@ def ingest_stream(spark: SparkSession, folder: str, on_error: str = "quarantine"
     return read_keyed_table(spark, cfg.table_path)
 
 
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine side output of the ingestion job: every rejected message as
+    received, with its reason, read back from the quarantine folder."""
+    root = scratch_path(spark, "ingest")
+    segments = log_segments(spark, folder)
+    cfg = _ingest_config(spark, folder, root, "quarantine")
+    _run_to_end(spark, _stream(spark, segments), cfg)
+    return spark.read.parquet(cfg.quarantine_path).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "reason"
+    )
+
+
+def feed_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the text feed as a stream of lines, decode every non-empty line and
+    return what the stream wrote."""
+    root = scratch_path(spark, "feed-decode")
+    stream = read_feed(spark, folder, streaming=True, file_filter="feed_lines.parquet")
+    query = agg.write_append(records.decode_feed(stream), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
 def ingest_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts branch of the ingestion job: partial counts per batch, summed per
     window once all input is processed."""
@@ -214,6 +236,8 @@ def db_append_counts(
 
 
 __all__ = [
+    "ingest_rejects",
+    "feed_decode",
     "db_upsert",
     "db_append_counts",
     "RecordContractError",

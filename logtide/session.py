@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     here so that they survive the loss of any executor.  The setting belongs to the
     cluster; this library never invents a machine-local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
@@ -32,9 +32,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
         root = tempfile.mkdtemp(prefix="logtide-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from its copy in the shared checkpoint folder.
+
+    For small intermediate results a plan reads several times (per-key counts that
+    feed both a ranking and a total): later reads come from the checkpoint, which
+    survives the loss of executors, instead of recomputing the whole input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

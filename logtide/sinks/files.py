@@ -65,6 +65,12 @@ def write_log_folder(messages: DataFrame, path: str) -> None:
     )
 
 
+def write_log_positions(messages: DataFrame, path: str) -> None:
+    """Write messages that keep their topic, partition and offset (a rewrite of a
+    log in place of the original) as a log folder partitioned by partition."""
+    messages.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("partition").parquet(path)
+
+
 def publish(
     messages: DataFrame,
     *,

@@ -123,3 +123,20 @@ def test_merge_statements():
 def test_timestamps_stay_utc(spark, folder):
     got = sj.ingest_minute_counts(spark, folder).orderBy("window_start").first()
     assert isinstance(got["window_start"], dt.datetime)
+
+
+def test_feed_decode_stream(spark, folder):
+    rows = [
+        (x["timestamp"], *[(x["fields"] or {}).get(f) for f in X.brute_force.FIELDS], x["reason"])
+        for x in X.feed(folder)
+    ]
+    check(sj.feed_decode(spark, folder), ["timestamp", *X.brute_force.FIELDS, "reason"], rows)
+
+
+def test_ingest_rejects_from_quarantine(spark, folder):
+    rows = [
+        (m["topic"], m["partition"], m["offset"], m["timestamp"], m["key"], m["value"], m["reason"])
+        for m in X.messages(folder)
+        if m["reason"] is not None
+    ]
+    check(sj.ingest_rejects(spark, folder), ["topic", "partition", "offset", "timestamp", "key", "value", "reason"], rows)
