@@ -380,4 +380,21 @@ def encode_value(
         num.alias("num"),
         src.alias("srcSystem"),
     )
-    return F.to_json(record, {"ignoreNullFields": "false"})
+    return lower_hex_escapes(F.to_json(record, {"ignoreNullFields": "false"}))
+
+
+# Control characters that JSON writes as \u00XX with letters in the hex code.
+_HEX_LETTER_CONTROLS = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
+
+
+def lower_hex_escapes(json_text: Column) -> Column:
+    r"""Write ``\u00XX`` escapes with lower-case hex digits, the common form.
+
+    Only escapes that are not themselves escaped text (an even number of
+    backslashes before them) are changed; texts without any such escape are
+    returned as they are.
+    """
+    out = json_text
+    for code in _HEX_LETTER_CONTROLS:
+        out = F.regexp_replace(out, r"(?<!\\)((?:\\\\)*)\\u00" + code, "$1\\\\u00" + code.lower())
+    return F.when(json_text.contains("\\u00"), out).otherwise(json_text)
