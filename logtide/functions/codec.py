@@ -43,8 +43,6 @@ ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]
 MIN_EPOCH_DAY = -719162
 MAX_EPOCH_DAY = 2932896
 
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
 _PARSED = "_parsed"
 _KEYS = "_keys"
 _CORRUPT = "_corrupt_payload"
@@ -83,8 +81,10 @@ def timestamp_from_parts(y, mo, d, h, mi, s, nanos) -> Column:
         & s.between(0, 59)
         & nanos.between(0, 999_999_999)
     )
+    # At most 59,999,999 microseconds: eight digits keep the decimal arithmetic in
+    # its compact (long-backed) form.
     micros = s * 1_000_000 + F.floor(nanos / 1000)
-    secs = (micros.cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    secs = (micros.cast("decimal(8,0)") / F.lit(1_000_000)).cast("decimal(16,6)")
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
@@ -120,6 +120,10 @@ def _t(f: str) -> Column:
     return F.col(f"_t_{f}")
 
 
+def _j(f: str) -> Column:
+    return F.col(f"_j_{f}")
+
+
 def _s(f: str) -> Column:
     return F.col(f"_s_{f}")
 
@@ -128,43 +132,69 @@ def _a(f: str) -> Column:
     return F.col(f"_a_{f}")
 
 
+def _p(f: str) -> Column:
+    return F.col(f"_p_{f}")
+
+
 _PART_NAMES = ("y", "mo", "d", "h", "mi", "s", "ns")
 _NUMERIC_FIELDS = ("id", "num")
+_TEMPORAL_FIELDS = ("blDate", "validDateTime")
 _STRING_FIELDS = ("name", "city", "srcSystem")
+# Fields read from the canonical JSON text of their value: plain integers and
+# integer arrays become longs through string casts, which avoids building a cast
+# for every value read out of a variant.
+_TEXT_FIELDS = _NUMERIC_FIELDS + _TEMPORAL_FIELDS
+
+# An integer that surely fits a long, as JSON text.
+INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
+# A JSON array of such integers, as written canonically (no white space).
+INT_ARRAY_TEXT = r"^\[-?[0-9]{1,18}(,-?[0-9]{1,18})*\]\z"
 
 
 def _stage_types(text: str) -> list[Column]:
-    """Stage 1: each field's variant value, its JSON type, its text if a string and
-    its elements if an array of integers."""
+    """Stage 1: each field's variant value and either its JSON type (string
+    fields) or its canonical JSON text (numbers and dates)."""
     p = F.col(_PARSED)
     out = [
         (F.col(text).isNull() | F.col(_KEYS).isNull() | p.isNull() | p[_CORRUPT].isNotNull()).alias("_malformed"),
         (F.size(F.array_except(F.col(_KEYS), F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0).alias("_unknown"),
     ]
-    for f in RECORD_FIELDS:
+    for f in _STRING_FIELDS:
         out += [p[f].alias(f"_v_{f}"), F.schema_of_variant(p[f]).alias(f"_t_{f}")]
+    for f in _TEXT_FIELDS:
+        out += [p[f].alias(f"_v_{f}"), F.to_json(p[f]).alias(f"_j_{f}")]
     return out
 
 
 def _stage_values() -> list[Column]:
-    """Stage 2: string texts and integer arrays of the fields."""
+    """Stage 2: presence, string contents and integer-array elements."""
     out = []
-    for f in RECORD_FIELDS:
+    for f in _STRING_FIELDS:
         out.append(F.when(_t(f) == "STRING", F.try_variant_get(_v(f), "$", "string")).alias(f"_s_{f}"))
-    for f in ("blDate", "validDateTime"):
-        out.append(F.when(_t(f) == "ARRAY<BIGINT>", F.try_variant_get(_v(f), "$", "array<bigint>")).alias(f"_a_{f}"))
-    for f in _NUMERIC_FIELDS:
-        is_number = _t(f).isin(*_INT_TYPES, "DOUBLE", "FLOAT") | _t(f).startswith("DECIMAL")
-        out.append(F.when(is_number, F.try_variant_get(_v(f), "$", "decimal(38,9)")).alias(f"_n_{f}"))
-    out.append(
-        F.when(_t("blDate").isin(*_INT_TYPES), F.try_variant_get(_v("blDate"), "$", "bigint")).alias("_epoch_day")
-    )
+        out.append(_ok(_t(f) != "VOID").alias(f"_p_{f}"))
+    for f in _TEXT_FIELDS:
+        quoted = _j(f).startswith('"')
+        out.append(F.when(quoted, F.try_variant_get(_v(f), "$", "string")).alias(f"_s_{f}"))
+        out.append(_ok(_j(f) != "null").alias(f"_p_{f}"))
+    # The canonical text writes 13.0 as 13, so integer shapes are confirmed by the
+    # value's type, checked only for values whose text already has such a shape.
+    for f in _TEMPORAL_FIELDS:
+        elements = F.split(F.regexp_replace(_j(f), r"[\[\]]", ""), ",")
+        is_ints = _j(f).rlike(INT_ARRAY_TEXT) & (F.schema_of_variant(_v(f)) == "ARRAY<BIGINT>")
+        out.append(F.when(is_ints, elements).alias(f"_a_{f}"))
+    day = _j("blDate")
+    is_day = day.rlike(INTEGER_TEXT) & (F.schema_of_variant(_v("blDate")) == "BIGINT")
+    out.append(F.when(is_day, day.try_cast("bigint")).alias("_epoch_day"))
     return out
 
 
+def _element(a: Column, i: int) -> Column:
+    return F.get(a, i).try_cast("bigint")
+
+
 def _stage_parts() -> list[Column]:
     """Stage 3: integer parts of the temporal fields from either wire style, and
-    the numeric fields as decimals."""
+    the numeric fields as longs or, for fractions and exponents, decimals."""
     out = []
     # validDateTime: ISO string or an array of 5 to 7 integers.
     s, a = _s("validDateTime"), _a("validDateTime")
@@ -172,9 +202,9 @@ def _stage_parts() -> list[Column]:
     n = F.size(a)
     arr_ok = _ok(n.between(5, 7))
     iso_p = _iso_parts(s)
-    arr_p = [F.get(a, i) for i in range(5)] + [
-        F.when(n >= 6, F.get(a, 5)).otherwise(F.lit(0)),
-        F.when(n == 7, F.get(a, 6)).otherwise(F.lit(0)),
+    arr_p = [_element(a, i) for i in range(5)] + [
+        F.when(n >= 6, _element(a, 5)).otherwise(F.lit(0)),
+        F.when(n == 7, _element(a, 6)).otherwise(F.lit(0)),
     ]
     for name, ip, ap in zip(_PART_NAMES, iso_p, arr_p):
         out.append(F.when(iso, ip).when(arr_ok, ap).alias(f"_vdt_{name}"))
@@ -186,13 +216,17 @@ def _stage_parts() -> list[Column]:
     dt_p = _iso_parts(s)
     zero = F.lit(0)
     date_p = [_digits(s, 1, 4), _digits(s, 6, 2), _digits(s, 9, 2), zero, zero, zero, zero]
-    arr_p = [F.get(a, 0), F.get(a, 1), F.get(a, 2), zero, zero, zero, zero]
+    arr_p = [_element(a, 0), _element(a, 1), _element(a, 2), zero, zero, zero, zero]
     for name, dp, tp, ap in zip(_PART_NAMES, date_p, dt_p, arr_p):
         out.append(F.when(iso_d, dp).when(iso_dt, tp).when(arr3, ap).alias(f"_bl_{name}"))
-    # id, num: a number, or a string holding a JSON number.
+    # id, num: a JSON number, or a string holding one.
     for f in _NUMERIC_FIELDS:
-        from_text = F.when(_ok(_s(f).rlike(JSON_NUMBER)), _s(f).try_cast("decimal(38,9)"))
-        out.append(F.coalesce(F.col(f"_n_{f}"), from_text).alias(f"_dec_{f}"))
+        number = F.when(_j(f).startswith('"'), _s(f)).otherwise(_j(f))
+        whole = F.when(_ok(number.rlike(INTEGER_TEXT)), number.try_cast("bigint"))
+        fraction = F.when(
+            ~_ok(number.rlike(INTEGER_TEXT)) & _ok(number.rlike(JSON_NUMBER)), number.try_cast("decimal(38,9)")
+        )
+        out += [whole.alias(f"_i_{f}"), fraction.alias(f"_dec_{f}")]
     return out
 
 
@@ -200,9 +234,12 @@ def _stage_fields() -> list[Column]:
     """Stage 4: typed values of the fields (null when absent or bad)."""
     values = []
     for f in _NUMERIC_FIELDS:
+        whole = F.col(f"_i_{f}")
         dec = F.col(f"_dec_{f}")
-        in_range = _ok((dec > F.lit(-2147483649)) & (dec < F.lit(2147483648)))
-        values.append(F.when(in_range, dec.try_cast("bigint").try_cast("int")).alias(f"_f_{f}"))
+        whole_ok = _ok(whole.between(-2147483648, 2147483647))
+        dec_ok = _ok((dec > F.lit(-2147483649)) & (dec < F.lit(2147483648)))
+        value = F.when(whole_ok, whole.try_cast("int")).when(dec_ok, dec.try_cast("bigint").try_cast("int"))
+        values.append(value.alias(f"_f_{f}"))
     for f in _STRING_FIELDS:
         values.append(_s(f).alias(f"_f_{f}"))
     vdt = timestamp_from_parts(*[F.col(f"_vdt_{n}") for n in _PART_NAMES])
@@ -218,27 +255,37 @@ def _stage_fields() -> list[Column]:
 
 def _bad_value() -> Column:
     """Stage 5: true when any present field failed to decode."""
-    present = {f: _ok(_t(f) != "VOID") for f in RECORD_FIELDS}
     bad = F.lit(False)
     for f in _NUMERIC_FIELDS + ("validDateTime",):
-        bad = bad | (present[f] & F.col(f"_f_{f}").isNull())
+        bad = bad | (_p(f) & F.col(f"_f_{f}").isNull())
     for f in _STRING_FIELDS:
-        bad = bad | (present[f] & (_t(f) != "STRING"))
+        bad = bad | (_p(f) & (_t(f) != "STRING"))
     empty = _ok(_s("blDate") == "")
-    return bad | (present["blDate"] & ~empty & F.col("_f_blDate").isNull())
+    return bad | (_p("blDate") & ~empty & F.col("_f_blDate").isNull())
 
 
 def _stages(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """Run decoding stages 1 to 4 and carry what stage 5 needs."""
     parsed = with_parsed(df, text)
     s1 = parsed.select(*keep, *_stage_types(text))
-    carry1 = ["_malformed", "_unknown"] + [f"_v_{f}" for f in RECORD_FIELDS] + [f"_t_{f}" for f in RECORD_FIELDS]
+    carry1 = (
+        ["_malformed", "_unknown"]
+        + [f"_v_{f}" for f in RECORD_FIELDS]
+        + [f"_t_{f}" for f in _STRING_FIELDS]
+        + [f"_j_{f}" for f in _TEXT_FIELDS]
+    )
     s2 = s1.select(*keep, *carry1, *_stage_values())
-    carry2 = ["_malformed", "_unknown", "_epoch_day"] + [f"_t_{f}" for f in RECORD_FIELDS] + [
-        f"_s_{f}" for f in RECORD_FIELDS
-    ]
+    carry2 = (
+        ["_malformed", "_unknown", "_epoch_day"]
+        + [f"_t_{f}" for f in _STRING_FIELDS]
+        + [f"_j_{f}" for f in _NUMERIC_FIELDS]
+        + [f"_p_{f}" for f in RECORD_FIELDS]
+        + [f"_s_{f}" for f in RECORD_FIELDS]
+    )
     s3 = s2.select(*keep, *carry2, *_stage_parts())
-    carry3 = ["_malformed", "_unknown", "_s_blDate"] + [f"_t_{f}" for f in RECORD_FIELDS]
+    carry3 = ["_malformed", "_unknown", "_s_blDate"] + [f"_t_{f}" for f in _STRING_FIELDS] + [
+        f"_p_{f}" for f in RECORD_FIELDS
+    ]
     return s3.select(*keep, *carry3, *_stage_fields())
 
 
@@ -262,7 +309,7 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
         raise ValueError(f"kept columns {sorted(clash)} would clash with decoded fields")
     base = df.select(*keep, text) if text not in keep else df.select(*keep)
     s4 = _stages(base, text, keep)
-    missing = ~_ok(_t("id") != "VOID") | ~_ok(_t("num") != "VOID")
+    missing = ~_p("id") | ~_p("num")
     reason = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))
         .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
