@@ -135,7 +135,9 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return _latest(spark, folder)
 
 
-def _merged(spark: SparkSession, folder: str) -> DataFrame:
+def merged_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table with the latest record per id from the log merged in (not
+    written anywhere)."""
     return keyed.upsert_merge(_current(spark, folder), _latest(spark, folder))
 
 
@@ -150,7 +152,7 @@ def _write_table(spark: SparkSession, table: DataFrame, out: str | None, purpose
 def upsert_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The keyed table with the latest record per id from the log merged in, written
     to a new location and read back."""
-    return _write_table(spark, _merged(spark, folder), out, "merged-table")
+    return _write_table(spark, merged_table(spark, folder), out, "merged-table")
 
 
 def changed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,7 +454,7 @@ def keyed_table_snapshot(
 ) -> DataFrame:
     """Write the merged keyed table as the snapshot ``name``; read it back."""
     base = root or scratch_path(spark, "snapshots")
-    path = files.write_snapshot(_merged(spark, folder), base, name)
+    path = files.write_snapshot(merged_table(spark, folder), base, name)
     return spark.read.parquet(path).select(*STORED_FIELDS)
 
 
