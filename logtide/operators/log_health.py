@@ -21,7 +21,8 @@ OFFSET_BUCKET = 1 << 16
 
 
 def _distinct(log: DataFrame, *cols: str) -> DataFrame:
-    return log.select(*MESSAGE_KEY, *[c for c in cols if c not in MESSAGE_KEY]).dropDuplicates(list(MESSAGE_KEY))
+    # Copies are equal rows: whole-row distinct keeps one, as a hash aggregation.
+    return log.select(*MESSAGE_KEY, *[c for c in cols if c not in MESSAGE_KEY]).distinct()
 
 
 def late_messages(log: DataFrame, threshold_seconds: int = 60, bucket: int = OFFSET_BUCKET) -> DataFrame:
@@ -75,13 +76,10 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
     aggregation with a map-side partial step does both.
     """
     first = log.groupBy(*_send_group()).agg(
-        F.min_by(F.struct("offset", "timestampType"), F.col("offset")).alias("_first")
-    )
-    return first.select(
-        "key", "value", "topic", "partition",
-        F.col("_first.offset").alias("offset"), "timestamp",
-        F.col("_first.timestampType").alias("timestampType"),
+        F.min("offset").alias("offset"),
+        F.min_by("timestampType", "offset").alias("timestampType"),
     )
+    return first.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
 def duplicate_log_rows(log: DataFrame) -> DataFrame:

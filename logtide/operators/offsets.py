@@ -194,4 +194,4 @@ def group_lag_totals(report: DataFrame) -> DataFrame:
 
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies removed."""
-    return log.dropDuplicates(list(MESSAGE_KEY))
+    return log.distinct()

@@ -36,7 +36,9 @@ def checked_messages(
     kept = tuple(dict.fromkeys((*MESSAGE_KEY, *carry)))
     staged = log.select(*kept, utf8_text(F.col("value")).alias(_TEXT))
     decoded = decode_text(staged, _TEXT, keep=kept)
-    return decoded.dropDuplicates(list(MESSAGE_KEY)) if distinct else decoded
+    # Copies of a message are equal rows, so whole-row distinct removes exactly the
+    # copies; unlike a key-subset de-duplication it runs as a hash aggregation.
+    return decoded.distinct() if distinct else decoded
 
 
 def enforce_contract(log: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -64,7 +64,7 @@ def merge_counts(partials: DataFrame) -> DataFrame:
             & (partials.written_at == last_attempt._last),
             "left_semi",
         )
-        .dropDuplicates(["run_id", "batch_id", "window_start", "written_at"])
+        .distinct()
     )
     return kept.groupBy("window_start", "window_end").agg(F.sum("size").cast("bigint").alias("size"))
 

@@ -130,23 +130,50 @@ def ingest_restart_table(
     return read_keyed_table(spark, cfg.table_path)
 
 
-def _run_updates(spark: SparkSession, updates: DataFrame, keys: tuple[str, ...], purpose: str) -> DataFrame:
+def _run_updates(
+    spark: SparkSession,
+    updates: DataFrame,
+    keys: tuple[str, ...],
+    purpose: str,
+    stop_batch: int | None = None,
+) -> DataFrame:
+    """Run an update-mode aggregation to the end of its input and return its final
+    state.  With ``stop_batch`` the query is stopped once right after that batch's
+    write and restarted from its checkpoint, so the state must carry over."""
     root = scratch_path(spark, purpose)
-    query = agg.write_updates(updates, f"{root}/out", f"{root}/checkpoint")
-    query.awaitTermination()
+    stopped: list[int] = []
+
+    def stop_once(batch_id: int) -> None:
+        if stop_batch is not None and batch_id == stop_batch and not stopped:
+            stopped.append(batch_id)
+            raise _StopRequested(f"stopped after batch {batch_id}")
+
+    try:
+        agg.write_updates(updates, f"{root}/out", f"{root}/checkpoint", after_write=stop_once).awaitTermination()
+    except StreamingQueryException:
+        if not stopped:
+            raise
+        agg.write_updates(updates, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return agg.read_current(spark, f"{root}/out", keys)
 
 
-def stream_window_counts(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
-    """Window counts kept as streaming state over the log; the final state."""
+def stream_window_counts(
+    spark: SparkSession, folder: str, seconds: int = 60, stop_batch: int | None = 1
+) -> DataFrame:
+    """Window counts kept as checkpointed streaming state over the log; the final
+    state.  By default the query is stopped after its second batch and restarted from
+    its checkpoint, and the counts continue from the saved state."""
     valid = agg.valid_stream(_stream(spark, log_segments(spark, folder)))
-    return _run_updates(spark, agg.window_counts_stream(valid, seconds), ("window_start",), "stream-counts")
+    return _run_updates(
+        spark, agg.window_counts_stream(valid, seconds), ("window_start",), "stream-counts", stop_batch
+    )
 
 
-def stream_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest valid record per id kept as streaming state; the final state."""
+def stream_latest_by_key(spark: SparkSession, folder: str, stop_batch: int | None = 1) -> DataFrame:
+    """Latest valid record per id kept as checkpointed streaming state; the final
+    state, after a stop and restart from the checkpoint by default."""
     valid = agg.valid_stream(_stream(spark, log_segments(spark, folder)))
-    return _run_updates(spark, agg.latest_by_key_stream(valid), ("id",), "stream-latest")
+    return _run_updates(spark, agg.latest_by_key_stream(valid), ("id",), "stream-latest", stop_batch)
 
 
 def processing_time_counts(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:

@@ -125,7 +125,7 @@ def archive_messages(log: DataFrame, path: str) -> None:
     from logtide.functions.timefn import utc_day
 
     ranged = log.repartitionByRange(*MESSAGE_KEY)
-    msgs = ranged.dropDuplicates(list(MESSAGE_KEY)).withColumn("day", utc_day(F.col("timestamp")))
+    msgs = ranged.distinct().withColumn("day", utc_day(F.col("timestamp")))
     write_partitioned(msgs, path, ("day", "partition"))
 
 
@@ -151,5 +151,5 @@ def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
     A file stream over the folder then reads the log segment by segment, the way a
     topic is consumed in order.
     """
-    msgs = log.dropDuplicates(list(MESSAGE_KEY)).select(*LOG_SCHEMA.fieldNames())
+    msgs = log.select(*LOG_SCHEMA.fieldNames()).distinct()
     msgs.repartitionByRange(segments, "topic", "partition", "offset").write.mode("overwrite").parquet(path)

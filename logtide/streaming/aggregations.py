@@ -11,6 +11,8 @@ The input is a stream of distinct messages: a Kafka topic, or a log folder such
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,13 +29,19 @@ def valid_stream(log_stream: DataFrame) -> DataFrame:
 
 
 def write_updates(
-    updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    updates: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Run an aggregation in update mode, writing each batch's updated rows to
-    ``<out>/batch_id=<n>``."""
+    ``<out>/batch_id=<n>``; ``after_write(batch_id)`` is called after each write."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        if after_write:
+            after_write(batch_id)
 
     return (
         updates.writeStream.outputMode("update")
