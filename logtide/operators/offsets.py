@@ -195,3 +195,53 @@ def group_lag_totals(report: DataFrame) -> DataFrame:
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies removed."""
     return log.distinct()
+
+
+# Seconds of log time per bucket in ``lag_history``.
+LAG_BUCKET_SECONDS = 3600
+
+
+def lag_history(log: DataFrame, commits: DataFrame, bucket_seconds: int = LAG_BUCKET_SECONDS) -> DataFrame:
+    """Per commit: the partition's end offset at commit time (one past the greatest
+    offset among messages with timestamp at or before commit_ts, null if none) and
+    the lag then, end_offset_at_commit - committed_offset.
+
+    An as-of lookup without pairing commits with messages: commits are merged into
+    the message stream of their partition as marker rows; a running maximum of
+    offsets runs per (partition, time bucket), and the maximum of all earlier buckets
+    comes from a one-row-per-bucket summary.  Messages at exactly commit_ts sort
+    before the commit.
+    """
+    keys = ["group_id", *_TP, "committed_offset", "commit_ts"]
+    size = bucket_seconds * 1_000_000
+
+    def bucket(ts):
+        return F.floor(F.unix_micros(ts) / size)
+
+    msgs = log.select(*_TP, "offset", "timestamp").distinct().select(
+        *_TP, F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), F.col("offset").alias("_offset"),
+        F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("committed_offset"),
+    )
+    marks = commits.select(*keys).distinct().select(
+        *_TP, F.col("commit_ts").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_offset"),
+        "group_id", "committed_offset",
+    )
+    rows = msgs.unionByName(marks).withColumn("_bucket", bucket(F.col("_t")))
+    # One row per bucket holding messages or commits; commit-only buckets have no
+    # maximum of their own but still need the maximum of all earlier buckets.
+    buckets = rows.groupBy(*_TP, "_bucket").agg(F.max("_offset").alias("_bucket_max"))
+    earlier = Window.partitionBy(*_TP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(*_TP, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    inner = (
+        Window.partitionBy(*_TP, "_bucket")
+        .orderBy("_t", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    marked = rows.withColumn("_inner", F.max("_offset").over(inner)).where(F.col("_kind") == 1)
+    joined = marked.join(carry, [*_TP, "_bucket"], "left")
+    latest = F.greatest(F.col("_inner"), F.col("_carry"))
+    end_at = latest + 1
+    return joined.select(
+        "group_id", *_TP, F.col("_t").alias("commit_ts"), "committed_offset",
+        end_at.alias("end_offset_at_commit"), (end_at - F.col("committed_offset")).alias("lag"),
+    )

@@ -316,6 +316,11 @@ def offset_report(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.offset_report(_log(spark, folder), _commits(spark, folder))
 
 
+def lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per commit: the partition's end offset at commit time and the lag then."""
+    return offsets.lag_history(_log(spark, folder), _commits(spark, folder))
+
+
 def group_lag_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Lag and unread messages per consumer group, summed over partitions."""
     return offsets.group_lag_totals(offset_report(spark, folder))

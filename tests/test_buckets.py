@@ -49,3 +49,9 @@ def test_commit_regressions_small_buckets(spark, folder, seconds):
 def test_offset_report_small_blocks(spark, folder, block):
     log, commits = tables(spark, folder)
     check_against(offsets.offset_report(log, commits, block=block), folder, "offset_report")
+
+
+@pytest.mark.parametrize("seconds", [1, 60, 3600, 86400 * 30])
+def test_lag_history_small_buckets(spark, folder, seconds):
+    log, commits = tables(spark, folder)
+    check_against(offsets.lag_history(log, commits, bucket_seconds=seconds), folder, "lag_history")

@@ -23,6 +23,9 @@ DATA_JOBS = [
     "normalize_topic",
     "record_versions",
     "stale_overwrites",
+    "lag_history",
+    "commit_regressions",
+    "dedupe_messages",
 ]
 
 
