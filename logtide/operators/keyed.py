@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.schema import ARRIVAL_ORDER, STORED_FIELDS
@@ -116,3 +116,57 @@ def stale_overwrites(records: DataFrame) -> DataFrame:
     return per_id.where(
         F.col("winner_valid").isNotNull() & (F.col("newest_valid") > F.col("winner_valid"))
     ).select("id", "winner_valid", "newest_valid")
+
+
+# Seconds of log time per bucket in ``record_changes``.
+CHANGE_BUCKET_SECONDS = 3600
+
+
+def record_changes(records: DataFrame, bucket_seconds: int = CHANGE_BUCKET_SECONDS) -> DataFrame:
+    """Every valid version of every id in arrival order (timestamp, partition,
+    offset): its 1-based version number and the stored fields whose value differs
+    from the previous version (null equal only to null); ``changed`` is null for an
+    id's first version and empty for an exact repeat.
+
+    One id may carry a large share of the log, so windows run per (id, time bucket).
+    The previous version of a bucket's first row is the last version of the nearest
+    earlier bucket, and version numbers continue from the counts of earlier buckets;
+    both come from a one-row-per-bucket summary.
+    """
+    fields = [f for f in STORED_FIELDS if f != "id"]
+    order = [F.col(c) for c in ARRIVAL_ORDER]
+    size = bucket_seconds * 1_000_000
+    rows = records.select("id", *ARRIVAL_ORDER, *fields).withColumn(
+        "_bucket", F.floor(F.unix_micros("timestamp") / size)
+    )
+    per_bucket = rows.groupBy("id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct(*[F.col(f) for f in fields]), F.struct(*order)).alias("_last"),
+    )
+    earlier = Window.partitionBy("id").orderBy("_bucket")
+    summary = per_bucket.select(
+        "id",
+        "_bucket",
+        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_last").over(earlier).alias("_carry"),
+    )
+    inner = Window.partitionBy("id", "_bucket").orderBy(*order)
+    within = rows.select(
+        "*",
+        F.row_number().over(inner).alias("_k"),
+        *[F.lag(f).over(inner).alias(f"_prev_{f}") for f in fields],
+    )
+    joined = within.join(summary, ["id", "_bucket"], "left")
+    first_in_bucket = F.col("_k") == 1
+    previous = {f: F.when(first_in_bucket, F.col("_carry")[f]).otherwise(F.col(f"_prev_{f}")) for f in fields}
+    has_previous = ~first_in_bucket | F.col("_carry").isNotNull()
+    changed = F.filter(
+        F.array(*[F.when(_differs(F.col(f), previous[f]), F.lit(f)) for f in fields]),
+        lambda x: x.isNotNull(),
+    )
+    return joined.select(
+        "id",
+        *ARRIVAL_ORDER,
+        (F.col("_before") + F.col("_k")).alias("version"),
+        F.when(has_previous, changed).alias("changed"),
+    )

@@ -176,6 +176,11 @@ def record_versions(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.record_versions(records.decode_records(_log(spark, folder)))
 
 
+def record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid version of every id in arrival order, with the fields it changed."""
+    return keyed.record_changes(records.decode_records(_log(spark, folder)))
+
+
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """Ids whose winning record is older in validDateTime than another of theirs."""
     return keyed.stale_overwrites(records.valid_records(_log(spark, folder)))

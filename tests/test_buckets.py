@@ -55,3 +55,33 @@ def test_offset_report_small_blocks(spark, folder, block):
 def test_lag_history_small_buckets(spark, folder, seconds):
     log, commits = tables(spark, folder)
     check_against(offsets.lag_history(log, commits, bucket_seconds=seconds), folder, "lag_history")
+
+
+@pytest.mark.parametrize("seconds", [1, 60, 3600, 86400 * 30])
+def test_record_changes_small_buckets(spark, folder, seconds):
+    from collections import defaultdict
+
+    from logtide.operators import keyed, records
+    from tests import expected as X
+
+    log, _ = tables(spark, folder)
+    got = keyed.record_changes(records.decode_records(log), bucket_seconds=seconds)
+    per_id = defaultdict(list)
+    for m in X.valid(folder):
+        per_id[m["fields"]["id"]].append(m)
+    fields = ["name", "city", "blDate", "validDateTime", "num"]
+    want = []
+    for i, ms in per_id.items():
+        ms.sort(key=lambda m: (m["timestamp"], m["partition"], m["offset"]))
+        for v, m in enumerate(ms):
+            if v == 0:
+                changed = None
+            else:
+                prev = ms[v - 1]["fields"]
+                changed = [f for f in fields if m["fields"][f] != prev[f]]
+            want.append((i, m["timestamp"], m["partition"], m["offset"], v + 1, changed))
+    got_cols, got_rows = spark_rows(got)
+    def norm(rows):
+        return [tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in rows]
+
+    assert_same_rows(got_cols, norm(got_rows), ["id", "timestamp", "partition", "offset", "version", "changed"], norm(want))

@@ -24,6 +24,7 @@ DATA_JOBS = [
     "record_versions",
     "stale_overwrites",
     "lag_history",
+    "record_changes",
     "commit_regressions",
     "dedupe_messages",
 ]
