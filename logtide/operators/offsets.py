@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.schema import MESSAGE_KEY
 
 # Largest per-partition table broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000

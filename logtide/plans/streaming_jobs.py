@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import StreamingQueryException
 
-from logtide.operators.records import RecordContractError
 from pyspark.sql import functions as F
 
 from logtide.operators import keyed, records
@@ -267,7 +266,6 @@ __all__ = [
     "feed_decode",
     "db_upsert",
     "db_append_counts",
-    "RecordContractError",
     "ingest_stream",
     "ingest_minute_counts",
     "ingest_restart",
