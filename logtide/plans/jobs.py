@@ -28,9 +28,15 @@ DEFAULT_TOP = 20
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log, spread over all cores for jobs that decode payloads."""
     return read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet")
 
 
+def _raw_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log as scanned, for jobs that only read positions, keys and times."""
+    return read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet", spread_splits=False)
+
+
 def _commits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "offset_commits")
 
@@ -62,13 +68,13 @@ def _records_with_key(log: DataFrame) -> DataFrame:
 
 def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the log with key and value as UTF-8 text."""
-    return scan_text(_log(spark, folder))
+    return scan_text(_raw_log(spark, folder))
 
 
 def scan_from_offsets(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Rows at or after a consumer group's committed offsets, as text."""
     position = offsets.group_position(_commits(spark, folder), group)
-    return scan_text(offsets.scan_from_offsets(_log(spark, folder), position))
+    return scan_text(offsets.scan_from_offsets(_raw_log(spark, folder), position))
 
 
 # --------------------------------------------------------------------------- records
@@ -297,13 +303,13 @@ def approx_heavy_keys(spark: SparkSession, folder: str, support: float = 0.02) -
 
 def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """End offset of every log partition."""
-    return offsets.partition_offsets(_log(spark, folder))
+    return offsets.partition_offsets(_raw_log(spark, folder))
 
 
 def consumer_progress(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Committed, next and end offset and lag of one group on every partition."""
     position = offsets.group_position(_commits(spark, folder), group)
-    return offsets.consumer_progress(_log(spark, folder), position)
+    return offsets.consumer_progress(_raw_log(spark, folder), position)
 
 
 def latest_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,12 +324,12 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_report(spark: SparkSession, folder: str) -> DataFrame:
     """Offsets, lag and unread messages of every group on every partition."""
-    return offsets.offset_report(_log(spark, folder), _commits(spark, folder))
+    return offsets.offset_report(_raw_log(spark, folder), _commits(spark, folder))
 
 
 def lag_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per commit: the partition's end offset at commit time and the lag then."""
-    return offsets.lag_history(_log(spark, folder), _commits(spark, folder))
+    return offsets.lag_history(_raw_log(spark, folder), _commits(spark, folder))
 
 
 def group_lag_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,37 +342,37 @@ def group_lag_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, folder: str, threshold_seconds: int = 60) -> DataFrame:
     """Messages more than a threshold older than an earlier message of their partition."""
-    return log_health.late_messages(_log(spark, folder), threshold_seconds)
+    return log_health.late_messages(_raw_log(spark, folder), threshold_seconds)
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the producer sent more than once."""
-    return log_health.redelivered_messages(_log(spark, folder))
+    return log_health.redelivered_messages(_raw_log(spark, folder))
 
 
 def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The log without copies and re-sends."""
-    return log_health.dedupe_messages(_log(spark, folder))
+    return log_health.dedupe_messages(_raw_log(spark, folder))
 
 
 def duplicate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition, log rows repeating a message already present."""
-    return log_health.duplicate_log_rows(_log(spark, folder))
+    return log_health.duplicate_log_rows(_raw_log(spark, folder))
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges of absent offsets inside each partition."""
-    return log_health.offset_gaps(_log(spark, folder))
+    return log_health.offset_gaps(_raw_log(spark, folder))
 
 
 def partition_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, messages, offset and time range and distinct keys per partition."""
-    return log_health.partition_stats(_log(spark, folder))
+    return log_health.partition_stats(_raw_log(spark, folder))
 
 
 def key_partition_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Message keys found in more than one partition."""
-    return log_health.key_partition_spread(_log(spark, folder))
+    return log_health.key_partition_spread(_raw_log(spark, folder))
 
 
 def payload_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +449,7 @@ def keyed_publish(
 def archive_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive each distinct message once, partitioned by day and partition; read back."""
     target = out or scratch_path(spark, "archive")
-    files.archive_messages(_log(spark, folder), target)
+    files.archive_messages(_raw_log(spark, folder), target)
     return spark.read.parquet(target).select(
         "key", "value", "topic", F.col("partition").cast("int").alias("partition"), "offset",
         "timestamp", "timestampType", F.col("day").cast("date").alias("day"),

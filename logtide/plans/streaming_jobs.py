@@ -36,7 +36,7 @@ class _StopRequested(RuntimeError):
 def log_segments(spark: SparkSession, folder: str, segments: int = LOG_SEGMENTS) -> str:
     """Lay out the folder's message log as segment files; returns their folder."""
     path = scratch_path(spark, "log-segments")
-    log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet")
+    log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet", spread_splits=False)
     write_log_segments(log, path, segments)
     return path
 

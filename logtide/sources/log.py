@@ -22,6 +22,7 @@ def read_log(
     file_filter: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    spread_splits: bool = True,
 ) -> DataFrame:
     """Read a message log.
 
@@ -29,6 +30,8 @@ def read_log(
     topic, "startingOffsets": "earliest"}``) the Kafka source is used; otherwise
     ``path`` is a folder (or file) of Parquet log files.  ``file_filter`` restricts a
     folder to matching file names, as a streaming file source needs a folder.
+    ``spread_splits`` lets a batch read of few large files be spread over all cores
+    (see ``spread``); jobs that do not decode payloads turn it off.
     """
     if kafka_options is not None:
         reader = spark.readStream if streaming else spark.read
@@ -41,7 +44,7 @@ def read_log(
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     log = reader.parquet(path)
-    return log if streaming else spread(log)
+    return log if streaming or not spread_splits else spread(log)
 
 
 def spread(df: DataFrame) -> DataFrame:
