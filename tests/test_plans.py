@@ -68,3 +68,27 @@ def test_decoder_is_not_pushed_into_filters(spark, folder):
 def test_latest_collapses_rows_before_the_shuffle(spark, folder):
     plan = plan_text(jobs.latest_by_key(spark, folder))
     assert "partial_max_by" in plan
+
+
+def test_spread_leaves_many_splits_alone(spark):
+    from logtide.sources.log import spread
+
+    many = spark.range(0, 1000, numPartitions=64)
+    assert spread(many) is many
+
+
+def test_spread_fans_out_few_splits(spark):
+    from logtide.sources.log import spread
+
+    few = spark.range(0, 1000, numPartitions=1)
+    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_small_side_broadcasts_only_under_its_bound(spark):
+    from logtide.operators.offsets import small_side
+
+    table = spark.range(0, 10)
+    hinted = small_side(table, limit=10)._jdf.queryExecution().analyzed().toString()
+    plain = small_side(table, limit=9)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    assert "broadcast" not in plain.lower()
