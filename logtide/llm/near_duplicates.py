@@ -14,6 +14,8 @@ from logtide.llm.texts import id_and_text, map_texts
 
 #: Distinct words whose hashes a worker keeps; beyond it they are computed anew.
 KEPT_WORDS = 500_000
+#: Residues of document ids that are broadcast to tell which texts have candidates.
+MARKS = 2**20
 _U64 = np.uint64
 
 
@@ -176,6 +178,10 @@ def near_duplicates(
             F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         )
     )
+    # Few documents have candidates.  A filter of bounded size spares the others' texts the shuffle.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
+    marks = members.select(F.col("first").alias("doc_id")).select(mark).distinct()
+    texts = texts.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
     links = (
         dealt.join(texts, "doc_id")
         .groupBy("hub", "low", "high")
