@@ -14,11 +14,13 @@ from logtide.llm.vectors import block_of, matrix, usable
 
 #: Points under which a node is not divided further.
 LEAF = 64
+#: Radius of children relative to their parent's.
+SHRINK = 0.75
 
 
 @dataclass
 class Node:
-    """The ``points`` within ``radius`` of ``center``; children cover them at half of it."""
+    """The ``points`` within ``radius`` of ``center``; children cover them at ``SHRINK`` of it."""
 
     center: np.ndarray
     radius: float
@@ -29,8 +31,9 @@ class Node:
 def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None) -> Node:
     """Cover tree over the rows ``points`` of ``vectors``.
 
-    Children's centres are chosen farthest first until every point lies within half of the
-    node's radius of one, so they are also that far apart.
+    Children's centres are chosen farthest first until every point lies within ``SHRINK`` of
+    the node's radius of one, so they are also that far apart.  Points that are all far from
+    each other would each need a centre, which no search could prune: they stay one leaf.
     """
     points = np.arange(len(vectors)) if points is None else points
     own = vectors[points]
@@ -38,9 +41,13 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None) -> Node:
     node = Node(own[0], float(nearest.max()), points)
     if len(points) <= LEAF or node.radius == 0:
         return node
+    squares = (own * own).sum(axis=1)
     owner, centres = np.zeros(len(points), np.int64), 1
-    while (far := int(nearest.argmax())) >= 0 and nearest[far] > node.radius / 2:
-        distance = np.linalg.norm(own - own[far], axis=1)
+    while nearest[far := int(nearest.argmax())] > node.radius * SHRINK:
+        if centres * 8 > len(points):
+            return node
+        distance = np.sqrt(np.maximum(squares + squares[far] - 2 * (own @ own[far]), 0))
+        distance[far] = 0
         closer = distance < nearest
         owner[closer], nearest[closer] = centres, distance[closer]
         centres += 1
@@ -95,9 +102,13 @@ class DualSearch:
         scores = np.where(ids == self.query_ids[group.points, None], -np.inf, scores)
         scores = np.hstack([self.scores[group.points], scores])
         ids = np.hstack([self.found[group.points], ids])
-        best = np.lexsort((ids, -scores), axis=1)[:, : self.scores.shape[1]]
-        self.scores[group.points] = np.take_along_axis(scores, best, 1)
-        self.found[group.points] = np.take_along_axis(ids, best, 1)
+        k = self.scores.shape[1]
+        row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])  # ties included
+        order = np.lexsort((ids[row, column], -scores[row, column], row))
+        first = np.searchsorted(row, np.arange(len(scores)))
+        best = order[first[:, None] + np.arange(k)]
+        self.scores[group.points] = scores[row[best], column[best]]
+        self.found[group.points] = ids[row[best], column[best]]
 
 
 def top_k(
