@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: Words whose ids a worker keeps between batches; beyond it they are encoded anew.
 KEPT_WORDS = 400_000
 
@@ -31,25 +30,46 @@ class WordCache(dict):
         return packed
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordCache:
-    """Encoder of a ``tokenizers`` vocabulary whose tokens never span white space.
+class WordEncoder(dict):
+    """Packed ids by word, for a ``tokenizers`` vocabulary whose tokens never span white space."""
 
-    Strings of special tokens in a text are ordinary text.
-    """
-    from tokenizers import Tokenizer
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.normalize, self.merge = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    def encode(words: list[str]) -> list[bytes]:
+    def __missing__(self, word: str) -> bytes:
+        plain = self.normalize(word)
+        if word[-1] in ",." and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # letters and signs are encoded apart
+        elif not plain.isalpha():
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif plain != word:
+            ids = self[plain]
+        else:
+            ids = _packed([token.id for token in self.merge(word if word.isascii() else self.as_bytes(word)[0][0])])
+        self[word] = ids
+        return ids
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts, packed as little-endian 32-bit numbers."""
         packed = []
-        for i in range(0, len(words), 1000):
-            group = words[i : i + 1000]
-            (found,) = tokenizer.encode_batch([group], is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(group))
-            ids, ends = np.array(found.ids, "<u4").tobytes(), np.cumsum(sizes) * 4
-            packed += [ids[e - 4 * n : e] for e, n in zip(ends.tolist(), sizes.tolist())]
+        for text in texts:
+            if len(self) > KEPT_WORDS:
+                self.clear()
+            words = [text] if text and SEPARATORS.search(text) else (text or "").split()
+            packed.append(b"".join(map(self.__getitem__, words)))
         return packed
 
-    return WordCache(lambda text: [text] if SEPARATORS.search(text) else text.split(), encode)
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of one vocabulary file, kept by a worker from task to task."""
+    return WordEncoder(path)

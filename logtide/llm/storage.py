@@ -14,5 +14,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     costs a read of the table, not the work that made it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -157,8 +157,8 @@ def write_token_files(
     """Encode documents and write their ids, in ascending order of document id, to ``path``.
 
     ``path/codes`` holds the code length of every id that occurs, from counts over the whole
-    corpus; ``path/blocks`` the coded ids in rows of about a quarter million, each with its
-    first position (``start``), its documents and their sizes, and a bit offset for every
+    corpus; ``path/blocks`` the coded ids, in folders by ascending ``part`` and rows of about a
+    quarter million, each with its first position (``start``), its documents and their sizes, and a bit offset for every
     256th id.  Each document ends with ``end_id``; a null or empty text is that id alone.
     Each row is a document, also where ids repeat; null ids come first.
     """
@@ -176,12 +176,12 @@ def write_token_files(
     # One row per written partition: what the partitions before it hold.
     parts = ids.groupBy("part").agg(F.sum("n").alias("n"))
     before = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    blocks = ids.mapInArrow(_packed(book), PACKED).join(before, "part")
+    blocks = ids.mapInArrow(_packed(book), PACKED).join(F.broadcast(before), "part")
     (
-        blocks.select((F.col("before") + F.col("at")).alias("start"), "doc_ids", "sizes", "checkpoints", "bits")
-        .repartitionByRange("start")
-        .sortWithinPartitions("start")
+        blocks.select("part", (F.col("before") + F.col("at")).alias("start"), "doc_ids", "sizes", "checkpoints", "bits")
+        .sortWithinPartitions("part", "start")
         .write.option("compression", "none")
+        .partitionBy("part")
         .parquet(f"{path}/blocks")
     )
 
@@ -205,4 +205,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 columns = docs, start + ends - sizes, sizes, each
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return spark.read.parquet(f"{path}/blocks").mapInArrow(run, DECODED)
+    blocks = spark.read.parquet(f"{path}/blocks")
+    return blocks.select("start", "doc_ids", "sizes", "checkpoints", "bits").mapInArrow(run, DECODED)
