@@ -34,7 +34,7 @@ def attribute(ends: np.ndarray, sections: np.ndarray, rule: str = "most") -> np.
     across a boundary goes whole to one section: the one of its ``first`` or ``last`` byte, or
     the one with ``most`` of its bytes (the earlier, if equal).
     """
-    starts = np.concatenate([[0], ends[:-1]])
+    starts = np.concatenate([[0], ends])[:-1]
     first = np.searchsorted(sections, starts, "right") - 1
     last = np.searchsorted(sections, ends - 1, "right") - 1
     owner = last if rule == "last" else first.copy()
