@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logtide.llm.encoding import SEPARATORS, WordCache
+from logtide.llm.encoding import KEPT_WORDS, SEPARATORS, WordCache
 from logtide.llm.texts import id_and_text, map_texts
 
 #: Split pattern of the rank files: contractions, letters, digits, other signs, white space.
@@ -41,7 +41,8 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int], tokens: list[byte
     the places where it stands.  The lowest rank present is merged at all its places,
     left to right, before the next one; each merge touches only the two neighbours.
     """
-    ids = [ranks[bytes((b,))] for word in words for b in word]
+    raw = np.frombuffer(b"".join(words), np.uint8)
+    ids = np.array([ranks[bytes((b,))] for b in range(256)])[raw].tolist()
     after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
     ends = np.cumsum([len(w) for w in words]).tolist()
     for word, end in zip(words, ends):
@@ -60,9 +61,13 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int], tokens: list[byte
             rank = known[pair] = ranks.get(tokens[ids[i]] + tokens[ids[j]], -1)
         return rank
 
-    for i, rank in enumerate(map(union, range(len(ids)))):
-        if rank >= 0:
-            places[rank].append(i)
+    pairs = np.append(raw[:-1].astype(np.int64) << 8 | raw[1:], 0)
+    pairs[np.array(ends, np.int64) - 1] = -1  # none across the end of a word
+    order = np.argsort(pairs, kind="stable")
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-2))
+    for group in np.split(order, firsts[1:]):
+        if (rank := union(int(group[0]))) >= 0:
+            places[rank] += group.tolist()
     waiting = list(places)
     heapify(waiting)
     while waiting:
@@ -89,15 +94,19 @@ def byte_encoder(path: str, pattern: str = PATTERN) -> WordCache:
 
     ranks, find = read_ranks(path), regex.compile(pattern).findall
     tokens = _tokens(path)
+    known: dict[str, bytes] = {}
 
     def encode(parts: list[str]) -> list[bytes]:
-        matches = [[m.encode("utf-8", "replace") for m in find(p)] for p in parts]
-        found = {w: ranks.get(w) for w in set().union(*matches)}  # a word that is a token stays whole
-        words = [w for w, rank in found.items() if rank is None]
-        found.update(zip(words, replay_merges(words, ranks, tokens)))
-        pack = {n: struct.Struct(f"<{n}I").pack for n in {len(x) for x in found.values() if isinstance(x, list)}}
-        found = {w: pack[len(x)](*x) if isinstance(x, list) else x.to_bytes(4, "little") for w, x in found.items()}
-        return [b"".join(map(found.__getitem__, m)) for m in matches]
+        matches = [find(p) for p in parts]
+        new = {w: w.encode("utf-8", "replace") for w in set().union(*matches) - known.keys()}
+        known.update((w, ranks[raw].to_bytes(4, "little")) for w, raw in new.items() if raw in ranks)
+        rest = [w for w in new if w not in known]  # a word that is a token stays whole
+        for word, ids in zip(rest, replay_merges([new[w] for w in rest], ranks, tokens) if rest else ()):
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = [b"".join(map(known.__getitem__, m)) for m in matches]
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        return packed
 
     return WordCache(stretches, encode)
 

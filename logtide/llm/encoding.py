@@ -10,6 +10,9 @@ from functools import lru_cache
 #: Words whose ids a worker keeps between batches; beyond it they are encoded anew.
 KEPT_WORDS = 400_000
 
+#: The same where an entry is a plain word.
+KEPT_PLAIN_WORDS = 1_000_000
+
 #: White space to Python, but ordinary signs to tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -58,7 +61,7 @@ class WordEncoder(dict):
         """Ids of whole texts, packed as little-endian 32-bit numbers."""
         packed = []
         for text in texts:
-            if len(self) > KEPT_WORDS:
+            if len(self) > KEPT_PLAIN_WORDS:
                 self.clear()
             words = [text] if text and SEPARATORS.search(text) else (text or "").split()
             packed.append(b"".join(map(self.__getitem__, words)))

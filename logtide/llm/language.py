@@ -18,7 +18,7 @@ from logtide.llm.storage import stored
 from logtide.llm.texts import id_and_text, map_texts
 
 #: Longest piece used, and longest stretch of a word scored as one, in bytes.
-LONGEST_PIECE, LONGEST_WORD = 10, 24
+LONGEST_PIECE, LONGEST_WORD = 6, 24
 #: Least probability of a piece.
 FLOOR = 1e-9
 
@@ -41,14 +41,17 @@ class Lattice:
 
     def __init__(self, words: list[bytes], pieces: dict[bytes, int]):
         get = pieces.get
-        edges = [
-            (w, i, j, piece)
+        edges = [  # one number each: word, start, end and piece
+            place | j << 20 | piece
             for w, word in enumerate(words)
             for i in range(len(word))
+            for place in (w << 30 | i << 25,)
             for j in range(i + 1, min(i + LONGEST_PIECE, len(word)) + 1)
             if (piece := get(word[i:j])) is not None
         ]
-        self.word, self.start, self.end, self.piece = np.array(edges, np.int64).reshape(-1, 4).T
+        packed = np.array(edges, np.int64)
+        self.word, self.start, self.end = packed >> 30, packed >> 25 & 31, packed >> 20 & 31
+        self.piece = packed & 0xFFFFF
         self.lengths = np.array([len(w) for w in words], np.int64)
 
     def _swept(self, chances: np.ndarray, come: np.ndarray, go: np.ndarray, sums: np.ndarray, back: bool) -> np.ndarray:
