@@ -155,8 +155,15 @@ def _stage_types(text: str) -> list[Column]:
     """Stage 1: each field's variant value and either its JSON type (string
     fields) or its canonical JSON text (numbers and dates)."""
     p = F.col(_PARSED)
+    # The parser stops at the object's end.  Text after it shows once the message stands inside
+    # an array, or, if it closes that array itself, inside an object.
+    alone = _ok(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1)
+    closes = F.col(text).rlike(r"\}\s*\]")
+    inner = F.json_object_keys(F.concat(F.lit('{"r":'), F.col(text), F.lit("}")))
+    alone &= ~closes | _ok(inner == F.array(F.lit("r")))
+    unread = F.col(text).isNull() | F.col(_KEYS).isNull() | p.isNull() | p[_CORRUPT].isNotNull()
     out = [
-        (F.col(text).isNull() | F.col(_KEYS).isNull() | p.isNull() | p[_CORRUPT].isNotNull()).alias("_malformed"),
+        (unread | ~alone).alias("_malformed"),
         (F.size(F.array_except(F.col(_KEYS), F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0).alias("_unknown"),
     ]
     for f in _STRING_FIELDS:
@@ -223,8 +230,10 @@ def _stage_parts() -> list[Column]:
     for f in _NUMERIC_FIELDS:
         number = F.when(_j(f).startswith('"'), _s(f)).otherwise(_j(f))
         whole = F.when(_ok(number.rlike(INTEGER_TEXT)), number.try_cast("bigint"))
+        # A plain fraction is cut off as text, since a cast would round it.
+        cut = F.when(number.rlike("[eE]"), number).otherwise(F.substring_index(number, ".", 1))
         fraction = F.when(
-            ~_ok(number.rlike(INTEGER_TEXT)) & _ok(number.rlike(JSON_NUMBER)), number.try_cast("decimal(38,9)")
+            ~_ok(number.rlike(INTEGER_TEXT)) & _ok(number.rlike(JSON_NUMBER)), cut.try_cast("decimal(38,18)")
         )
         out += [whole.alias(f"_i_{f}"), fraction.alias(f"_dec_{f}")]
     return out
@@ -379,21 +388,14 @@ def array_datetime(ts: Column) -> Column:
 
 
 def iso_date(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM-dd")
+    return d.cast("string")
 
 
 def iso_datetime(ts: Column) -> Column:
     """"yyyy-mm-ddThh:mm:ss", then a dot and the fraction to microseconds, trailing
     zeros removed, if the fraction is not zero."""
-    _, micros = _seconds_parts(ts)
-    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
-            F.when(micros > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        ),
-    )
+    # A local date-time as text does not pass through the session's time zone.
+    return F.translate(ts.cast("timestamp_ntz").cast("string"), " ", "T")
 
 
 def encode_value(

@@ -23,19 +23,21 @@ class RecordContractError(ValueError):
 
 
 def checked_messages(
-    log: DataFrame, distinct: bool = True, carry: tuple[str, ...] = _LOG_COLUMNS
+    log: DataFrame,
+    distinct: bool = True,
+    carry: tuple[str, ...] = _LOG_COLUMNS,
+    fields: tuple[str, ...] = RECORD_FIELDS,
 ) -> DataFrame:
     """Every message with its reject reason and, when valid, its typed fields.
 
     Columns: topic, partition and offset, the other log columns named in ``carry``
-    (timestamp, key and value bytes by default), the seven record fields and
-    ``reason``.  With ``distinct`` repeated log rows give one row.  Name only the
-    columns you need: the decoder's output is fenced against filter push-down, which
-    also stops Catalyst from pruning carried columns afterwards.
+    (timestamp, key and value bytes by default), the record fields named in ``fields``
+    (all by default) and ``reason``.  With ``distinct`` repeated log rows give one row.
+    Name only the columns you need: removing copies shuffles all of them.
     """
     kept = tuple(dict.fromkeys((*MESSAGE_KEY, *carry)))
     staged = log.select(*kept, utf8_text(F.col("value")).alias(_TEXT))
-    decoded = decode_text(staged, _TEXT, keep=kept)
+    decoded = decode_text(staged, _TEXT, keep=kept).select(*kept, *fields, "reason")
     # Copies of a message are equal rows, so whole-row distinct removes exactly the
     # copies; unlike a key-subset de-duplication it runs as a hash aggregation.
     return decoded.distinct() if distinct else decoded
@@ -49,7 +51,7 @@ def enforce_contract(log: DataFrame, on_error: str = "fail") -> DataFrame:
     ``on_error="quarantine"`` every message is returned with its reason, the rejects
     forming the quarantine output.
     """
-    checked = checked_messages(log, carry=MESSAGE_KEY).select(*MESSAGE_KEY, "reason")
+    checked = checked_messages(log, carry=MESSAGE_KEY, fields=())
     if on_error == "fail":
         return fail_on_reject(checked)
     if on_error != "quarantine":
@@ -74,22 +76,22 @@ def fail_on_reject(checked: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(log: DataFrame) -> DataFrame:
-    """Typed records of the valid distinct messages with their log position and time."""
+def decode_records(log: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Typed ``fields`` of the valid distinct messages with their log position and time."""
     return (
-        checked_messages(log, carry=(*MESSAGE_KEY, "timestamp"))
+        checked_messages(log, carry=(*MESSAGE_KEY, "timestamp"), fields=fields)
         .where(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "timestamp", *RECORD_FIELDS)
+        .select("topic", "partition", "offset", "timestamp", *fields)
     )
 
 
-def valid_records(log: DataFrame, with_key: bool = False) -> DataFrame:
+def valid_records(log: DataFrame) -> DataFrame:
     """Valid records without the de-duplicating shuffle.
 
     Copies of a message are equal, so operators that pick one row per group by a
     total order (latest record per id) need not remove them first.
     """
-    carry = (*MESSAGE_KEY, "timestamp", "key") if with_key else (*MESSAGE_KEY, "timestamp")
+    carry = (*MESSAGE_KEY, "timestamp")
     checked = checked_messages(log, distinct=False, carry=carry).where(F.col("reason").isNull())
     return checked.select(*carry, *RECORD_FIELDS)
 
@@ -97,7 +99,7 @@ def valid_records(log: DataFrame, with_key: bool = False) -> DataFrame:
 def rejected_messages(log: DataFrame) -> DataFrame:
     """The quarantine: each distinct rejected message as received, with its reason."""
     return (
-        checked_messages(log)
+        checked_messages(log, fields=())
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
     )

@@ -55,11 +55,11 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, f"{folder.rstrip('/')}/feed_lines.parquet")
 
 
-def _records_with_key(log: DataFrame) -> DataFrame:
-    """Valid distinct messages with their message key as UTF-8 text."""
-    checked = records.checked_messages(log, carry=(*MESSAGE_KEY, "timestamp", "key"))
+def _records_with_key(log: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Valid distinct messages with their message key as UTF-8 text and typed ``fields``."""
+    checked = records.checked_messages(log, carry=(*MESSAGE_KEY, "timestamp", "key"), fields=fields)
     return checked.where(F.col("reason").isNull()).select(
-        *MESSAGE_KEY, "timestamp", utf8_text(F.col("key")).alias("key"), *RECORD_FIELDS
+        *MESSAGE_KEY, "timestamp", utf8_text(F.col("key")).alias("key"), *fields
     )
 
 
@@ -179,7 +179,7 @@ def catchup_from_commits(
 
 def record_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per id: valid versions in the log, their time range and distinct nums."""
-    return keyed.record_versions(records.decode_records(_log(spark, folder)))
+    return keyed.record_versions(records.decode_records(_log(spark, folder), fields=("id", "num")))
 
 
 def record_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +194,7 @@ def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_ids(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The ids updated most often, with competition ranks <= k."""
-    decoded = records.decode_records(_log(spark, folder))
+    decoded = records.decode_records(_log(spark, folder), fields=("id",))
     counted = cut_lineage(decoded.groupBy("id").agg(F.count(F.lit(1)).alias("messages")))
     return windows.rank_counted(counted, "id", k)
 
@@ -203,7 +203,7 @@ def top_ids(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame
 
 
 def _valid_times(spark: SparkSession, folder: str) -> DataFrame:
-    return records.decode_records(_log(spark, folder)).select("timestamp")
+    return records.decode_records(_log(spark, folder), fields=()).select("timestamp")
 
 
 def window_counts(spark: SparkSession, folder: str, duration: str | int = "60 seconds") -> DataFrame:
@@ -218,19 +218,18 @@ def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid distinct messages per message key and minute of log time."""
-    keyed_records = _records_with_key(_log(spark, folder))
+    keyed_records = _records_with_key(_log(spark, folder), fields=())
     return windows.window_counts(keyed_records, duration=60, by=("key",))
 
 
 def event_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records per minute of their own validDateTime."""
-    return windows.local_time_window_counts(records.decode_records(_log(spark, folder)), "validDateTime", 60)
+    return windows.local_time_window_counts(records.decode_records(_log(spark, folder), fields=("validDateTime",)), "validDateTime", 60)
 
 
 def reject_rate_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and rejected distinct messages per minute of log time."""
-    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp"))
-    checked = checked.select("timestamp", "reason")
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp"), fields=())
     return windows.reject_rate_by_minute(checked)
 
 
@@ -248,27 +247,27 @@ def unread_window_counts(spark: SparkSession, folder: str, group: str = DEFAULT_
     """Valid messages a group has still to read, per minute of log time."""
     position = offsets.group_position(_commits(spark, folder), group)
     unread = offsets.scan_from_offsets(_log(spark, folder), position)
-    return windows.window_counts(records.decode_records(unread).select("timestamp"), duration=60)
+    return windows.window_counts(records.decode_records(unread, fields=()).select("timestamp"), duration=60)
 
 
 def source_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages per UTC day and source system."""
-    return windows.daily_counts(records.decode_records(_log(spark, folder)), by=("srcSystem",))
+    return windows.daily_counts(records.decode_records(_log(spark, folder), fields=("srcSystem",)), by=("srcSystem",))
 
 
 def approx_distinct_ids_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct ids per hour of log time."""
-    return windows.approx_distinct_per_window(records.decode_records(_log(spark, folder)), "id", 3600)
+    return windows.approx_distinct_per_window(records.decode_records(_log(spark, folder), fields=("id",)), "id", 3600)
 
 
 def approx_num_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 99th percentile of num per hour of log time."""
-    return windows.approx_quantiles_per_window(records.decode_records(_log(spark, folder)), "num", 3600)
+    return windows.approx_quantiles_per_window(records.decode_records(_log(spark, folder), fields=("num",)), "num", 3600)
 
 
 def approx_distinct_keys_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: messages, approximate distinct keys and approximate distinct ids."""
-    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp", "key"))
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "timestamp", "key"), fields=("id",))
     checked = checked.where(F.col("reason").isNull())
     return checked.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -279,7 +278,7 @@ def approx_distinct_keys_daily(spark: SparkSession, folder: str, rsd: float = 0.
 
 def top_keys(spark: SparkSession, folder: str, k: int = DEFAULT_TOP) -> DataFrame:
     """The message keys carrying the most valid messages, with their share."""
-    keyed_records = _records_with_key(_log(spark, folder)).select("key")
+    keyed_records = _records_with_key(_log(spark, folder), fields=()).select("key")
     counted = cut_lineage(keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("messages")))
     ranked = windows.rank_counted(counted, "key", k)
     total = counted.agg(F.sum("messages")).scalar()
@@ -292,7 +291,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str, support: float = 0.02) -
     The counts come from a distributed aggregation with a map-side partial step; they
     are exact, which satisfies any error bound on the estimate.
     """
-    keyed_records = _records_with_key(_log(spark, folder)).where(F.col("key").isNotNull()).select("key")
+    keyed_records = _records_with_key(_log(spark, folder), fields=()).where(F.col("key").isNotNull()).select("key")
     counted = cut_lineage(keyed_records.groupBy("key").agg(F.count(F.lit(1)).alias("est_messages")))
     total = counted.agg(F.sum("est_messages")).scalar()
     return counted.where(F.col("est_messages") >= F.lit(support) * total).select("key", "est_messages")
@@ -377,7 +376,7 @@ def key_partition_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages whose key differs from the record's city."""
-    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "key"))
+    checked = records.checked_messages(_log(spark, folder), carry=(*MESSAGE_KEY, "key"), fields=("city",))
     checked = checked.where(F.col("reason").isNull())
     return log_health.payload_key_mismatch(checked.select(*MESSAGE_KEY, "key", "city"))
 

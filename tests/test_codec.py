@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.functions.codec import decode_text
+from logtide.functions.codec import decode_text, iso_date, iso_datetime
 from logtide.operators import keyed, records, windows
 from logtide.schema import RECORD_FIELDS
 from logtide.sinks.files import encode_rows
@@ -214,3 +214,32 @@ def test_encode_matches_brute_force_and_decodes_back(spark, style):
         b = by_id[row[0]]
         assert b["reason"] is None
         assert tuple(b[c] for c in cols[1:]) == row[1:]
+
+
+@pytest.mark.parametrize(
+    "tail", ["garbage", ' {"id":3}', "}", "]", "}],[", '],[{"a":1}', ',"x":{}', "}{"]
+)
+def test_text_after_the_object_is_malformed(spark, tail):
+    text = '{"id":1,"num":2}' + tail  # deliberately corrupted
+    row = decode_text(spark.createDataFrame([(text,)], "t string"), "t", keep=()).first()
+    assert row.reason == "malformed"
+
+
+@pytest.mark.parametrize(
+    "number, value",
+    [("12.9999999999", 12), ("-0.9999999999", 0), ("2147483647.9999999999", 2147483647), ("1.25e1", 12), ("2147483648.0", None)],
+)
+def test_numbers_are_truncated(spark, number, value):
+    row = decode_text(spark.createDataFrame([(f'{{"id":1,"num":{number}}}',)], "t string"), "t", keep=()).first()
+    assert row.num == value and (row.reason is None) == (value is not None)
+
+
+def test_iso_times_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("select timestamp_ntz'2026-03-08 02:30:00.120' t, date'2026-03-08' d")
+        row = times.select(iso_datetime(F.col("t")), iso_date(F.col("d"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-03-08T02:30:00.12", "2026-03-08")

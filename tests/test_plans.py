@@ -92,3 +92,9 @@ def test_small_side_broadcasts_only_under_its_bound(spark):
     plain = small_side(table, limit=9)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in plain.lower()
+
+
+def test_counts_shuffle_no_record_fields(spark, folder):
+    plan = plan_text(jobs.window_counts(spark, folder))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "offset#" in line]
+    assert keys and all("srcSystem" not in line and "name#" not in line for line in keys), plan
