@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables.
 
-The message log is first laid out as a folder of log segments (each message once,
-contiguous offset ranges per file), which a file stream reads a few segments per
-micro-batch, as it would read a topic.  Every job runs to the end of the available
+The message log is first laid out as a folder of log segments (each message once, in
+stretches of log time that cover all partitions), which a file stream reads one stretch
+per micro-batch, as it would read a topic.  Every job runs to the end of the available
 input (``availableNow``) and returns its result as a batch DataFrame read back from
 what it wrote.  All state, checkpoints and outputs live under the session's
 checkpoint folder.
@@ -10,6 +10,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import StreamingQueryException
 
@@ -24,25 +26,30 @@ from logtide.sources.log import read_feed, read_log
 from logtide.streaming import aggregations as agg
 from logtide.streaming.ingest import IngestConfig, read_counts, read_keyed_table, run_ingest
 
-# Segments the log is cut into, and segments read per micro-batch.
-LOG_SEGMENTS = 4
-SEGMENTS_PER_BATCH = 2
+# Stretches of log time the log is streamed in, one per micro-batch.
+STRETCHES = 4
+
+
+class LogSegments(NamedTuple):
+    """A folder of log segment files and how many of them make up one stretch of time."""
+
+    path: str
+    per_batch: int
 
 
 class _StopRequested(RuntimeError):
     """Raised inside a batch to stop the ingestion job at a chosen point."""
 
 
-def log_segments(spark: SparkSession, folder: str, segments: int = LOG_SEGMENTS) -> str:
-    """Lay out the folder's message log as segment files; returns their folder."""
+def log_segments(spark: SparkSession, folder: str, stretches: int = STRETCHES) -> LogSegments:
+    """Lay out the folder's message log as segment files, in order of log time."""
     path = scratch_path(spark, "log-segments")
     log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet", spread_splits=False)
-    write_log_segments(log, path, segments)
-    return path
+    return LogSegments(path, write_log_segments(log, path, stretches))
 
 
-def _stream(spark: SparkSession, segments_path: str, per_batch: int = SEGMENTS_PER_BATCH) -> DataFrame:
-    return read_log(spark, segments_path, streaming=True, max_files_per_trigger=per_batch)
+def _stream(spark: SparkSession, segments: LogSegments) -> DataFrame:
+    return read_log(spark, segments.path, streaming=True, max_files_per_trigger=segments.per_batch)
 
 
 def _ingest_config(spark: SparkSession, folder: str, root: str, on_error: str) -> IngestConfig:
@@ -184,19 +191,19 @@ def processing_time_counts(spark: SparkSession, folder: str, seconds: int = 60)
 
 
 def watermarked_window_counts(
-    spark: SparkSession, folder: str, seconds: int = 60, delay: str = "10 minutes"
+    spark: SparkSession, folder: str, seconds: int = 60, delay: str = "10 minutes", stretches: int = STRETCHES
 ) -> DataFrame:
     """Window counts closed behind a watermark; messages for closed windows are
     dropped.  Returns the windows closed by the end of the input."""
     root = scratch_path(spark, "watermarked-counts")
-    valid = agg.valid_stream(_stream(spark, log_segments(spark, folder)))
+    valid = agg.valid_stream(_stream(spark, log_segments(spark, folder, stretches)))
     query = agg.write_append(agg.watermarked_counts_stream(valid, seconds, delay), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
 
 def _restart_after(
-    spark: SparkSession, segments: str, cfg: IngestConfig, stop_batch: int, stop_stage: str
+    spark: SparkSession, segments: LogSegments, cfg: IngestConfig, stop_batch: int, stop_stage: str
 ) -> None:
     """Run the ingestion job, stopping it once in ``stop_batch`` after its
     ``stop_stage`` write, then restart it from its checkpoint to the end."""
@@ -214,7 +221,8 @@ def _restart_after(
     try:
         _run_to_end(spark, _stream(spark, segments), cfg)
     except StreamingQueryException:
-        pass
+        if not stopped:
+            raise
     finally:
         cfg.after_write = monitor
     _run_to_end(spark, _stream(spark, segments), cfg)

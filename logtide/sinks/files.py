@@ -144,12 +144,27 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def write_log_segments(log: DataFrame, path: str, segments: int) -> None:
-    """Write each distinct message of ``log`` once into about ``segments`` Parquet
-    files, each a contiguous offset range of one partition, with the log schema.
+# Messages in a segment file.
+SEGMENT_ROWS = 1_000_000
 
-    A file stream over the folder then reads the log segment by segment, the way a
-    topic is consumed in order.
+
+def write_log_segments(log: DataFrame, path: str, stretches: int) -> int:
+    """Write each distinct message of ``log`` once, with the log schema, in ``stretches``
+    of log time that hold about equally many; returns the number of files of a stretch.
+
+    Stretches are written one after the other, and a file stream reads files in the order
+    in which they were written.  Taking one stretch's files per micro-batch, it sees all
+    partitions advance together, as a topic's reader does.  The number of files grows with
+    the log, so a stretch is written and read in parallel.
     """
-    msgs = log.select(*LOG_SCHEMA.fieldNames()).distinct()
-    msgs.repartitionByRange(segments, "topic", "partition", "offset").write.mode("overwrite").parquet(path)
+    micros = F.unix_micros("timestamp")
+    shares = [i / stretches for i in range(1, stretches)]
+    rows, cuts = log.agg(F.count("*"), F.percentile_approx(micros, shares) if shares else F.lit(None)).first()
+    files = max(1, -(-rows // (stretches * SEGMENT_ROWS)))
+    bounds = [None, *sorted(set(cuts or [])), None]
+    for after, until in zip(bounds, bounds[1:]):
+        part = log.select(*LOG_SCHEMA.fieldNames())
+        part = part if after is None else part.where(micros > after)
+        part = part if until is None else part.where(micros <= until)
+        part.distinct().repartition(files).write.mode("append").parquet(path)
+    return files

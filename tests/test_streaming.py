@@ -10,6 +10,7 @@ from logtide.operators import keyed, records
 from logtide.plans import streaming_jobs as sj
 from logtide.session import scratch_path
 from logtide.sinks import jdbc
+from logtide.streaming import aggregations as agg
 from logtide.streaming import ingest
 from tests import expected as X
 from tests.compare import assert_same_rows, spark_rows
@@ -140,3 +141,24 @@ def test_ingest_rejects_from_quarantine(spark, folder):
         if m["reason"] is not None
     ]
     check(sj.ingest_rejects(spark, folder), ["topic", "partition", "offset", "timestamp", "key", "value", "reason"], rows)
+
+
+def test_watermarked_counts_do_not_depend_on_the_batches(spark, folder):
+    found = [sorted(map(tuple, sj.watermarked_window_counts(spark, folder, stretches=n).collect())) for n in (2, 7)]
+    closed = min(map(len, found))
+    assert closed and found[0][:closed] == found[1][:closed]
+
+
+def test_watermark_drops_exactly_the_late_messages(spark, scratch_dir):
+    start = dt.datetime(2026, 3, 1, 12)
+    # Minutes after the start, per micro-batch.  A batch drops what is older than the watermark
+    # with which the batch before it ran; the last one only advances it.
+    batches = [[0, 1, 30], [29, 31], [2, 90], [200]]
+    for i, minutes in enumerate(batches):
+        rows = [(start + dt.timedelta(minutes=m),) for m in minutes]
+        spark.createDataFrame(rows, "timestamp timestamp").coalesce(1).write.mode("append").parquet(scratch_dir + "/in")
+    stream = spark.readStream.schema("timestamp timestamp").option("maxFilesPerTrigger", 1).parquet(scratch_dir + "/in")
+    counts = agg.watermarked_counts_stream(stream, 60, "10 minutes")
+    agg.write_append(counts, scratch_dir + "/out", scratch_dir + "/ck").awaitTermination()
+    found = spark.read.parquet(scratch_dir + "/out").agg(F.sum("size")).first()[0]
+    assert found == 6  # all but the message of minute 2, which came late, and the open last window
