@@ -8,6 +8,7 @@ import struct
 from collections import defaultdict
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,7 @@ def byte_encoder(path: str, pattern: str = PATTERN) -> WordCache:
 
     def encode(parts: list[str]) -> list[bytes]:
         matches = [find(p) for p in parts]
-        new = {w: w.encode("utf-8", "replace") for w in set().union(*matches) - known.keys()}
+        new = {w: w.encode("utf-8", "replace") for w in set(filterfalse(known.__contains__, chain.from_iterable(matches)))}
         known.update((w, ranks[raw].to_bytes(4, "little")) for w, raw in new.items() if raw in ranks)
         rest = [w for w in new if w not in known]  # a word that is a token stays whole
         for word, ids in zip(rest, replay_merges([new[w] for w in rest], ranks, tokens) if rest else ()):

@@ -6,6 +6,7 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 #: Words whose ids a worker keeps between batches; beyond it they are encoded anew.
 KEPT_WORDS = 400_000
@@ -25,7 +26,7 @@ class WordCache(dict):
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         parts = [self.split(t) if t else [] for t in texts]
-        new = list(set().union(*parts) - self.keys())
+        new = list(set(filterfalse(self.__contains__, chain.from_iterable(parts))))
         self.update(zip(new, self.encode(new)))
         packed = [b"".join(map(self.__getitem__, p)) for p in parts]
         if len(self) > KEPT_WORDS:
