@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,61 +37,76 @@ def stretches(word: str) -> list[bytes]:
     return [raw[i : i + LONGEST_WORD] for i in range(0, len(raw), LONGEST_WORD)]
 
 
+class Pieces:
+    """A vocabulary as a trie: the ``next`` node after each byte, and the piece that ends there.
+
+    Node 0 stands for no match and node 1 for the start; a zero byte matches nothing.
+    """
+
+    def __init__(self, pieces: dict[bytes, int]):
+        prefixes = sorted({token[:i] for token in pieces for i in range(len(token) + 1)})
+        nodes = {prefix: node for node, prefix in enumerate(prefixes, 1)}
+        self.next = np.zeros((len(nodes) + 1, 256), np.int32)
+        for prefix, node in nodes.items():
+            if prefix:
+                self.next[nodes[prefix[:-1]], prefix[-1]] = node
+        self.next[:, 0] = 0
+        self.piece = np.full(len(nodes) + 1, -1)
+        self.piece[[nodes[token] for token in pieces]] = self.ids = np.array(list(pieces.values()), np.int64)
+
+
 class Lattice:
-    """All ways to cut each of ``words`` into vocabulary pieces, as one list of edges."""
-
-    def __init__(self, words: list[bytes], pieces: dict[bytes, int]):
-        get = pieces.get
-        edges = [  # one number each: word, start, end and piece
-            place | j << 20 | piece
-            for w, word in enumerate(words)
-            for i in range(len(word))
-            for place in (w << 30 | i << 25,)
-            for j in range(i + 1, min(i + LONGEST_PIECE, len(word)) + 1)
-            if (piece := get(word[i:j])) is not None
-        ]
-        packed = np.array(edges, np.int64)
-        self.word, self.start, self.end = packed >> 30, packed >> 25 & 31, packed >> 20 & 31
-        self.piece = packed & 0xFFFFF
-        self.lengths = np.array([len(w) for w in words], np.int64)
-
-    def _swept(self, chances: np.ndarray, come: np.ndarray, go: np.ndarray, sums: np.ndarray, back: bool) -> np.ndarray:
-        """Add up, position by position, what all edges carry from ``come`` to ``go``."""
-        order = np.lexsort((self.word, -go if back else go))
-        where = go[order] * len(self.lengths) + self.word[order]
-        firsts = np.flatnonzero(np.diff(where, prepend=-1))
-        steps = np.flatnonzero(np.diff(go[order][firsts], prepend=-1))
-        limits = np.append(firsts, len(order))
-        for a, b in zip(steps, [*steps[1:], len(firsts)]):
-            edges = order[limits[a] : limits[b]]
-            carried = sums[self.word[edges], come[edges]] * chances[self.piece[edges]]
-            at = order[firsts[a:b]]
-            sums[self.word[at], go[at]] += np.add.reduceat(carried, firsts[a:b] - limits[a], axis=0)
-        return sums
+    """All ways to cut each of ``words`` into vocabulary pieces.
+
+    ``edges`` lists, in order of their start, the places (start, end) with the words that have
+    a piece there and those pieces.
+    """
+
+    def __init__(self, words: list[bytes], pieces: Pieces):
+        self.ends = np.array([len(w) for w in words], np.int64), np.arange(len(words))
+        padded = b"".join(w.ljust(LONGEST_WORD + LONGEST_PIECE, b"\0") for w in words)
+        raw = np.frombuffer(padded, np.uint8).reshape(len(words), -1).T.copy()
+        self.edges = []
+        for start in range(LONGEST_WORD):
+            which = np.flatnonzero(raw[start])
+            node = np.ones(len(which), np.int64)
+            for end in range(start + 1, start + LONGEST_PIECE + 1):
+                node = pieces.next[node, raw[end - 1, which]]
+                which, node = which[node > 0], node[node > 0]
+                piece = pieces.piece[node]
+                self.edges.append((start, end, which[piece >= 0], piece[piece >= 0]))
+
+    def _sums(self, width: int) -> np.ndarray:
+        return np.zeros((LONGEST_WORD + LONGEST_PIECE, len(self.ends[0]), width))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """Probability of each word's beginnings, for each column of ``chances``."""
-        sums = np.zeros((len(self.lengths), LONGEST_WORD + 1, chances.shape[1]))
-        sums[:, 0] = 1
-        return self._swept(chances, self.start, self.end, sums, back=False)
+        sums = self._sums(chances.shape[1])
+        sums[0] = 1
+        for start, end, which, piece in self.edges:
+            sums[end, which] += sums[start, which] * chances[piece]
+        return sums
 
     def log_likelihood(self, chances: np.ndarray) -> np.ndarray:
-        return np.log(self.forward(chances)[np.arange(len(self.lengths)), self.lengths])
+        return np.log(self.forward(chances)[self.ends])
 
     def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece when word ``i`` occurs ``counts[i]`` times."""
-        before, rows = self.forward(chances[:, None]), np.arange(len(self.lengths))
-        after = np.zeros_like(before)
-        after[rows, self.lengths] = 1
-        after = self._swept(chances[:, None], self.end, self.start, after, back=True)
-        through = before[self.word, self.start, 0] * chances[self.piece] * after[self.word, self.end, 0]
-        through *= (counts / before[rows, self.lengths, 0])[self.word]
-        return np.bincount(self.piece, through, len(chances))
-
-
-def vocabulary(ranks_path: str) -> dict[bytes, int]:
+        before, after = self.forward(chances[:, None])[..., 0], self._sums(1)[..., 0]
+        after[self.ends] = counts / before[self.ends]
+        uses = np.zeros(len(chances))
+        for start, end, which, piece in reversed(self.edges):
+            through = chances[piece] * after[end, which]
+            after[start, which] += through
+            uses += np.bincount(piece, before[start, which] * through, len(chances))
+        return uses
+
+
+@lru_cache(maxsize=2)
+def vocabulary(ranks_path: str) -> Pieces:
     """Pieces of a public rank file that can occur in lower-case words."""
-    return {t: r for t, r in read_ranks(ranks_path).items() if len(t) <= LONGEST_PIECE and (len(t) == 1 or t == t.lower())}
+    ranks = read_ranks(ranks_path)
+    return Pieces({t: r for t, r in ranks.items() if len(t) <= LONGEST_PIECE and (len(t) == 1 or t == t.lower())})
 
 
 @dataclass
@@ -118,8 +134,8 @@ def train(
     rows = rows.filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
     languages = sorted(sizes)
-    pieces = vocabulary(ranks_path)
-    size = max(pieces.values()) + 1
+    known = vocabulary(ranks_path).ids
+    size = int(known.max()) + 1
     chances = np.full((size, len(languages)), FLOOR)
     if not languages:
         return LanguageModel(languages, chances, ranks_path)
@@ -134,11 +150,11 @@ def train(
 
     counts = chosen.select("lang", "text").mapInPandas(counted, "lang string, word binary, n long")
     counts = stored(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
-    chances[list(pieces.values())] = 1 / len(pieces)
+    chances[known] = 1 / len(known)
     for _ in range(rounds):
 
         def expected(batches: Iterator[pd.DataFrame], chances=chances) -> Iterator[pd.DataFrame]:
-            total = np.zeros((size, len(languages)))
+            total, pieces = np.zeros((size, len(languages))), vocabulary(ranks_path)
             for batch in batches:
                 for lang, rows in batch.groupby("lang"):
                     column = languages.index(lang)
