@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import base64
 import re
-import struct
-from collections import defaultdict
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logtide.llm.encoding import KEPT_WORDS, SEPARATORS, WordCache
+from logtide.llm.encoding import KEPT_WORDS, SEPARATORS, WordCache, trim
 from logtide.llm.texts import id_and_text, map_texts
 
 #: Split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes from which a word is merged by itself.
+LONG_WORD = 256
+
 #: White space with the non-space run after it; the split pattern never matches across.
 _STRETCH = re.compile(r"\s*\S+|\s+")
 
@@ -35,57 +36,99 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) -> list[list[int]]:
-    """Encode all ``words`` together.
+class Merges:
+    """Ids of single bytes, and for each pair of tokens whose union is a token that token's rank."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, get = ranks, ranks.get
+        self.single = np.array([ranks[bytes((b,))] for b in range(256)], np.int64)
+        found = sorted(
+            (left << 32 | right, rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if (left := get(token[:i])) is not None and (right := get(token[i:])) is not None
+        )
+        self.pairs, self.unions = np.array(found or [(-1, -1)], np.int64).T.copy()
+
+    def union(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the union of each pair, or -1."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.unions[at], -1)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Encode all ``words`` together; returns each one's ids, packed as 32-bit numbers.
 
-    An inverted index leads from each mergeable pair, named by the rank of its union, to
-    the places where it stands.  The lowest rank present is merged at all its places,
-    left to right, before the next one; each merge touches only the two neighbours.
+    An inverted index, sorted by rank, leads from each mergeable pair to the places where it
+    stands.  Each step takes from it the lowest pair of every word, as words do not affect
+    each other, merges it at all its places, left to right, and looks up only the pairs with
+    the two neighbours of a merged place anew.
     """
+    sizes = np.array([len(w) for w in words], np.int64)
+    ends = np.cumsum(sizes)
     raw = np.frombuffer(b"".join(words), np.uint8)
-    ids = np.array([ranks[bytes((b,))] for b in range(256)])[raw].tolist()
-    after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-    ends = np.cumsum([len(w) for w in words]).tolist()
-    for word, end in zip(words, ends):
-        if word:
-            after[end - 1], before[end - len(word)] = -1, -1
-
-    known: dict[int, int] = {}
-    places = defaultdict(list)
-
-    def union(i: int) -> int:
-        """Rank of the pair that starts at place ``i``, or -1."""
-        if (j := after[i]) < 0:
-            return -1
-        pair = ids[i] << 32 | ids[j]
-        if (rank := known.get(pair)) is None:
-            rank = known[pair] = ranks.get(tokens[ids[i]] + tokens[ids[j]], -1)
-        return rank
-
-    pairs = np.append(raw[:-1].astype(np.int64) << 8 | raw[1:], 0)
-    pairs[np.array(ends, np.int64) - 1] = -1  # none across the end of a word
-    order = np.argsort(pairs, kind="stable")
-    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-2))
-    for group in np.split(order, firsts[1:]):
-        if (rank := union(int(group[0]))) >= 0:
-            places[rank] += group.tolist()
-    waiting = list(places)
-    heapify(waiting)
-    while waiting:
-        rank = heappop(waiting)
-        for i in sorted(places.pop(rank, ())):
-            if ids[i] < 0 or union(i) != rank:
-                continue  # a neighbour's merge has changed this pair
-            gone = after[i]
-            ids[i], ids[gone], after[i] = rank, -1, after[gone]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for k in (before[i], i):
-                if k >= 0 and (new := union(k)) >= 0:
-                    if new not in places:
-                        heappush(waiting, new)
-                    places[new].append(k)
-    return [[x for x in ids[end - len(word) : end] if x >= 0] for word, end in zip(words, ends)]
+    none = len(raw)  # the place before the first and after the last token of a word
+    ids, word = np.append(merges.single[raw], -1), np.repeat(np.arange(len(words)), sizes)
+    after, before = np.arange(1, none + 2), np.arange(-1, none)
+    after[ends[sizes > 0] - 1] = before[(ends - sizes)[sizes > 0]] = none
+    after[none] = before[none] = none
+
+    def entries(places: np.ndarray) -> np.ndarray:
+        rank = merges.union(ids[places], ids[after[places]])
+        return (rank << 32 | places)[rank >= 0]
+
+    index = np.sort(entries(np.arange(none)))
+    lowest, changed = np.zeros(len(words), np.int64), np.zeros(none + 1, bool)
+    while len(index):
+        rank, place = index >> 32, index & 0xFFFFFFFF
+        lowest[word[place[::-1]]] = rank[::-1]  # of several values the last one stays
+        now = lowest[word[place]] == rank
+        to, new = place[now], rank[now]
+        overlaps = np.append(False, after[to[:-1]] == to[1:])
+        if overlaps.any():  # in a run of one token every other pair is merged
+            at = np.arange(len(to))
+            free = (at - np.maximum.accumulate(np.where(overlaps, 0, at))) % 2 == 0
+            to, new = to[free], new[free]
+        gone = after[to]
+        ids[to], ids[gone], after[to] = new, -1, after[gone]
+        before[after[to]] = to
+        touched = np.unique(np.concatenate([to, before[to]]))
+        changed[touched] = changed[gone] = True
+        rest = index[~(now | changed[place])]
+        changed[touched] = changed[gone] = False
+        index = np.sort(np.concatenate([rest, entries(touched)]))
+    left = ids[:none] >= 0
+    packed, counts = ids[:none][left].astype("<u4").tobytes(), np.append(0, np.cumsum(left))
+    starts = (4 * counts[ends - sizes]).tolist()
+    return [packed[a:b] for a, b in zip(starts, (4 * counts[ends]).tolist())]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> bytes:
+    """Like ``replay_merges`` for one long word, with work that follows its merges only."""
+    tokens: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
+    after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+    index: list[tuple[int, int, bytes]] = []
+
+    def enter(i: int) -> None:
+        if i >= 0 and after[i] < len(word):
+            union = tokens[i] + tokens[after[i]]
+            if union in ranks:
+                heappush(index, (ranks[union], i, union))
+
+    for i in range(len(word)):
+        enter(i)
+    while index:
+        _, i, union = heappop(index)
+        if tokens[i] is None or after[i] == len(word) or tokens[i] + tokens[after[i]] != union:
+            continue  # a neighbour's merge has changed this pair
+        gone = after[i]
+        tokens[i], tokens[gone], after[i] = union, None, after[gone]
+        if after[i] < len(word):
+            before[after[i]] = i
+        enter(before[i])
+        enter(i)
+    return b"".join(ranks[t].to_bytes(4, "little") for t in tokens if t is not None)
 
 
 @lru_cache(maxsize=2)
@@ -94,19 +137,22 @@ def byte_encoder(path: str, pattern: str = PATTERN) -> WordCache:
     import regex
 
     ranks, find = read_ranks(path), regex.compile(pattern).findall
-    tokens = _tokens(path)
-    known: dict[str, bytes] = {}
+    merges, known = Merges(ranks), {}
 
     def encode(parts: list[str]) -> list[bytes]:
         matches = [find(p) for p in parts]
         new = {w: w.encode("utf-8", "replace") for w in set(filterfalse(known.__contains__, chain.from_iterable(matches)))}
-        known.update((w, ranks[raw].to_bytes(4, "little")) for w, raw in new.items() if raw in ranks)
-        rest = [w for w in new if w not in known]  # a word that is a token stays whole
-        for word, ids in zip(rest, replay_merges([new[w] for w in rest], ranks, tokens) if rest else ()):
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        short = []
+        for word, raw in new.items():
+            if raw in ranks:  # a word that is a token stays whole
+                known[word] = ranks[raw].to_bytes(4, "little")
+            elif len(raw) > LONG_WORD:
+                known[word] = merge_long(raw, ranks)
+            else:
+                short.append(word)
+        known.update(zip(short, replay_merges([new[w] for w in short], merges)))
         packed = [b"".join(map(known.__getitem__, m)) for m in matches]
-        if len(known) > KEPT_WORDS:
-            known.clear()
+        trim(known, KEPT_WORDS)
         return packed
 
     return WordCache(stretches, encode)

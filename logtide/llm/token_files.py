@@ -117,10 +117,10 @@ def _encoded(tokenizer_path: str, end_id: int):
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        ids = b"".join(batch.column("ids").to_pylist())
+        found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+        found[: len(total)] += total
+        total = found
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
