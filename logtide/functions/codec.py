@@ -305,9 +305,13 @@ def with_parsed(df: DataFrame, text: str) -> DataFrame:
     )
 
 
-def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) -> DataFrame:
+def decode_text(
+    df: DataFrame, text: str, keep: list[str] | tuple[str, ...], ignore_unknown: bool = False
+) -> DataFrame:
     """Decode the JSON text column ``text`` of ``df``.
 
+    Fields besides the seven of a record reject the message unless ``ignore_unknown``.
+
     Returns the ``keep`` columns, the seven typed record fields (null when the
     message is rejected) and ``reason``.  The work is split into small projections
     so each stays inside whole-stage code generation.
@@ -321,7 +325,7 @@ def decode_text(df: DataFrame, text: str, keep: list[str] | tuple[str, ...]) ->
     missing = ~_p("id") | ~_p("num")
     reason = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))
-        .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
+        .when(F.col("_unknown") & F.lit(not ignore_unknown), F.lit(UNKNOWN_FIELD))
         .when(_bad_value(), F.lit(BAD_VALUE))
         .when(missing, F.lit(MISSING_REQUIRED))
     )

@@ -191,9 +191,69 @@ def group_lag_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies removed."""
-    return log.distinct()
+def start_offsets(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group: the ``startingOffsets`` text with which a topic read resumes
+    where the group stopped, -2 (the earliest) standing for partitions without a commit."""
+    groups = commits.select("group_id").distinct()
+    # Every group lists every partition: the product of two small metadata tables.
+    pairs = log.select(*_TP).distinct().crossJoin(small_side(groups))
+    found = pairs.join(latest_commits(commits), ["group_id", *_TP], "left")
+    entry = F.struct("partition", F.coalesce(F.col("committed_offset"), F.lit(-2)).alias("offset"))
+    topics = found.groupBy("group_id", "topic").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    listed = topics.groupBy("group_id").agg(F.array_sort(F.collect_list(F.struct("topic", "entries"))).alias("topics"))
+
+    def offsets_of(topic):
+        entries = F.transform(topic["entries"], lambda e: F.struct(e["partition"].cast("string"), e["offset"]))
+        return F.struct(topic["topic"], F.map_from_entries(entries))
+
+    return listed.select("group_id", F.to_json(F.map_from_entries(F.transform("topics", offsets_of))).alias("starting_offsets"))
+
+
+# Offsets in a bucket of ``commit_delay``.
+DELAY_BUCKET = 1 << 16
+
+
+def commit_delay(log: DataFrame, commits: DataFrame, bucket: int = DELAY_BUCKET) -> DataFrame:
+    """Per consumer group and UTC hour of log time: how long messages waited until the group
+    first committed past them, and how many it never did.
+
+    Committed offsets cut a partition into segments whose messages every group committed
+    together.  Messages are summed by segment and hour first; only those sums meet the groups.
+    """
+    marks = commits.select(*_TP, F.col("committed_offset").alias("offset")).distinct()
+    rows = (
+        log.select(*_TP, "offset", "timestamp").distinct()
+        .unionByName(marks.select("*", F.lit(None).cast("timestamp").alias("timestamp")))
+        .withColumn("_bucket", F.floor(F.col("offset") / bucket))
+        .withColumn("_mark", F.when(F.col("timestamp").isNull(), F.col("offset")))
+    )
+    # The segment of a message starts at the last mark at or before it, perhaps in an earlier bucket.
+    last = rows.groupBy(*_TP, "_bucket").agg(F.max("_mark").alias("_last"))
+    earlier = Window.partitionBy(*_TP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*_TP, "_bucket", F.max("_last").over(earlier).alias("_carry"))
+    so_far = Window.partitionBy(*_TP, "_bucket").orderBy("offset")
+    placed = rows.withColumn("_mark", F.max("_mark").over(so_far)).where("timestamp is not null").join(carried, [*_TP, "_bucket"])
+    hour, micros = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600), F.unix_micros("timestamp")
+    sums = placed.groupBy(*_TP, F.coalesce("_mark", "_carry", F.lit(-1)).alias("_segment"), hour.alias("window_start")).agg(
+        F.count("*").alias("_n"), F.min(micros).alias("_least"), F.sum(micros.cast("decimal(38,0)")).alias("_sum")
+    )
+    # Per group and segment, the first commit beyond the segment's start.
+    groups = commits.select("group_id").distinct()
+    starts = marks.select(*_TP, F.col("offset").alias("_segment")).union(marks.select(*_TP, F.lit(-1))).distinct()
+    own = commits.groupBy("group_id", *_TP, F.col("committed_offset").alias("_segment")).agg(F.min("commit_ts").alias("_ts"))
+    beyond = Window.partitionBy("group_id", *_TP).orderBy(F.desc("_segment")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = starts.crossJoin(small_side(groups)).join(own, ["group_id", *_TP, "_segment"], "left").select(
+        "group_id", *_TP, "_segment", F.unix_micros(F.min("_ts").over(beyond)).alias("_at")
+    )
+    met = sums.crossJoin(small_side(groups)).join(firsts, ["group_id", *_TP, "_segment"], "left")
+    done = F.col("_at").isNotNull()
+    waited = F.col("_at").cast("decimal(20,0)") * F.col("_n") - F.col("_sum")
+    return met.groupBy("group_id", "window_start").agg(
+        F.sum("_n").alias("messages"),
+        F.sum(F.when(done, 0).otherwise(F.col("_n"))).cast("bigint").alias("uncommitted"),
+        F.max(F.col("_at") - F.col("_least")).alias("max_delay_us"),
+        (F.sum(waited).cast("double") / F.sum(F.when(done, F.col("_n")))).alias("mean_delay_us"),
+    )
 
 
 # Seconds of log time per bucket in ``lag_history``.

@@ -27,6 +27,7 @@ def checked_messages(
     distinct: bool = True,
     carry: tuple[str, ...] = _LOG_COLUMNS,
     fields: tuple[str, ...] = RECORD_FIELDS,
+    ignore_unknown: bool = False,
 ) -> DataFrame:
     """Every message with its reject reason and, when valid, its typed fields.
 
@@ -34,10 +35,11 @@ def checked_messages(
     (timestamp, key and value bytes by default), the record fields named in ``fields``
     (all by default) and ``reason``.  With ``distinct`` repeated log rows give one row.
     Name only the columns you need: removing copies shuffles all of them.
+    ``ignore_unknown`` relaxes the contract: unknown fields no longer reject a message.
     """
     kept = tuple(dict.fromkeys((*MESSAGE_KEY, *carry)))
     staged = log.select(*kept, utf8_text(F.col("value")).alias(_TEXT))
-    decoded = decode_text(staged, _TEXT, keep=kept).select(*kept, *fields, "reason")
+    decoded = decode_text(staged, _TEXT, kept, ignore_unknown).select(*kept, *fields, "reason")
     # Copies of a message are equal rows, so whole-row distinct removes exactly the
     # copies; unlike a key-subset de-duplication it runs as a hash aggregation.
     return decoded.distinct() if distinct else decoded

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions.codec import utf8_text
 from logtide.functions.timefn import utc_day
-from logtide.operators import keyed, log_health, offsets, records, windows
-from logtide.schema import KEYED_TABLE_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
+from logtide.operators import keyed, log_health, offsets, records, transactions, windows
+from logtide.operators.repartition import repartition_topic as moved_messages
+from logtide.schema import ARRIVAL_ORDER, KEYED_TABLE_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
 from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import files
 from logtide.sources.log import read_feed, read_log, scan_text
@@ -500,3 +501,79 @@ def feed_publish(
     target = out or scratch_path(spark, "feed-publish")
     files.publish(files.keyed_messages(encoded, topic, partitions, timestamp="timestamp"), path=target)
     return _published_text(spark, target).select("key", "value", "timestamp")
+
+
+# --------------------------------------------------------------------------- transactions
+
+
+def _transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "log_transactions")
+
+
+def committed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The log as text, as a consumer that sees only committed transactions reads it."""
+    return scan_text(transactions.committed_scan(_raw_log(spark, folder), _transactions(spark, folder)))
+
+
+def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing offsets that no transaction's end marker explains, as runs."""
+    return transactions.lost_offsets(_raw_log(spark, folder), _transactions(spark, folder))
+
+
+def aborted_repair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Repairs for a keyed table that also took in messages of aborted transactions.
+
+    Writes the repaired table to ``out`` (or a new folder under the checkpoint folder) and
+    returns the ids to delete or replace.
+    """
+    current = _current(spark, folder)
+    valid = records.valid_records(_log(spark, folder))
+    latest = cut_lineage(transactions.latest_committed(valid, _transactions(spark, folder)))
+    committed = latest.where("committed is not null").select("committed.*")
+    _write_table(spark, keyed.upsert_merge(current, committed), out, "repaired-table")
+    return transactions.aborted_repairs(current, latest)
+
+
+# --------------------------------------------------------------------------- resuming and moving
+
+
+def start_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting offsets with which each consumer group's topic read resumes."""
+    return offsets.start_offsets(_raw_log(spark, folder), _commits(spark, folder))
+
+
+def commit_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long messages wait for each consumer group's commit, per hour of log time."""
+    return offsets.commit_delay(_raw_log(spark, folder), _commits(spark, folder))
+
+
+def repartition_topic(spark: SparkSession, folder: str, partitions: int = 12, out: str | None = None) -> DataFrame:
+    """Rewrite the log as a topic of ``partitions`` partitions and return each message's old
+    and new position.  The log folder written also keeps the old position of each message."""
+    target = out or scratch_path(spark, "repartitioned-topic")
+    old = {"source_partition": "partition", "source_offset": "offset"}
+    moved = moved_messages(_raw_log(spark, folder), partitions).withColumnsRenamed({v: k for k, v in old.items()})
+    moved = moved.withColumnsRenamed({"new_partition": "partition", "new_offset": "offset"})
+    files.write_partitioned(moved, target, ("partition",))
+    written = spark.read.schema(moved.schema).parquet(target)
+    written = written.withColumnsRenamed({"partition": "new_partition", "offset": "new_offset"}).withColumnsRenamed(old)
+    return written.select(*MESSAGE_KEY, "key", "value", "timestamp", "new_partition", "new_offset")
+
+
+def quarantine_replay(
+    spark: SparkSession, folder: str, out: str | None = None, quarantine_out: str | None = None
+) -> DataFrame:
+    """The keyed table after quarantined messages were checked again with unknown fields ignored.
+
+    Messages now valid are merged in arrival order, so none replaces a record that came after
+    it.  The others are written as the new quarantine, with their reason of today.
+    """
+    log = _log(spark, folder)
+    quarantine = cut_lineage(records.rejected_messages(log)).drop("reason")
+    checked = cut_lineage(records.checked_messages(quarantine, ignore_unknown=True))
+    still = checked.where("reason is not null").select(*quarantine.columns, "reason")
+    still.write.mode("overwrite").parquet(quarantine_out or scratch_path(spark, "quarantine"))
+    columns = list(dict.fromkeys((*STORED_FIELDS, *ARRIVAL_ORDER)))
+    replayed = checked.where("reason is null").select(*columns)
+    latest = keyed.latest_by_key(records.valid_records(log).select(*columns).unionByName(replayed))
+    return _write_table(spark, keyed.upsert_merge(_current(spark, folder), latest), out, "replayed-table")
