@@ -13,6 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: Bytes of text handed to a function at once; a single longer text goes alone.
 SLICE_BYTES = 2_000_000
 
+#: Bytes of rows that Spark hands to Python at once, unless the session sets its own bound.
+BATCH_BYTES = 8_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """Arrow schema of columns given as a DDL string; for use on the driver."""
@@ -60,5 +64,10 @@ def map_texts(
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id, as a long named ``doc_id``, and the text, named ``text``."""
+    """Only the id, as a long named ``doc_id``, and the text, named ``text``.
+
+    Texts vary in length, so the session's batches are bounded by bytes where it sets no bound.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(_BATCH_SETTING, conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
