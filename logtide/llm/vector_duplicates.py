@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,18 +14,19 @@ from logtide.llm.storage import stored
 from logtide.llm.vectors import matrix, usable
 
 
-def balanced_rotation(vectors: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def balanced_rotation(vectors: np.ndarray, bits: int, rounds: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection whose signs are the code, by iterative quantisation.
 
     Starts from the principal directions and turns them until the projected vectors lie
-    close to the corners of the binary cube, which balances the bits' variances.
+    close to the corners of the binary cube, which balances the bits' variances.  Another
+    ``seed`` leads to another rotation.
     """
     mean = vectors.mean(axis=0)
     centred = vectors - mean
     _, directions = np.linalg.eigh(centred.T @ centred)
     directions = directions[:, ::-1][:, :bits]
     projected = centred @ directions
-    rotation, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((directions.shape[1],) * 2))
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((directions.shape[1],) * 2))
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
         rotation = (left @ right).T
@@ -36,6 +39,44 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _partners(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of ``units``, each twice, and made-up partners at a cosine of ``threshold``.
+
+    One partner lies in the direction of another vector, the other in a random direction.
+    """
+    draw = np.random.default_rng(11)
+    chosen = units[draw.integers(0, len(units), 2000)]
+    toward = np.vstack([units[draw.integers(0, len(units), 2000)], draw.standard_normal(chosen.shape)])
+    chosen = np.vstack([chosen, chosen])
+    toward = toward - (toward * chosen).sum(axis=1, keepdims=True) * chosen
+    length = np.linalg.norm(toward, axis=1, keepdims=True)
+    apart = np.divide(toward, length, out=np.zeros_like(toward), where=length > 1e-6)
+    return chosen, threshold * chosen + np.sqrt(max(0.0, 1 - threshold**2)) * apart
+
+
+def fit_tables(
+    units: np.ndarray, threshold: float, bits: int, table_bits: int, recall: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and projections, one per table, with which pairs at ``threshold`` meet.
+
+    Adds stretches of codes, each code from a rotation of its own, until a share of ``recall`` of
+    made-up pairs agrees in one.  Where that takes so many tables that comparing all vectors is
+    no dearer, the only table has no bits and all vectors meet in it.
+    """
+    one, other = _partners(units, threshold)
+    met, tables = np.zeros(len(one), bool), []
+    for seed in count(7):
+        mean, projection = balanced_rotation(units, bits, seed=seed)
+        for at in range(0, max(1, projection.shape[1] - table_bits + 1), table_bits):
+            table = projection[:, at : at + table_bits]
+            tables.append(table)
+            met |= (((one - mean) @ table >= 0) == ((other - mean) @ table >= 0)).all(axis=1)
+            if met.reshape(2, -1).mean(axis=1).min() >= recall:
+                return mean, np.stack(tables)
+            if len(tables) >= 2 ** table.shape[1] // 2:
+                return mean, np.zeros((1, units.shape[1], 0))
+
+
 def _linked(threshold: float):
     """Links within one block pair of a table's bucket: partners per vector and a forest."""
 
@@ -71,6 +112,7 @@ def near_duplicate_vectors(
     table_bits: int = 8,
     sample: int = 20_000,
     block: int = 1024,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Link vectors with a cosine of ``threshold`` or more and group what links reach.
 
@@ -78,12 +120,12 @@ def near_duplicate_vectors(
     (the smallest id it reaches, itself included) and ``kept`` (it is that one).
 
     Codes of ``bits`` signs come from iterative quantisation, fitted on about ``sample`` vectors.
-    Vectors that agree in one of the code's stretches of ``table_bits`` meet in that stretch's
+    Vectors that agree in one of the codes' stretches of ``table_bits`` meet in that stretch's
     table and are compared by their original components in double precision, so no link is
-    wrong; pairs close to the threshold can be missed (about 1 in 15 at a cosine of 0.9, 1 in
-    1,000 at 0.98).  Every vector is indexed.  The rows in a bucket grow with the table: give
-    ``table_bits`` another bit, and ``bits`` more stretches, for each doubling beyond a few
-    hundred thousand rows.
+    wrong.  Narrow vectors and those that share a direction agree less often, so rotations are
+    added until a share of ``recall`` of pairs right at the threshold meets; closer pairs meet
+    more often.  Every vector is indexed.  The rows in a bucket grow with the table: give
+    ``table_bits`` another bit for each doubling beyond a few hundred thousand rows.
 
     Equal vectors collapse to one before and count with their number.  Buckets above ``block``
     vectors are dealt out as pairs of blocks, and tasks return counts and spanning links, never
@@ -92,19 +134,17 @@ def near_duplicate_vectors(
     """
     valid = usable(vectors, id_col, vector_col).filter(F.exists("vector", lambda x: x != 0))
     distinct = stored(valid.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    share = min(1.0, sample / max(count, 1))
+    size, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    share = min(1.0, sample / max(size, 1))
     fitted = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(2**20)) < int(share * 2**20)).select("vector").toPandas()
     fitted = _units(matrix(fitted["vector"], width)) if len(fitted) else np.eye(width or 1)
-    mean, projection = balanced_rotation(fitted, bits)
-    tables = max(1, projection.shape[1] // table_bits)
-    weights = 1 << np.arange(table_bits)
+    mean, tables = fit_tables(fitted, threshold, bits, table_bits, recall)
 
     @F.pandas_udf("array<int>")
     def table_keys(column: pd.Series) -> pd.Series:
-        signs = (_units(matrix(column, width)) - mean) @ projection >= 0
-        signs = np.pad(signs, ((0, 0), (0, max(0, table_bits - signs.shape[1]))))[:, : tables * table_bits]
-        return pd.Series(list((signs.reshape(len(column), tables, table_bits) @ weights).astype(np.int32)))
+        centred = _units(matrix(column, width)) - mean
+        keys = [(centred @ table >= 0) @ (1 << np.arange(table.shape[1])) for table in tables]
+        return pd.Series(list(np.stack(keys, axis=1).astype(np.int32)))
 
     coded = stored(distinct.withColumn("keys", table_keys("vector")), "codes")
     posts = coded.select("id", F.posexplode("keys").alias("table", "key"))

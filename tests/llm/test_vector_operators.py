@@ -52,3 +52,29 @@ def test_near_duplicate_vectors(spark, block):
     assert {rows[i].component_id for i in range(100, 160)} == {100} and rows[221].component_id == 220
     assert all(rows[i].kept and rows[i].n_links == 0 for i in range(300, 306))
     assert near_duplicate_vectors(docs.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("width, shared", [(64, 0.0), (64, 0.67), (64, 0.85), (32, 0.0), (3, 0.0)])
+def test_most_pairs_close_to_the_threshold_are_found(spark, width, shared):
+    """``shared`` is the length of the mean: how far all vectors point in one direction."""
+    draw = np.random.default_rng(3)
+
+    def directions(n):
+        free = draw.normal(size=(n, width))
+        free[:, 0] = 0
+        free *= np.sqrt(1 - shared**2) / np.linalg.norm(free, axis=1, keepdims=True)
+        free[:, 0] = shared
+        return free
+
+    points, toward = directions(1500), directions(500)
+    first = points[:500]
+    toward -= (toward * first).sum(axis=1, keepdims=True) * first
+    toward /= np.linalg.norm(toward, axis=1, keepdims=True)
+    cosine = draw.uniform(0.9005, 0.92, (500, 1))
+    points = np.vstack([points, cosine * first + np.sqrt(1 - cosine**2) * toward])
+    units = points.astype(np.float32).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table(spark, points.tolist())).collect()}
+    found = np.array([found[i] for i in range(len(points))])
+    assert (found <= links).all() and found.sum() >= 0.94 * links.sum()
