@@ -18,7 +18,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
 ACCOUNT = re.compile(r"""\b(?:user(?:name|_?id)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b(?:https?|jdbc:\w+|mongodb|redis|amqp|postgres(?:ql)?)://[^\s\"'<>]+", re.I | re.A)
 
 #: Kinds in the order in which spans with one start are listed, with the part they play.
@@ -58,14 +58,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Base spans are certain by their form: assigned passwords and tokens of 8 characters or
     more, access key ids, and hexadecimal runs of 32 or more.  Weak candidates (random-looking
     words, short assigned values, account names, service addresses) are reported only as parts
-    of one credential: an interval join within ``reach`` characters must find
+    of one credential: an interval join must find, with at most ``reach`` characters between the
+    end of one part and the start of the next,
 
     * an identifier for a weak secret,
     * a secret for an account name,
     * both for a service address.
 
-    The join is a range window over the parts of a document, so its cost follows the parts
-    within ``reach`` and not the pairs in a document.  Every id gets one row, with no spans
+    The join is a pair of running windows over the parts of a document, so its cost follows
+    the parts and not the pairs in a document.  Every id gets one row, with no spans
     for a null or empty text; repeated rows of one id are pooled and equal spans count once.
     Other columns are ignored.
     """
@@ -73,11 +74,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         id_and_text(docs, id_col, text_col), lambda texts: {"parts": [parts_of(t) for t in texts]}, f"parts array<{PART}>"
     )
     each = parts.select("doc_id", F.explode_outer("parts").alias("part")).distinct()
-    scope = W.partitionBy("doc_id").orderBy(F.col("part.start").cast("long")).rangeBetween(-reach, reach)
+    in_order = W.partitionBy("doc_id").orderBy("part.start")
+    in_reverse = W.partitionBy("doc_id").orderBy(F.desc("part.start"))
 
     def near(role: str):
-        kinds = [kind for kind, part in KINDS.items() if part == role]
-        return F.max(F.col("part.kind").isin(kinds)).over(scope)
+        """Whether a part of this role ends shortly before or starts shortly after."""
+        of_role = F.col("part.kind").isin([kind for kind, part in KINDS.items() if part == role])
+        last_end = F.max(F.when(of_role, F.col("part.end"))).over(in_order)
+        next_start = F.min(F.when(of_role, F.col("part.start"))).over(in_reverse)
+        before = last_end.cast("long") >= F.col("part.start") - F.lit(reach)
+        return F.coalesce(before, F.lit(False)) | F.coalesce(next_start <= F.col("part.end").cast("long") + reach, F.lit(False))
 
     kind = F.col("part.kind")
     linked = (
