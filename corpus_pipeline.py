@@ -7,8 +7,9 @@ the columns of ``documents``; the last returns packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtide.llm.language import predict, train
+from logtide.llm.language import train, understood
 from logtide.llm.near_duplicates import near_duplicates
 from logtide.llm.packing import pack_documents
 from logtide.llm.quality import score_quality
@@ -24,9 +25,10 @@ def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no known language explains best."""
-    model = train(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return _kept(docs, predict(docs, model).filter("lang_pred != 'und' and score >= 0.5"))
+    """Drop documents without letters and those that no known language explains."""
+    held_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    model = train(docs.filter(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return _kept(docs, understood(docs, model, held_out))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; all documents stay, with their length brought up to date."""
-    from pyspark.sql import functions as F
-
     return redact(docs, find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 

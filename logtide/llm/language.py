@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.byte_pairs import read_ranks
@@ -174,11 +174,12 @@ def train(
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every whole text: ``doc_id``, ``lang_pred`` and ``score``.
+    """Language of every whole text: ``doc_id``, ``lang_pred``, ``score``, ``surprise`` and ``n_bytes``.
 
     ``score`` is the probability of the predicted language among those of the model, given
     equal ones before.  A text that is null or has no letter, or any text if the model knows no
-    language, gets ``und`` and 0.  Equal probabilities go to the first language by name.  Each
+    language, gets ``und`` and 0.  ``surprise`` is the negative log-likelihood per byte in the
+    predicted language, and ``n_bytes`` the bytes it covers: text of no known language has a high one.  Equal probabilities go to the first language by name.  Each
     row counts for itself, also where ids repeat or are null; other columns are ignored.
     """
     languages, width = model.languages, len(model.languages)
@@ -190,7 +191,8 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         for i in range(0, len(words), 5000):
             parts = [stretches(w) if any(map(str.isalpha, w)) else [] for w in words[i : i + 5000]]
             each = Lattice([s for p in parts for s in p], pieces).log_likelihood(model.chances)
-            sums = np.vstack([np.zeros(width), np.cumsum(each, axis=0)])
+            each = np.column_stack([each, [len(s) for p in parts for s in p]])
+            sums = np.vstack([np.zeros(width + 1), np.cumsum(each, axis=0)])
             ends = np.cumsum([len(p) for p in parts])
             starts = ends - [len(p) for p in parts]
             rows = (sums[ends] - sums[starts]).astype("<f4")
@@ -199,15 +201,44 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
     def run(texts: list[str | None]) -> dict[str, list]:
         if not width:
-            return {"lang_pred": ["und"] * len(texts), "score": [0.0] * len(texts)}
+            none = [0] * len(texts)
+            return {"lang_pred": ["und"] * len(texts), "score": none, "surprise": none, "n_bytes": none}
         if not cache:
             cache.append(WordCache(words_of, scores))
-        names, sure = [], []
+        names, sure, surprise, sizes = [], [], [], []
         for packed in cache[0](texts):
-            total = np.frombuffer(packed, "<f4").reshape(-1, width).sum(axis=0, dtype=np.float64)
+            sums = np.frombuffer(packed, "<f4").reshape(-1, width + 1).sum(axis=0, dtype=np.float64)
+            total, size = sums[:-1], sums[-1]
             best = int(total.argmax())
             names.append(languages[best] if packed else "und")
             sure.append(float(1 / np.exp(total - total[best]).sum()) if packed else 0.0)
-        return {"lang_pred": names, "score": sure}
+            surprise.append(float(-total[best] / size) if packed else 0.0)
+            sizes.append(int(size))
+        return {"lang_pred": names, "score": sure, "surprise": surprise, "n_bytes": sizes}
 
-    return map_texts(id_and_text(docs, id_col, text_col), run, "lang_pred string, score double")
+    columns = "lang_pred string, score double, surprise double, n_bytes long"
+    return map_texts(id_and_text(docs, id_col, text_col), run, columns)
+
+
+def understood(docs: DataFrame, model: LanguageModel, held_out: Column, id_col: str = "doc_id") -> DataFrame:
+    """Ids of the documents that one of the model's languages explains.
+
+    The rest has no letters, no language that is more probable than all others together, or a
+    surprise far above that of the ``held_out`` documents of its language: by a quarter above all
+    but one in a thousand of them, not counting one unseen piece, which a short text may consist
+    of.  Held-out documents must have their language in ``lang`` and not be in the training set.
+    A language with fewer than 20 has no such limit.
+    """
+    docs = docs.withColumn("known_lang", F.when(held_out, F.col("lang")))
+    found = stored(predict(docs, model, id_col), "languages")
+    known = docs.filter("known_lang is not null").select(F.col(id_col).alias("doc_id"), "known_lang")
+    usual = found.join(known, "doc_id").filter("lang_pred = known_lang").groupBy("lang_pred")
+    limits = usual.agg((1.25 * F.percentile_approx("surprise", 0.999)).alias("limit"), F.count("*").alias("n"))
+    limits = limits.filter("n >= 20")  # one row per language
+    excess = (F.col("surprise") - F.col("limit")) * F.col("n_bytes")
+    return (
+        found.filter("lang_pred != 'und' and score >= 0.5")
+        .join(F.broadcast(limits), "lang_pred", "left")
+        .filter(F.coalesce(excess <= -float(np.log(FLOOR)), F.lit(True)))
+        .select("doc_id")
+    )
