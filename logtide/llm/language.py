@@ -18,8 +18,9 @@ from logtide.llm.encoding import WordCache
 from logtide.llm.storage import stored
 from logtide.llm.texts import id_and_text, map_texts
 
-#: Longest piece used, and longest stretch of a word scored as one, in bytes.
-LONGEST_PIECE, LONGEST_WORD = 6, 24
+#: Longest stretch of a word scored as one, in bytes.  The vocabularies' longest piece of letters
+#: fits, and the probability of as many pieces of ``FLOOR`` is still above zero in double precision.
+LONGEST_WORD = 33
 #: Least probability of a piece.
 FLOOR = 1e-9
 
@@ -64,20 +65,22 @@ class Lattice:
 
     def __init__(self, words: list[bytes], pieces: Pieces):
         self.ends = np.array([len(w) for w in words], np.int64), np.arange(len(words))
-        padded = b"".join(w.ljust(LONGEST_WORD + LONGEST_PIECE, b"\0") for w in words)
+        padded = b"".join(w.ljust(2 * LONGEST_WORD, b"\0") for w in words)
         raw = np.frombuffer(padded, np.uint8).reshape(len(words), -1).T.copy()
         self.edges = []
         for start in range(LONGEST_WORD):
             which = np.flatnonzero(raw[start])
             node = np.ones(len(which), np.int64)
-            for end in range(start + 1, start + LONGEST_PIECE + 1):
+            for end in range(start + 1, start + LONGEST_WORD + 1):
                 node = pieces.next[node, raw[end - 1, which]]
                 which, node = which[node > 0], node[node > 0]
                 piece = pieces.piece[node]
                 self.edges.append((start, end, which[piece >= 0], piece[piece >= 0]))
+                if not len(which):
+                    break
 
     def _sums(self, width: int) -> np.ndarray:
-        return np.zeros((LONGEST_WORD + LONGEST_PIECE, len(self.ends[0]), width))
+        return np.zeros((2 * LONGEST_WORD, len(self.ends[0]), width))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
         """Probability of each word's beginnings, for each column of ``chances``."""
@@ -106,7 +109,7 @@ class Lattice:
 def vocabulary(ranks_path: str) -> Pieces:
     """Pieces of a public rank file that can occur in lower-case words."""
     ranks = read_ranks(ranks_path)
-    return Pieces({t: r for t, r in ranks.items() if len(t) <= LONGEST_PIECE and (len(t) == 1 or t == t.lower())})
+    return Pieces({t: r for t, r in ranks.items() if len(t) <= LONGEST_WORD and (len(t) == 1 or t == t.lower())})
 
 
 @dataclass
