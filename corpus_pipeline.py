@@ -19,31 +19,49 @@ from logtide.llm.storage import stored
 from logtide.session import read_table
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id ``decisions`` lists."""
-    return docs.join(decisions.select("doc_id"), "doc_id", "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a number each, as ids can be null or repeat."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _kept(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose number ``rows`` lists."""
+    return numbered.join(rows.select("row"), "row", "left_semi").drop("row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no known language explains."""
     held_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     model = train(docs.filter(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return _kept(docs, understood(docs, model, held_out))
+    docs = _numbered(docs)
+    return _kept(docs, understood(docs, model, held_out, "row").withColumnRenamed("doc_id", "row"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality."""
-    return _kept(docs, score_quality(docs, read_table(spark, sf_dir, "labels")).filter("kept"))
+    docs = _numbered(docs)
+    return _kept(docs, score_quality(docs, read_table(spark, sf_dir, "labels"), carried=("row",)).filter("kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _kept(docs, near_duplicates(docs).filter("kept"))
+    """Keep the document of smallest id of each group of near-duplicates.
+
+    Repeated rows are such a group.  Texts without words are alike only if their whole rows are.
+    """
+    numbered = _numbered(docs)
+    blank = F.col("n_shingles") == 0
+    whole = numbered.select("row", "doc_id", F.xxhash64(*docs.columns).alias("whole"))
+    groups = near_duplicates(numbered, id_col="row").withColumnRenamed("doc_id", "row").join(whole, "row")
+    groups = groups.groupBy(blank.alias("blank"), F.when(blank, F.col("whole")).otherwise(F.col("component_id")).alias("group"))
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return _kept(numbered, first.select("first.row"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; all documents stay, with their length brought up to date."""
-    return redact(docs, find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    docs = _numbered(docs)
+    clean = redact(docs, find_secrets(docs, id_col="row"), id_col="row").drop("row")
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

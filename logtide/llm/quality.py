@@ -76,12 +76,13 @@ def score_quality(
     threshold: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score every document and decide whether to keep it.
 
     Returns ``doc_id``, ``evidence`` (probability of good quality from the text alone), ``prior``
-    (what its site suggests), ``score`` (both combined) and ``kept`` (``score`` is at least
-    ``threshold``).
+    (what its site suggests), ``score`` (both combined), the columns ``carried`` of ``docs`` and
+    ``kept`` (``score`` is at least ``threshold``).
 
     * Evidence: a logistic regression on signs of repetition, odd characters and capitals,
       fitted on about ``sample`` rows of ``labels`` (1: good), chosen by a hash of their id.
@@ -100,7 +101,7 @@ def score_quality(
         for i in range(len(levels))
     }
     texts = docs.select(
-        docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), *(c.alias(n) for n, c in sites.items())
+        docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), *(c.alias(n) for n, c in sites.items()), *carried
     )
     known = labels.select(labels[id_col].cast("long").alias("doc_id"), labels[label_col].cast("double").alias("label"))
     known = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -139,6 +140,6 @@ def score_quality(
     others = (F.col("sum") - F.col("evidence") + strength * F.col("centre")) / (F.col("n") - 1 + strength)
     joined = scored.join(groups.select(site, "n", "sum", "centre"), site).withColumn("prior", others)
     log_odds = _logit(F.col("evidence")) + _logit(F.col("prior")) - float(np.log(overall / (1 - overall)))
-    return joined.select("doc_id", "evidence", "prior", (1 / (1 + F.exp(-log_odds))).alias("score")).withColumn(
+    return joined.select("doc_id", "evidence", "prior", (1 / (1 + F.exp(-log_odds))).alias("score"), *carried).withColumn(
         "kept", F.col("score") >= threshold
     )

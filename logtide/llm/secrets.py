@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
-def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]", id_col: str = "doc_id") -> DataFrame:
     """Replace the ``spans`` found in column ``text`` of ``docs`` by ``mask``.
 
     Overlapping spans become one mask.  All rows and columns of ``docs`` stay.
@@ -120,6 +120,6 @@ def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") -> DataFra
         return pd.Series(out, dtype=object)
 
     found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs["doc_id"] == F.col("_id"), "left")
+    joined = docs.join(found, docs[id_col] == F.col("_id"), "left")
     text = masked(docs["text"], F.col("_spans.start"), F.col("_spans.end"))
     return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
