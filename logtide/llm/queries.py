@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.attribution import section_tokens
@@ -16,6 +16,7 @@ from logtide.llm.byte_pairs import decode_bytes, encode_bytes
 from logtide.llm.language import predict, train
 from logtide.llm.near_duplicates import near_duplicates
 from logtide.llm.packing import pack_documents
+from logtide.llm.personal_data import find_personal_data
 from logtide.llm.quality import score_quality
 from logtide.llm.secrets import find_secrets
 from logtide.llm.token_files import read_token_files, write_token_files
@@ -29,13 +30,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def listed(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by certain kind, and all spans as text."""
     found = find_secrets(read_table(spark, folder, "documents"))
 
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str):
         return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
@@ -104,3 +107,17 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_section(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, each document encoded once."""
     return section_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and the words that reveal it in every document: counts and spans as text."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
