@@ -10,21 +10,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logtide.llm.byte_pairs import PATTERN, read_ranks
+from logtide.llm.byte_pairs import byte_encoder, read_ranks
 from logtide.llm.texts import arrow_schema, id_and_text, slices
 
 SECTION = "doc_id long, section int, start long, end long, n_tokens long"
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str):
-    import tiktoken
-
+def _widths(path: str) -> np.ndarray:
+    """Bytes of every token."""
     ranks = read_ranks(path)
     widths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         widths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), widths
+    return widths
 
 
 def attribute(ends: np.ndarray, sections: np.ndarray, rule: str = "most") -> np.ndarray:
@@ -69,13 +68,13 @@ def section_tokens(
     ending = re.compile(boundary.encode())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, widths = _encoder(ranks_path)
+        encode, widths = byte_encoder(ranks_path), _widths(ranks_path)
         for batch in slices(batches):
-            ids, columns = batch.column("doc_id").to_pylist(), [[] for _ in arrow]
-            for doc, text in zip(ids, batch.column("text").to_pylist()):
+            ids, texts, columns = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), [[] for _ in arrow]
+            for doc, text, tokens in zip(ids, texts, encode(texts)):
                 raw = (text or "").encode()
                 starts = [0, *(m.end() for m in ending.finditer(raw) if 0 < m.end() < len(raw))]
-                ends = np.cumsum(widths[encoding.encode_to_numpy(text or "", disallowed_special=())])
+                ends = np.cumsum(widths[np.frombuffer(tokens, "<u4")])
                 counts = attribute(ends, np.array(starts), rule)
                 for column, values in zip(
                     columns, ([doc] * len(starts), range(len(starts)), starts, [*starts[1:], len(raw)], counts.tolist())

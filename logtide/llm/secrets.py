@@ -18,7 +18,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
 ACCOUNT = re.compile(r"""\b(?:user(?:name|_?id)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b(?:https?|jdbc:\w+|mongodb|redis|amqp|postgres(?:ql)?)://[^\s\"'<>]+", re.I | re.A)
 
 #: Kinds in the order in which spans with one start are listed, with the part they play.
@@ -65,25 +65,27 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     * a secret for an account name,
     * both for a service address.
 
-    The join is a pair of running windows over the parts of a document, so its cost follows
-    the parts and not the pairs in a document.  Every id gets one row, with no spans
-    for a null or empty text; repeated rows of one id are pooled and equal spans count once.
-    Other columns are ignored.
+    Parts that overlap are never linked, so one value cannot play two parts.  The join is a pair of
+    running windows over the starts and ends of a document's parts, so its cost follows the parts
+    and not the pairs in a document.  Every id gets one row, with no spans for a null or empty
+    text; repeated rows of one id are pooled and equal spans count once.  Rows without an id get
+    one row per text.  Other columns are ignored.
     """
-    parts = map_texts(
-        id_and_text(docs, id_col, text_col), lambda texts: {"parts": [parts_of(t) for t in texts]}, f"parts array<{PART}>"
-    )
-    each = parts.select("doc_id", F.explode_outer("parts").alias("part")).distinct()
-    in_order = W.partitionBy("doc_id").orderBy("part.start")
-    in_reverse = W.partitionBy("doc_id").orderBy(F.desc("part.start"))
+    texts = id_and_text(docs, id_col, text_col).withColumn("unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    parts = map_texts(texts, lambda texts: {"parts": [parts_of(t) for t in texts]}, f"parts array<{PART}>")
+    each = parts.select("doc_id", "unnamed", F.explode_outer("parts").alias("part")).distinct()
+    sides = F.array(F.struct(F.col("part.start").alias("at"), F.lit(1).alias("opens")), F.struct(F.col("part.end").alias("at"), F.lit(0).alias("opens")))
+    sides = each.select("*", F.inline(sides))
+    document = W.partitionBy("doc_id", "unnamed")
+    so_far, from_here = document.orderBy("at", "opens"), document.orderBy(F.desc("at"), F.desc("opens"))
 
     def near(role: str):
-        """Whether a part of this role ends shortly before or starts shortly after."""
+        """Whether a part of this role ends shortly before this start, or starts shortly after this end."""
         of_role = F.col("part.kind").isin([kind for kind, part in KINDS.items() if part == role])
-        last_end = F.max(F.when(of_role, F.col("part.end"))).over(in_order)
-        next_start = F.min(F.when(of_role, F.col("part.start"))).over(in_reverse)
-        before = last_end.cast("long") >= F.col("part.start") - F.lit(reach)
-        return F.coalesce(before, F.lit(False)) | F.coalesce(next_start <= F.col("part.end").cast("long") + reach, F.lit(False))
+        last_end = F.max(F.when(of_role & (F.col("opens") == 0), F.col("at"))).over(so_far)
+        next_start = F.min(F.when(of_role & (F.col("opens") == 1), F.col("at"))).over(from_here)
+        gap = F.when(F.col("opens") == 1, F.col("at") - last_end).otherwise(next_start - F.col("at"))
+        return F.coalesce(gap <= reach, F.lit(False))
 
     kind = F.col("part.kind")
     linked = (
@@ -93,16 +95,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .otherwise(F.col("identifier") & F.col("secret"))
     )
     return (
-        each.withColumns({"identifier": near("identifier"), "secret": near("secret")})
-        .groupBy("doc_id")
+        sides.withColumns({"identifier": near("identifier"), "secret": near("secret")})
+        .groupBy("doc_id", "unnamed", "part").agg(F.max("identifier").alias("identifier"), F.max("secret").alias("secret"))
+        .groupBy("doc_id", "unnamed")
         .agg(F.sort_array(F.collect_list(F.when(linked, F.col("part")))).alias("spans"))
+        .drop("unnamed")
     )
 
 
 def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]", id_col: str = "doc_id") -> DataFrame:
     """Replace the ``spans`` found in column ``text`` of ``docs`` by ``mask``.
 
-    Overlapping spans become one mask.  All rows and columns of ``docs`` stay.
+    Overlapping spans become one mask.  All rows and columns of ``docs`` stay; rows without an id
+    keep their text, as no span can be told to be theirs.
     """
 
     @F.pandas_udf("string")
@@ -119,7 +124,8 @@ def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]", id_col: st
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs[id_col] == F.col("_id"), "left")
-    text = masked(docs["text"], F.col("_spans.start"), F.col("_spans.end"))
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    row = F.col("row")
+    found = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("id"), "spans")
+    joined = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id")).join(found, "id", "left")
+    text = masked(row["text"], F.col("spans")["start"], F.col("spans")["end"])
+    return joined.select(*((text if c == "text" else row[c]).alias(c) for c in docs.columns))

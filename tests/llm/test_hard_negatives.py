@@ -31,7 +31,7 @@ def test_hard_negatives_are_exact(spark, spread, block):
     points[:30] = points[0]  # ties
     points[50] = 0
     rows = [(i, p, int(draw.integers(0, 3)), "x", "y", "z") for i, p in enumerate(points.tolist())]
-    rows += [(700 + 10 * i, v, 1, "x", "y", "z") for i, v in enumerate([None, [], [1.0, None, 1, 1, 1], [float("nan")] * 5])]
+    rows += [(700 + 10 * i, v, 1, "x", "y", "z") for i, v in enumerate([None, [], [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5])]
     rows += [(800, [1.0] * 5, None, "x", "y", "z"), (None, [1.0] * 5, 1, "x", "y", "z")]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = hard_negatives(docs, F.col("id") % 10 == 0, scale=16, block=block, anchor_block=40)
@@ -47,11 +47,12 @@ def test_few_rows(spark):
 def test_coordinate_lists_leave_few_rows_and_lose_none():
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     bucket = LengthBucket(vectors)
     for anchor in vectors[:40]:
         scores = vectors @ anchor
         floor = np.sort(scores)[-2]
-        rows = bucket.candidates(anchor, 0.95 * np.linalg.norm(anchor) * bucket.longest)
+        rows = bucket.candidates(anchor, 0.99 * np.linalg.norm(anchor) * bucket.longest)
         assert rows is not None and len(rows) < 300
         sure = bucket.candidates(anchor, floor)
         assert sure is None or set(np.flatnonzero(scores >= floor)) <= set(sure)

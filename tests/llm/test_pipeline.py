@@ -62,3 +62,15 @@ def test_stages_with_null_and_repeated_ids(spark, scratch_dir):
     assert texts(corpus_pipeline.without_secrets, documents(spark, secret)) == listed(
         [(None, "[secret] here", "en"), (1, "nothing here", "en"), (1, "see [secret]", "en")]
     )
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, quality long")
+    labels.write.parquet(scratch_dir + "/labels.parquet")
+    docs = documents(spark, [(i, f"the river ran under bridge number {i} while people walked home", "en") for i in range(30)])
+    docs = docs.selectExpr("*", "'a' as row", "'b' as row_", "'c' as _id", "'d' as _spans")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.filter("false")):
+            found = stage(spark, given, scratch_dir)
+            assert found.columns == docs.columns
+            assert found.filter("row = 'a' and row_ = 'b' and _id = 'c' and _spans = 'd'").count() == found.count()
