@@ -22,9 +22,10 @@ from logtide.schema import KEYED_TABLE_SCHEMA
 from logtide.session import read_table, scratch_path
 from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
+from logtide.sinks.keyed_table import ORDER_COLUMNS, read_keyed_table
 from logtide.sources.log import read_feed, read_log
 from logtide.streaming import aggregations as agg
-from logtide.streaming.ingest import IngestConfig, read_counts, read_keyed_table, run_ingest
+from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
 
 # Stretches of log time the log is streamed in, one per micro-batch.
 STRETCHES = 4
@@ -234,18 +235,59 @@ def db_upsert(spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None =
 
     Without a ``target`` an in-memory Derby database inside this process is used.
     """
-    target = target or jdbc.embedded_derby(spark)
-    table = "keyed_table"
-    current = read_table(spark, folder, "current_rows").select(
-        *[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields]
-    )
-    jdbc.write_table(current, target, table, mode="overwrite")
+    target, table = target or jdbc.embedded_derby(spark), "keyed_table"
+    _database_table(spark, folder, target, table)
     log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet")
     latest = keyed.latest_by_key(records.valid_records(log)).withColumn("id", F.col("id").cast("bigint"))
     jdbc.upsert(latest, target, table)
-    return jdbc.read_table(spark, target, table).select(
-        *[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields]
+    return _stored_rows(spark, target, table)
+
+
+def _stored_rows(spark: SparkSession, target: jdbc.JdbcTarget, table: str) -> DataFrame:
+    """The keyed table as it stands in the database."""
+    return jdbc.read_table(spark, target, table).select(*[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields])
+
+
+def _database_table(
+    spark: SparkSession, folder: str, target: jdbc.JdbcTarget, table: str, more: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Create a database table with key id, and further columns ``more``, that starts as current_rows."""
+    columns = {f.name: f.dataType.simpleString() for f in KEYED_TABLE_SCHEMA.fields} | (more or {})
+    jdbc.create_table(target, table, columns, ("id",))
+    current = read_table(spark, folder, "current_rows").select(*[F.col(f.name).cast(f.dataType) for f in KEYED_TABLE_SCHEMA.fields])
+    jdbc.replace_rows(current, target, table)
+    return columns
+
+
+def _read_window_sums(spark: SparkSession, target: jdbc.JdbcTarget, table: str) -> DataFrame:
+    """The partial counts in the database, summed per window."""
+    window = [F.col(c).cast("timestamp").alias(c) for c in ("window_start", "window_end")]
+    return jdbc.read_table(spark, target, table).groupBy(*window).agg(F.sum("size").cast("bigint").alias("size"))
+
+
+def ingest_database(
+    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 1, stop_stage: str = "table"
+) -> DataFrame:
+    """Stream the log into a database: records into a table keyed by id, which starts as
+    current_rows, and window counts into ``minute_counts``.  Returns the keyed table.
+
+    Each batch is merged by arrival order, so a late batch never overwrites newer rows.  The job is
+    stopped once, between the two writes of batch ``stop_batch``, and restarted from its checkpoint.
+    Rejected messages are quarantined.  Without a ``target`` an in-memory Derby database inside
+    this process is used, which only a single-machine session can reach.
+    """
+    target = target or jdbc.embedded_derby(spark)
+    order = dict(zip(ORDER_COLUMNS, ("timestamp", "int", "bigint")))
+    columns = _database_table(spark, folder, target, "keyed_table", order)
+    jdbc.create_table(target, "keyed_table_staging", columns, ("id",))
+    jdbc.create_counts_table(target, "minute_counts")
+    cfg = _ingest_config(spark, folder, scratch_path(spark, "ingest-database"), "quarantine")
+    cfg.table_sink = lambda changes, batch_id: jdbc.merge_latest(
+        changes, target, "keyed_table", "keyed_table_staging", ORDER_COLUMNS
     )
+    cfg.counts_sink = lambda counts, batch_id: jdbc.append_counts(counts, target, "minute_counts", batch_id)
+    _restart_after(spark, log_segments(spark, folder), cfg, stop_batch, stop_stage)
+    return _stored_rows(spark, target, "keyed_table")
 
 
 def db_append_counts(
@@ -262,11 +304,7 @@ def db_append_counts(
     cfg = _ingest_config(spark, folder, root, "quarantine")
     cfg.counts_sink = lambda counts, batch_id: jdbc.append_counts(counts, target, table, batch_id)
     _restart_after(spark, segments, cfg, stop_batch, "counts")
-    partials = jdbc.read_table(spark, target, table)
-    return partials.groupBy(
-        F.col("window_start").cast("timestamp").alias("window_start"),
-        F.col("window_end").cast("timestamp").alias("window_end"),
-    ).agg(F.sum("size").cast("bigint").alias("size"))
+    return _read_window_sums(spark, target, table)
 
 
 __all__ = [
@@ -274,6 +312,7 @@ __all__ = [
     "feed_decode",
     "db_upsert",
     "db_append_counts",
+    "ingest_database",
     "ingest_stream",
     "ingest_minute_counts",
     "ingest_restart",

@@ -9,9 +9,8 @@ from pyspark.sql.utils import StreamingQueryException
 from logtide.operators import keyed, records
 from logtide.plans import streaming_jobs as sj
 from logtide.session import scratch_path
-from logtide.sinks import jdbc
+from logtide.sinks import jdbc, keyed_table
 from logtide.streaming import aggregations as agg
-from logtide.streaming import ingest
 from tests import expected as X
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import table_dir
@@ -84,18 +83,87 @@ def test_processing_time_counts_cover_every_message(spark, folder):
     assert sum(r["size"] for r in rows) == len(X.messages(folder))
 
 
-def test_merge_is_independent_of_batch_order(spark, folder):
+def test_merge_is_independent_of_batch_order(spark, folder, scratch_dir):
     log = spark.read.parquet(f"{folder}/topic_log.parquet")
     valid = records.valid_records(log)
     a = valid.where(F.col("offset") % 2 == 0)
     b = valid.where(F.col("offset") % 2 == 1)
-    base = ingest._previous_version(spark, ingest.IngestConfig("", "", ""), 0)
-    ab = ingest.merge_ordered(ingest.merge_ordered(base, ingest.batch_changes(a)), ingest.batch_changes(b))
-    ba = ingest.merge_ordered(ingest.merge_ordered(base, ingest.batch_changes(b)), ingest.batch_changes(a))
-    whole = keyed.latest_by_key(valid)
-    cols = list(X.STORED)
-    assert sorted(ab.select(*cols).collect()) == sorted(ba.select(*cols).collect())
-    assert sorted(ab.select(*cols).collect()) == sorted(whole.withColumn("id", F.col("id").cast("bigint")).collect())
+    whole = keyed.latest_by_key(valid).withColumn("id", F.col("id").cast("bigint"))
+    for name, parts in (("ab", (a, b)), ("ba", (b, a))):
+        path = f"{scratch_dir}/{name}"
+        keyed_table.create_table(spark, path)
+        for i, part in enumerate(parts):
+            keyed_table.write_changes(keyed_table.latest_rows(keyed_table.with_order(part)), path, "run", i)
+        assert sorted(keyed_table.read_keyed_table(spark, path).collect()) == sorted(whole.collect())
+
+
+def changes(spark, rows):
+    """Changed rows from (id, name, minute)."""
+    start = dt.datetime(2026, 3, 1, 12)
+    made = [(i, name, None, None, None, 1, start + dt.timedelta(minutes=m), 0, m) for i, name, m in rows]
+    return spark.createDataFrame(made, keyed_table.TABLE_ROWS)
+
+
+def names(df):
+    return {r.id: r.name for r in df.select("id", "name").collect()}
+
+
+def test_keyed_table_writes_only_changes_and_compacts(spark, scratch_dir):
+    path = scratch_dir + "/table"
+    initial = spark.range(1000).selectExpr("id", "'old' name", "'c' city", "date'2026-01-01' blDate", "timestamp_ntz'2026-01-01' validDateTime", "1 num")
+    keyed_table.create_table(spark, path, initial)
+    keyed_table.write_changes(changes(spark, [(1, "new", 5), (2, None, 5)]), path, "run", 0)
+    keyed_table.write_changes(changes(spark, [(1, "late", 3), (5000, "added", 1)]), path, "run", 1)
+    written = spark.read.option("recursiveFileLookup", "true").schema(keyed_table.TABLE_ROWS).parquet(path + "/base=0/changes")
+    assert written.count() == 4
+    expected = {i: "old" for i in range(1000)} | {1: "new", 2: None, 5000: "added"}
+    assert names(keyed_table.read_keyed_table(spark, path)) == expected
+
+    keyed_table.compact(spark, path)
+    assert names(spark.read.parquet(path + "/base=1/rows")) == expected
+    keyed_table.write_changes(changes(spark, [(1, "late", 3), (5000, "added", 1)]), path, "run", 1)  # a replay
+    keyed_table.write_changes(changes(spark, [(3, "newer", 9)]), path, "run", 2)
+    assert names(keyed_table.read_keyed_table(spark, path)) == expected | {3: "newer"}
+    keyed_table.create_table(spark, path)  # a restart
+    assert names(keyed_table.read_keyed_table(spark, path)) == expected | {3: "newer"}
+
+
+def test_unfinished_compaction_is_not_read(spark, scratch_dir):
+    keyed_table.create_table(spark, scratch_dir)
+    keyed_table.write_changes(changes(spark, [(1, "a", 1)]), scratch_dir, "run", 0)
+    changes(spark, []).write.parquet(scratch_dir + "/base=1/rows")
+    assert names(keyed_table.read_keyed_table(spark, scratch_dir)) == {1: "a"}
+    assert keyed_table.expired_folders(spark, scratch_dir) == []
+    keyed_table.compact(spark, scratch_dir)
+    assert keyed_table.expired_folders(spark, scratch_dir) == [scratch_dir + "/base=0"]
+
+
+def test_ingest_compacts_while_it_runs(spark, folder):
+    cfg = sj._ingest_config(spark, folder, scratch_path(spark, "compacting"), "quarantine")
+    cfg.compact_every = 2
+    sj._restart_after(spark, sj.log_segments(spark, folder), cfg, 1, "table")
+    assert keyed_table.current_base(spark, cfg.table_path) >= 2
+    check(keyed_table.read_keyed_table(spark, cfg.table_path), list(X.STORED), X.upsert_merge(folder))
+
+
+@pytest.mark.parametrize("stage", ["table", "counts"])
+def test_ingest_database(spark, folder, stage):
+    target = jdbc.embedded_derby(spark)
+    check(sj.ingest_database(spark, folder, target, stop_stage=stage), list(X.STORED), X.upsert_merge(folder))
+    check(sj._read_window_sums(spark, target, "minute_counts"), COUNT_COLS, window_rows(folder))
+
+
+def test_late_batches_never_overwrite_newer_rows_in_a_database(spark):
+    target = jdbc.embedded_derby(spark)
+    columns = {f.name: f.dataType.simpleString() for f in changes(spark, []).schema}
+    jdbc.create_table(target, "t", columns, ("id",))
+    jdbc.create_table(target, "s", columns, ("id",))
+    long = "é" * 70_000
+    for batch in ([(1, "b", 5), (2, long, 1)], [(1, "a", 4), (3, "c", 1)], [(1, "b", 5), (2, long, 1)], [(3, None, 2)]):
+        jdbc.merge_latest(changes(spark, batch), target, "t", "s", keyed_table.ORDER_COLUMNS)
+    assert names(jdbc.read_table(spark, target, "t")) == {1: "b", 2: long, 3: None}
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.write_table(changes(spark, [(1, "twice", 9)]), target, "t", "append")
 
 
 def test_db_upsert_and_replay(spark, folder):
