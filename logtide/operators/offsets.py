@@ -78,10 +78,26 @@ def commit_regressions(commits: DataFrame, bucket_seconds: int = COMMIT_BUCKET_S
     )
 
 
+# Committed partitions up to which the scan itself is told where to start.
+PUSHED_PARTITIONS = 10_000
+
+
+def _from_least(log: DataFrame, position: DataFrame) -> DataFrame:
+    """``log`` without most rows below the least committed offset, as a filter that files and row
+    groups can be skipped by.  Partitions without a commit stay whole."""
+    found = position.limit(PUSHED_PARTITIONS + 1).collect()
+    if not found or len(found) > PUSHED_PARTITIONS:
+        return log
+    committed = F.lit(False)
+    for topic in {r.topic for r in found}:
+        committed |= (F.col("topic") == topic) & F.col("partition").isin([r.partition for r in found if r.topic == topic])
+    return log.where((F.col("offset") >= min(r.committed_offset for r in found)) | ~committed)
+
+
 def scan_from_offsets(log: DataFrame, position: DataFrame) -> DataFrame:
     """Rows of each partition at or after the committed offset; a partition without a
     commit is read from the start.  Repeated log rows are kept."""
-    joined = log.join(small_side(position), _TP, "left")
+    joined = _from_least(log, position).join(small_side(position), _TP, "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("committed_offset"), F.lit(0))).drop(
         "committed_offset"
     )

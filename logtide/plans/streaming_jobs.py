@@ -10,6 +10,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,15 @@ from pyspark.sql.utils import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtide.operators import keyed, records
+from logtide.operators.offsets import group_position, scan_from_offsets
 from logtide.schema import KEYED_TABLE_SCHEMA
-from logtide.session import read_table, scratch_path
+from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
 from logtide.sinks.keyed_table import ORDER_COLUMNS, read_keyed_table
 from logtide.sources.log import read_feed, read_log
 from logtide.streaming import aggregations as agg
+from logtide.streaming import consumer
 from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
 
 # Stretches of log time the log is streamed in, one per micro-batch.
@@ -208,9 +211,14 @@ def _restart_after(
 ) -> None:
     """Run the ingestion job, stopping it once in ``stop_batch`` after its
     ``stop_stage`` write, then restart it from its checkpoint to the end."""
+    _stopped_once(cfg, stop_batch, stop_stage, lambda: _run_to_end(spark, _stream(spark, segments), cfg))
+
+
+def _stopped_once(cfg: IngestConfig, stop_batch: int | None, stop_stage: str, run: Callable[[], None]) -> None:
+    """Call ``run`` twice if the job that it runs to the end stops at the given point, else once."""
     monitor = cfg.after_write
 
-    def stop_once(batch_id: int, stage: str) -> None:
+    def stop(batch_id: int, stage: str) -> None:
         if monitor:
             monitor(batch_id, stage)
         if batch_id == stop_batch and stage == stop_stage and not stopped:
@@ -218,15 +226,51 @@ def _restart_after(
             raise _StopRequested(f"stopped in batch {batch_id} after the {stage} write")
 
     stopped: list[int] = []
-    cfg.after_write = stop_once
+    cfg.after_write = stop
     try:
-        _run_to_end(spark, _stream(spark, segments), cfg)
+        run()
     except StreamingQueryException:
         if not stopped:
             raise
+        cfg.after_write = monitor
+        run()
     finally:
         cfg.after_write = monitor
-    _run_to_end(spark, _stream(spark, segments), cfg)
+
+
+def run_group(
+    spark: SparkSession, log: DataFrame, cfg: IngestConfig, group: str, commits_path: str, root: str,
+    stop_batch: int | None = None, stop_stage: str = "counts",
+) -> DataFrame:
+    """Ingest the messages of ``log`` that ``group`` has not committed, commit them and report
+    on every partition (see ``logtide.streaming.consumer.group_report``)."""
+    before = cut_lineage(group_position(consumer.read_commits(spark, commits_path), group))
+    path = f"{root}/unread"
+    segments = LogSegments(path, write_log_segments(scan_from_offsets(log, before), path, STRETCHES, by=F.col("offset")))
+
+    def run() -> None:
+        stream = _stream(spark, segments)
+        consumer.consume(spark, stream, cfg, group, commits_path, f"{root}/progress").awaitTermination()
+
+    _stopped_once(cfg, stop_batch, stop_stage, run)
+    after = group_position(consumer.read_commits(spark, commits_path), group)
+    return consumer.group_report(log, before, after, spark.read.schema(consumer.PROGRESS).parquet(f"{root}/progress"))
+
+
+def ingest_group(
+    spark: SparkSession, folder: str, group: str = "ingest-main", stop_batch: int | None = 1, stop_stage: str = "counts"
+) -> DataFrame:
+    """Run the ingestion as a consumer group: start at its committed offsets, merge the unread
+    messages into the keyed table and commit.  Returns one row per partition: the offset before,
+    the valid and rejected messages read, and the offset after.
+
+    The job is stopped once between the table's write and the commit, and restarted.
+    """
+    root = scratch_path(spark, "ingest-group")
+    consumer.add_commits(read_table(spark, folder, "offset_commits"), f"{root}/commits", "history")
+    log = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet", spread_splits=False)
+    cfg = _ingest_config(spark, folder, root, "quarantine")
+    return run_group(spark, log, cfg, group, f"{root}/commits", root, stop_batch, stop_stage)
 
 
 def db_upsert(spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None) -> DataFrame:
@@ -313,6 +357,7 @@ __all__ = [
     "db_upsert",
     "db_append_counts",
     "ingest_database",
+    "ingest_group",
     "ingest_stream",
     "ingest_minute_counts",
     "ingest_restart",

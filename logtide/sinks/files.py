@@ -148,23 +148,24 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
 SEGMENT_ROWS = 1_000_000
 
 
-def write_log_segments(log: DataFrame, path: str, stretches: int) -> int:
+def write_log_segments(log: DataFrame, path: str, stretches: int, by: Column | None = None) -> int:
     """Write each distinct message of ``log`` once, with the log schema, in ``stretches``
     of log time that hold about equally many; returns the number of files of a stretch.
 
     Stretches are written one after the other, and a file stream reads files in the order
     in which they were written.  Taking one stretch's files per micro-batch, it sees all
     partitions advance together, as a topic's reader does.  The number of files grows with
-    the log, so a stretch is written and read in parallel.
+    the log, so a stretch is written and read in parallel.  ``by`` is a number to cut by
+    instead; with the offset, every partition is read in offset order.
     """
-    micros = F.unix_micros("timestamp")
+    order = F.unix_micros("timestamp") if by is None else by
     shares = [i / stretches for i in range(1, stretches)]
-    rows, cuts = log.agg(F.count("*"), F.percentile_approx(micros, shares) if shares else F.lit(None)).first()
+    rows, cuts = log.agg(F.count("*"), F.percentile_approx(order, shares) if shares else F.lit(None)).first()
     files = max(1, -(-rows // (stretches * SEGMENT_ROWS)))
     bounds = [None, *sorted(set(cuts or [])), None]
     for after, until in zip(bounds, bounds[1:]):
         part = log.select(*LOG_SCHEMA.fieldNames())
-        part = part if after is None else part.where(micros > after)
-        part = part if until is None else part.where(micros <= until)
+        part = part if after is None else part.where(order > after)
+        part = part if until is None else part.where(order <= until)
         part.distinct().repartition(files).write.mode("append").parquet(path)
     return files
