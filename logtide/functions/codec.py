@@ -43,11 +43,11 @@ ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]
 MIN_EPOCH_DAY = -719162
 MAX_EPOCH_DAY = 2932896
 
-_PARSED = "_parsed"
-_KEYS = "_keys"
+PARSED = "_parsed"
+KEYS = "_keys"
 _CORRUPT = "_corrupt_payload"
 
-_VARIANT_SCHEMA = ", ".join(f"`{f}` variant" for f in RECORD_FIELDS) + f", `{_CORRUPT}` string"
+_VARIANT_SCHEMA = ", ".join(f"`{f}` variant" for f in RECORD_FIELDS)
 
 # Strict JSON: no single quotes, no NaN or Infinity.
 _JSON_OPTIONS = {
@@ -98,7 +98,7 @@ def _digits(text: Column, pos: int, n: int) -> Column:
     return F.substring(text, pos, n).try_cast("bigint")
 
 
-def _iso_parts(text: Column) -> list[Column]:
+def iso_parts(text: Column) -> list[Column]:
     """Year, month, day, hour, minute, second and nanoseconds of a string already
     known to match ``ISO_DATETIME``."""
     sec = F.when(F.substring(text, 17, 1) == ":", _digits(text, 18, 2)).otherwise(F.lit(0))
@@ -151,25 +151,62 @@ INTEGER_TEXT = r"^-?[0-9]{1,18}\z"
 INT_ARRAY_TEXT = r"^\[-?[0-9]{1,18}(,-?[0-9]{1,18})*\]\z"
 
 
-def _stage_types(text: str) -> list[Column]:
-    """Stage 1: each field's variant value and either its JSON type (string
-    fields) or its canonical JSON text (numbers and dates)."""
-    p = F.col(_PARSED)
+def is_malformed(text: str) -> Column:
+    """Whether a text with its parsed payload (``with_parsed``) is anything but one JSON object."""
+    p = F.col(PARSED)
     # The parser stops at the object's end.  Text after it shows once the message stands inside
     # an array, or, if it closes that array itself, inside an object.
     alone = _ok(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1)
     closes = F.col(text).rlike(r"\}\s*\]")
     inner = F.json_object_keys(F.concat(F.lit('{"r":'), F.col(text), F.lit("}")))
     alone &= ~closes | _ok(inner == F.array(F.lit("r")))
-    unread = F.col(text).isNull() | F.col(_KEYS).isNull() | p.isNull() | p[_CORRUPT].isNotNull()
+    return F.col(text).isNull() | F.col(KEYS).isNull() | p.isNull() | p[_CORRUPT].isNotNull() | ~alone
+
+
+def cut_number(number: Column, decimals: int) -> Column:
+    """A JSON number without the digits after its first ``decimals`` decimals, as decimal text.
+
+    The digits are moved as text, so none are rounded; null beyond 38 digits.
+    """
+    whole = F.regexp_extract(number, r"^-?([0-9]+)", 1)
+    exponent = F.regexp_extract(number, r"[eE][+]?(-?[0-9]+)", 1)
+    power = F.when(exponent == "", F.lit(0)).otherwise(
+        # An exponent of ten digits or more moves any digits out of sight.
+        F.coalesce(F.when(F.length(exponent) < 10, exponent.try_cast("int")), F.when(exponent.startswith("-"), -1_000_000_000).otherwise(1_000_000_000))
+    )
+    every = F.concat(whole, F.regexp_extract(number, r"\.([0-9]+)", 1))
+    digits = F.ltrim(every, F.lit("0"))
+    kept = F.length(whole) + power - (F.length(every) - F.length(digits)) + decimals
+    shown = F.when((digits == "") | (kept <= 0), F.lit("0")).when(kept <= 38, F.rpad(F.substring(digits, F.lit(1), kept), kept, F.lit("0")))
+    shown = F.lpad(shown, F.greatest(F.length(shown), F.lit(decimals + 1)), F.lit("0"))
+    size = F.length(shown) - decimals
+    text = F.concat(F.substring(shown, F.lit(1), size), F.lit("."), F.substring(shown, size + 1, F.lit(decimals))) if decimals else shown
+    return F.concat(F.when(number.startswith("-"), "-").otherwise(""), text)
+
+
+def _number_text(text: str, field: str) -> Column:
+    """JSON text of a field's value.  Numbers that the parser could only keep as a double, those
+    with an exponent or very many digits, are taken from the message itself."""
+    value = F.col(PARSED)[field]
+    # A quoted name before a colon is always a name: inside a text its quotes are escaped.
+    written = F.regexp_extract(F.col(text), rf'(?s).*"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    exact = F.when(F.schema_of_variant(value) == "DOUBLE", F.when(written != "", written))
+    return F.coalesce(exact, F.to_json(value))
+
+
+def _stage_types(text: str) -> list[Column]:
+    """Stage 1: each field's variant value and either its JSON type (string
+    fields) or its canonical JSON text (numbers and dates)."""
+    p = F.col(PARSED)
     out = [
-        (unread | ~alone).alias("_malformed"),
-        (F.size(F.array_except(F.col(_KEYS), F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0).alias("_unknown"),
+        is_malformed(text).alias("_malformed"),
+        (F.size(F.array_except(F.col(KEYS), F.array(*[F.lit(f) for f in RECORD_FIELDS]))) > 0).alias("_unknown"),
     ]
     for f in _STRING_FIELDS:
         out += [p[f].alias(f"_v_{f}"), F.schema_of_variant(p[f]).alias(f"_t_{f}")]
     for f in _TEXT_FIELDS:
-        out += [p[f].alias(f"_v_{f}"), F.to_json(p[f]).alias(f"_j_{f}")]
+        written = _number_text(text, f) if f in _NUMERIC_FIELDS else F.to_json(p[f])
+        out += [p[f].alias(f"_v_{f}"), written.alias(f"_j_{f}")]
     return out
 
 
@@ -208,7 +245,7 @@ def _stage_parts() -> list[Column]:
     iso = _ok(s.rlike(ISO_DATETIME))
     n = F.size(a)
     arr_ok = _ok(n.between(5, 7))
-    iso_p = _iso_parts(s)
+    iso_p = iso_parts(s)
     arr_p = [_element(a, i) for i in range(5)] + [
         F.when(n >= 6, _element(a, 5)).otherwise(F.lit(0)),
         F.when(n == 7, _element(a, 6)).otherwise(F.lit(0)),
@@ -220,7 +257,7 @@ def _stage_parts() -> list[Column]:
     iso_d = _ok(s.rlike(ISO_DATE))
     iso_dt = _ok(s.rlike(ISO_DATETIME))
     arr3 = _ok(F.size(a) == 3)
-    dt_p = _iso_parts(s)
+    dt_p = iso_parts(s)
     zero = F.lit(0)
     date_p = [_digits(s, 1, 4), _digits(s, 6, 2), _digits(s, 9, 2), zero, zero, zero, zero]
     arr_p = [_element(a, 0), _element(a, 1), _element(a, 2), zero, zero, zero, zero]
@@ -230,10 +267,8 @@ def _stage_parts() -> list[Column]:
     for f in _NUMERIC_FIELDS:
         number = F.when(_j(f).startswith('"'), _s(f)).otherwise(_j(f))
         whole = F.when(_ok(number.rlike(INTEGER_TEXT)), number.try_cast("bigint"))
-        # A plain fraction is cut off as text, since a cast would round it.
-        cut = F.when(number.rlike("[eE]"), number).otherwise(F.substring_index(number, ".", 1))
         fraction = F.when(
-            ~_ok(number.rlike(INTEGER_TEXT)) & _ok(number.rlike(JSON_NUMBER)), cut.try_cast("decimal(38,18)")
+            ~_ok(number.rlike(INTEGER_TEXT)) & _ok(number.rlike(JSON_NUMBER)), cut_number(number, 0).try_cast("decimal(38,0)")
         )
         out += [whole.alias(f"_i_{f}"), fraction.alias(f"_dec_{f}")]
     return out
@@ -298,10 +333,10 @@ def _stages(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     return s3.select(*keep, *carry3, *_stage_fields())
 
 
-def with_parsed(df: DataFrame, text: str) -> DataFrame:
+def with_parsed(df: DataFrame, text: str, schema: str = _VARIANT_SCHEMA) -> DataFrame:
     """Add the parsed payload and its list of field names for a text column."""
-    return df.withColumn(_KEYS, F.json_object_keys(F.col(text))).withColumn(
-        _PARSED, F.from_json(F.col(text), _VARIANT_SCHEMA, _JSON_OPTIONS)
+    return df.withColumn(KEYS, F.json_object_keys(F.col(text))).withColumn(
+        PARSED, F.from_json(F.col(text), f"{schema}, `{_CORRUPT}` string", _JSON_OPTIONS)
     )
 
 

@@ -39,6 +39,11 @@ CASES = [
     (with_field("num", "12.7"), None, {"num": 12}),
     (with_field("num", "-12.7"), None, {"num": -12}),
     (with_field("num", "1e3"), None, {"num": 1000}),
+    (with_field("num", "1.99999999999999999999e0"), None, {"num": 1}),
+    (with_field("num", "2147483647.9999999999e0"), None, {"num": 2147483647}),
+    (with_field("num", "12." + "9" * 45), None, {"num": 12}),
+    (with_field("num", '"1.99999999999999999999e0"'), None, {"num": 1}),
+    (with_field("name", '"\\"num\\": 8"').replace('"num":5', '"num":5e0'), None, {"num": 5}),
     ('{"id":1,"id":2,"num":3}', None, {"id": 2}),
     (with_field("blDate", '""'), None, {"blDate": None}),
     (with_field("blDate", "18487"), None, {"blDate": dt.date(2020, 8, 13)}),
@@ -137,12 +142,12 @@ def test_invalid_utf8_is_replaced(spark):
 
 GOLDEN_LOG = [
     # partition, offset, timestamp, value -- a made-up six-message log
-    (0, 0, "2020-08-13 10:00:00.000", '{"id":1,"name":"张三","city":"wuhan","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0],"num":10,"srcSystem":"test-kafka"}'),
-    (1, 0, "2020-08-13 10:00:30.000", '{"id":2,"name":"李四","city":"shanghai","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0,30],"num":20,"srcSystem":"test-kafka"}'),
-    (2, 0, "2020-08-13 10:00:59.999", '{"id":1,"name":"王五","city":"beijing","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0,59,999000000],"num":30,"srcSystem":"test-kafka"}'),
-    (0, 1, "2020-08-13 10:01:00.000", '{"id":2,"name":null,"city":"wuhan","blDate":"2020-08-13","validDateTime":"2020-08-13T09:00:00","num":40,"srcSystem":null}'),
-    (0, 2, "2020-08-13 10:03:10.120", '{"id":3,"name":"张三","city":"wuhan","blDate":"2020-08-13","validDateTime":"2020-08-13T10:03:10.12","num":50,"srcSystem":null}'),
-    (1, 1, "2020-08-13 10:03:10.120", '{"id":3,"name":"李四","city":"shanghai","blDate":null,"validDateTime":null,"num":60,"srcSystem":null}'),
+    (0, 0, "2020-08-13 10:00:00.000", '{"id":1,"name":"Mirela","city":"lund","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0],"num":10,"srcSystem":"unit"}'),
+    (1, 0, "2020-08-13 10:00:30.000", '{"id":2,"name":"Tarvo","city":"porto","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0,30],"num":20,"srcSystem":"unit"}'),
+    (2, 0, "2020-08-13 10:00:59.999", '{"id":1,"name":"Ødegård","city":"graz","blDate":[2020,8,13],"validDateTime":[2020,8,13,10,0,59,999000000],"num":30,"srcSystem":"unit"}'),
+    (0, 1, "2020-08-13 10:01:00.000", '{"id":2,"name":null,"city":"lund","blDate":"2020-08-13","validDateTime":"2020-08-13T09:00:00","num":40,"srcSystem":null}'),
+    (0, 2, "2020-08-13 10:03:10.120", '{"id":3,"name":"Mirela","city":"lund","blDate":"2020-08-13","validDateTime":"2020-08-13T10:03:10.12","num":50,"srcSystem":null}'),
+    (1, 1, "2020-08-13 10:03:10.120", '{"id":3,"name":"Tarvo","city":"porto","blDate":null,"validDateTime":null,"num":60,"srcSystem":null}'),
 ]
 
 
@@ -180,16 +185,16 @@ def test_golden_upsert_then_one_row(spark, golden_log):
     target = spark.createDataFrame([], "id bigint, name string, city string, blDate date, validDateTime timestamp_ntz, num int")
     merged = keyed.upsert_merge(target, latest)
     row = spark.createDataFrame(
-        [(2, "lisi", "shanghai", dt.date(2020, 8, 13), dt.datetime(2020, 8, 13, 12, 0), 300)],
+        [(2, "lisi", "porto", dt.date(2020, 8, 13), dt.datetime(2020, 8, 13, 12, 0), 300)],
         "id int, name string, city string, blDate date, validDateTime timestamp_ntz, num int",
     )
     after = {r["id"]: r for r in keyed.upsert_merge(merged, row).collect()}
     assert len(after) == 3
-    assert (after[2]["name"], after[2]["city"], after[2]["num"]) == ("lisi", "shanghai", 300)
+    assert (after[2]["name"], after[2]["city"], after[2]["num"]) == ("lisi", "porto", 300)
 
 
 TYPED_ROWS = [
-    (1, "plain", "wuhan", dt.date(2020, 8, 13), dt.datetime(2020, 8, 13, 10, 15, 30, 120000), 5),
+    (1, "plain", "lund", dt.date(2020, 8, 13), dt.datetime(2020, 8, 13, 10, 15, 30, 120000), 5),
     (2, None, None, None, None, 0),
     (3, 'quote " back \\ tab \t nl \n ctl \x01 ünï', "  UPPER ", dt.date(1, 1, 1), dt.datetime(2020, 8, 13, 10, 15), -7),
     (4, "zero secs frac", "c", dt.date(9999, 12, 31), dt.datetime(2020, 8, 13, 10, 15, 0, 1), 2147483647),
