@@ -1,16 +1,17 @@
 """Streaming jobs over a folder of tables.
 
-The message log is first laid out as a folder of log segments (each message once, in
-stretches of log time that cover all partitions), which a file stream reads one stretch
-per micro-batch, as it would read a topic.  Every job runs to the end of the available
-input (``availableNow``) and returns its result as a batch DataFrame read back from
-what it wrote.  All state, checkpoints and outputs live under the session's
-checkpoint folder.
+The ingestion jobs stream the files of the message log as they are, in batches of a bounded
+size.  Jobs that need messages in order, of time or of offset, first lay the log out as segments
+(each message once, in stretches that cover all partitions) and read one stretch per micro-batch,
+as they would read a topic.  Every job runs to the end of the available input
+(``availableNow``) and returns its result as a batch DataFrame read back from what it wrote.
+All state, checkpoints and outputs live under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
 from logtide.sinks.keyed_table import ORDER_COLUMNS, read_keyed_table
-from logtide.sources.log import read_feed, read_log
+from logtide.sources.log import read_feed, read_log, stream_path
 from logtide.streaming import aggregations as agg
 from logtide.streaming import consumer
 from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
@@ -34,6 +35,10 @@ from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
 STRETCHES = 4
 
 
+# Bytes of log files that an ingestion job reads per micro-batch.
+BATCH_BYTES = 50_000_000_000
+
+
 class LogSegments(NamedTuple):
     """A folder of log segment files and how many of them make up one stretch of time."""
 
@@ -56,12 +61,18 @@ def _stream(spark: SparkSession, segments: LogSegments) -> DataFrame:
     return read_log(spark, segments.path, streaming=True, max_files_per_trigger=segments.per_batch)
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the folder's message log as a stream."""
+    return read_log(spark, stream_path(folder, "topic_log"), streaming=True, max_bytes_per_trigger=BATCH_BYTES)
+
+
 def _ingest_config(spark: SparkSession, folder: str, root: str, on_error: str) -> IngestConfig:
     return IngestConfig(
         table_path=f"{root}/table",
         counts_path=f"{root}/counts",
         checkpoint=f"{root}/checkpoint",
         quarantine_path=f"{root}/quarantine",
+        seen_path=f"{root}/seen",
         initial_table=read_table(spark, folder, "current_rows"),
         on_error=on_error,
         run_id="ingest",
@@ -78,9 +89,8 @@ def ingest_stream(spark: SparkSession, folder: str, on_error: str = "quarantine"
     the table once all input is processed.  Rejects are quarantined; with
     ``on_error="fail"`` the job stops at the first rejected message instead."""
     root = scratch_path(spark, "ingest")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, on_error)
-    _run_to_end(spark, _stream(spark, segments), cfg)
+    _run_to_end(spark, _files(spark, folder), cfg)
     return read_keyed_table(spark, cfg.table_path)
 
 
@@ -88,9 +98,8 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine side output of the ingestion job: every rejected message as
     received, with its reason, read back from the quarantine folder."""
     root = scratch_path(spark, "ingest")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-    _run_to_end(spark, _stream(spark, segments), cfg)
+    _run_to_end(spark, _files(spark, folder), cfg)
     return spark.read.parquet(cfg.quarantine_path).select(
         "topic", "partition", "offset", "timestamp", "key", "value", "reason"
     )
@@ -100,7 +109,7 @@ def feed_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text feed as a stream of lines, decode every non-empty line and
     return what the stream wrote."""
     root = scratch_path(spark, "feed-decode")
-    stream = read_feed(spark, folder, streaming=True, file_filter="feed_lines.parquet")
+    stream = read_feed(spark, stream_path(folder, "feed_lines"), streaming=True)
     query = agg.write_append(records.decode_feed(stream), f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")
@@ -110,33 +119,30 @@ def ingest_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts branch of the ingestion job: partial counts per batch, summed per
     window once all input is processed."""
     root = scratch_path(spark, "ingest")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-    _run_to_end(spark, _stream(spark, segments), cfg)
+    _run_to_end(spark, _files(spark, folder), cfg)
     return read_counts(spark, cfg.counts_path)
 
 
 def ingest_restart(
-    spark: SparkSession, folder: str, stop_batch: int = 1, stop_stage: str = "table"
+    spark: SparkSession, folder: str, stop_batch: int = 0, stop_stage: str = "table"
 ) -> DataFrame:
     """Stop the ingestion job inside batch ``stop_batch`` right after its
     ``stop_stage`` write (``"table"``: between the table and the counts write), restart
     it from its checkpoint and return the counts once all input is processed."""
     root = scratch_path(spark, "ingest-restart")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-    _restart_after(spark, segments, cfg, stop_batch, stop_stage)
+    _restart_after(spark, _files(spark, folder), cfg, stop_batch, stop_stage)
     return read_counts(spark, cfg.counts_path)
 
 
 def ingest_restart_table(
-    spark: SparkSession, folder: str, stop_batch: int = 1, stop_stage: str = "table"
+    spark: SparkSession, folder: str, stop_batch: int = 0, stop_stage: str = "table"
 ) -> DataFrame:
     """As ``ingest_restart``, returning the keyed table after the restart."""
     root = scratch_path(spark, "ingest-restart")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
-    _restart_after(spark, segments, cfg, stop_batch, stop_stage)
+    _restart_after(spark, _files(spark, folder), cfg, stop_batch, stop_stage)
     return read_keyed_table(spark, cfg.table_path)
 
 
@@ -207,11 +213,11 @@ def watermarked_window_counts(
 
 
 def _restart_after(
-    spark: SparkSession, segments: LogSegments, cfg: IngestConfig, stop_batch: int, stop_stage: str
+    spark: SparkSession, stream: DataFrame, cfg: IngestConfig, stop_batch: int, stop_stage: str
 ) -> None:
     """Run the ingestion job, stopping it once in ``stop_batch`` after its
     ``stop_stage`` write, then restart it from its checkpoint to the end."""
-    _stopped_once(cfg, stop_batch, stop_stage, lambda: _run_to_end(spark, _stream(spark, segments), cfg))
+    _stopped_once(cfg, stop_batch, stop_stage, lambda: _run_to_end(spark, stream, cfg))
 
 
 def _stopped_once(cfg: IngestConfig, stop_batch: int | None, stop_stage: str, run: Callable[[], None]) -> None:
@@ -244,6 +250,7 @@ def run_group(
 ) -> DataFrame:
     """Ingest the messages of ``log`` that ``group`` has not committed, commit them and report
     on every partition (see ``logtide.streaming.consumer.group_report``)."""
+    cfg = replace(cfg, seen_path=None)  # the unread messages are laid out once each
     before = cut_lineage(group_position(consumer.read_commits(spark, commits_path), group))
     path = f"{root}/unread"
     segments = LogSegments(path, write_log_segments(scan_from_offsets(log, before), path, STRETCHES, by=F.col("offset")))
@@ -310,7 +317,7 @@ def _read_window_sums(spark: SparkSession, target: jdbc.JdbcTarget, table: str)
 
 
 def ingest_database(
-    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 1, stop_stage: str = "table"
+    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 0, stop_stage: str = "table"
 ) -> DataFrame:
     """Stream the log into a database: records into a table keyed by id, which starts as
     current_rows, and window counts into ``minute_counts``.  Returns the keyed table.
@@ -330,12 +337,12 @@ def ingest_database(
         changes, target, "keyed_table", "keyed_table_staging", ORDER_COLUMNS
     )
     cfg.counts_sink = lambda counts, batch_id: jdbc.append_counts(counts, target, "minute_counts", batch_id)
-    _restart_after(spark, log_segments(spark, folder), cfg, stop_batch, stop_stage)
+    _restart_after(spark, _files(spark, folder), cfg, stop_batch, stop_stage)
     return _stored_rows(spark, target, "keyed_table")
 
 
 def db_append_counts(
-    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 1
+    spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None, stop_batch: int = 0
 ) -> DataFrame:
     """Stream the log, appending each batch's partial counts to a database table;
     the job is stopped once right after a counts write and restarted, so that batch
@@ -344,10 +351,9 @@ def db_append_counts(
     table = "minute_counts"
     jdbc.create_counts_table(target, table)
     root = scratch_path(spark, "db-counts")
-    segments = log_segments(spark, folder)
     cfg = _ingest_config(spark, folder, root, "quarantine")
     cfg.counts_sink = lambda counts, batch_id: jdbc.append_counts(counts, target, table, batch_id)
-    _restart_after(spark, segments, cfg, stop_batch, "counts")
+    _restart_after(spark, _files(spark, folder), cfg, stop_batch, "counts")
     return _read_window_sums(spark, target, table)
 
 

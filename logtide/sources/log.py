@@ -22,6 +22,7 @@ def read_log(
     file_filter: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     spread_splits: bool = True,
 ) -> DataFrame:
     """Read a message log.
@@ -43,6 +44,8 @@ def read_log(
         reader = reader.option("pathGlobFilter", file_filter)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if streaming and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     log = reader.parquet(path)
     return log if streaming or not spread_splits else spread(log)
 
@@ -60,6 +63,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path of the table ``name`` for a file stream, be it one file or a folder of files.
+
+    A stream takes a single file only where a pattern finds it, so the last letter is one.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_feed(
     spark: SparkSession,
     path: str,

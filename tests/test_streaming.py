@@ -11,6 +11,7 @@ from logtide.plans import streaming_jobs as sj
 from logtide.session import scratch_path
 from logtide.sinks import jdbc, keyed_table
 from logtide.streaming import aggregations as agg
+from logtide.streaming import seen
 from tests import expected as X
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import table_dir
@@ -23,6 +24,23 @@ def folder():
     return table_dir("odd")
 
 
+@pytest.fixture(scope="module")
+def in_files(spark, folder):
+    """The same tables with the log in several files, a third of its messages in two of them."""
+    where = scratch_path(spark, "log-in-files")
+    log = spark.read.parquet(f"{folder}/topic_log.parquet")
+    log.repartition(3).write.parquet(f"{where}/topic_log.parquet")
+    log.where("offset % 3 = 0").coalesce(1).write.mode("append").parquet(f"{where}/topic_log.parquet")
+    for name in ("current_rows", "feed_lines"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{where}/{name}.parquet")
+    return where
+
+
+@pytest.fixture
+def one_file_a_batch(monkeypatch):
+    monkeypatch.setattr(sj, "BATCH_BYTES", 1)
+
+
 def window_rows(folder):
     return X.window_counts([m["timestamp"] for m in X.valid(folder)], 60)
 
@@ -41,12 +59,12 @@ def test_ingest_counts(spark, folder):
 
 
 @pytest.mark.parametrize("stage", ["table", "counts"])
-def test_restart_after_stop(spark, folder, stage):
-    check(sj.ingest_restart(spark, folder, stop_batch=1, stop_stage=stage), COUNT_COLS, window_rows(folder))
+def test_restart_after_stop(spark, folder, in_files, one_file_a_batch, stage):
+    check(sj.ingest_restart(spark, in_files, stop_batch=1, stop_stage=stage), COUNT_COLS, window_rows(folder))
 
 
-def test_restart_table(spark, folder):
-    check(sj.ingest_restart_table(spark, folder, stop_batch=1), list(X.STORED), X.upsert_merge(folder))
+def test_restart_table(spark, folder, in_files, one_file_a_batch):
+    check(sj.ingest_restart_table(spark, in_files, stop_batch=1), list(X.STORED), X.upsert_merge(folder))
 
 
 def test_ingest_stops_at_first_reject(spark, folder):
@@ -56,9 +74,8 @@ def test_ingest_stops_at_first_reject(spark, folder):
 
 def test_quarantine_holds_every_reject(spark, folder):
     root = scratch_path(spark, "quarantine-test")
-    segments = sj.log_segments(spark, folder)
     cfg = sj._ingest_config(spark, folder, root, "quarantine")
-    sj._run_to_end(spark, sj._stream(spark, segments), cfg)
+    sj._run_to_end(spark, sj._files(spark, folder), cfg)
     got = spark.read.parquet(cfg.quarantine_path).select("topic", "partition", "offset", "reason")
     want = [(m["topic"], m["partition"], m["offset"], m["reason"]) for m in X.messages(folder) if m["reason"]]
     check(got, ["topic", "partition", "offset", "reason"], want)
@@ -138,21 +155,36 @@ def test_unfinished_compaction_is_not_read(spark, scratch_dir):
     assert keyed_table.expired_folders(spark, scratch_dir) == [scratch_dir + "/base=0"]
 
 
-def test_ingest_compacts_while_it_runs(spark, folder):
+def test_ingest_compacts_while_it_runs(spark, folder, in_files, one_file_a_batch):
     cfg = sj._ingest_config(spark, folder, scratch_path(spark, "compacting"), "quarantine")
     cfg.compact_every = 2
-    sj._restart_after(spark, sj.log_segments(spark, folder), cfg, 1, "table")
+    sj._restart_after(spark, sj._files(spark, in_files), cfg, 1, "table")
     assert keyed_table.current_base(spark, cfg.table_path) >= 2
     check(keyed_table.read_keyed_table(spark, cfg.table_path), list(X.STORED), X.upsert_merge(folder))
 
 
 @pytest.mark.parametrize("stage", ["table", "counts"])
-def test_ingest_database(spark, folder, stage):
+def test_ingest_database(spark, folder, in_files, one_file_a_batch, stage):
     target = jdbc.embedded_derby(spark)
-    check(sj.ingest_database(spark, folder, target, stop_stage=stage), list(X.STORED), X.upsert_merge(folder))
+    check(sj.ingest_database(spark, in_files, target, stop_batch=1, stop_stage=stage), list(X.STORED), X.upsert_merge(folder))
     check(sj._read_window_sums(spark, target, "minute_counts"), COUNT_COLS, window_rows(folder))
 
 
+def test_copies_in_other_batches_count_once(spark, scratch_dir):
+    offsets = [[0, 5, 32_767, 32_768, 10**12], [5, 6, 32_768, 40_000], [0, 6, 7, 10**12], [7]]
+    for i, batch in enumerate(offsets * 2):
+        rows = spark.createDataFrame([("t", p, o, "x") for o in batch for p in (0, 1)], "topic string, partition int, offset long, value string")
+        new = seen.unseen(rows, scratch_dir, i)
+        before = {o for b in (offsets * 2)[:i] for o in b}
+        assert new.columns == rows.columns
+        assert sorted((r.partition, r.offset) for r in new.collect()) == sorted((p, o) for o in batch if o not in before for p in (0, 1))
+        seen.remember(new, scratch_dir, i)
+
+
+def test_feed_in_a_folder(spark, folder, in_files):
+    assert sj.feed_decode(spark, in_files).exceptAll(sj.feed_decode(spark, folder)).isEmpty()
+
+
 def test_late_batches_never_overwrite_newer_rows_in_a_database(spark):
     target = jdbc.embedded_derby(spark)
     columns = {f.name: f.dataType.simpleString() for f in changes(spark, []).schema}
