@@ -25,27 +25,31 @@ def _distinct(log: DataFrame, *cols: str) -> DataFrame:
     return log.select(*MESSAGE_KEY, *[c for c in cols if c not in MESSAGE_KEY]).distinct()
 
 
-def late_messages(log: DataFrame, threshold_seconds: int = 60, bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Messages whose timestamp is more than ``threshold_seconds`` older than the
-    greatest timestamp at a lower offset of the same partition.
+def with_prior_max(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Distinct ``messages`` with ``prior_max``, the greatest timestamp at a lower offset of the
+    same partition.
 
     A running maximum over one partition would put the whole partition in one task.
     Instead each offset bucket gets its own running maximum, and the maximum of all
     earlier buckets comes from a small per-bucket summary (one row per bucket)
     combined by a second, tiny window.
     """
-    msgs = _distinct(log, "timestamp").withColumn("_bucket", F.floor(F.col("offset") / bucket))
+    msgs = messages.withColumn("_bucket", F.floor(F.col("offset") / bucket))
     per_bucket = msgs.groupBy(*_TP, "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
     earlier = Window.partitionBy(*_TP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*_TP, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
     inner = Window.partitionBy(*_TP, "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     within = msgs.withColumn("_inner", F.max("timestamp").over(inner))
     joined = within.join(carry, [*_TP, "_bucket"], "left")
-    prior = F.greatest(F.col("_inner"), F.col("_carry"))
-    lateness = F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))
-    return joined.select(
-        *MESSAGE_KEY, "timestamp", prior.alias("prior_max"), lateness.alias("lateness_us")
-    ).where(F.col("lateness_us") > threshold_seconds * 1_000_000)
+    return joined.select(*messages.columns, F.greatest(F.col("_inner"), F.col("_carry")).alias("prior_max"))
+
+
+def late_messages(log: DataFrame, threshold_seconds: int = 60, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Messages whose timestamp is more than ``threshold_seconds`` older than the
+    greatest timestamp at a lower offset of the same partition."""
+    timed = with_prior_max(_distinct(log, "timestamp"), bucket)
+    lateness = F.unix_micros("prior_max") - F.unix_micros("timestamp")
+    return timed.withColumn("lateness_us", lateness).where(F.col("lateness_us") > threshold_seconds * 1_000_000)
 
 
 def _send_group() -> list:

@@ -40,21 +40,33 @@ def producer_partition(key: Column, partitions: int) -> Column:
     return (murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)) % partitions).cast("int")
 
 
-def repartition_topic(log: DataFrame, partitions: int, bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Every distinct message with its ``new_partition`` and gapless ``new_offset``.
+def new_partition(partitions: int) -> Column:
+    """Partition of a log's message in a topic of another size: where standard producers put its
+    key or, without a key, its old partition modulo the new number."""
+    return F.coalesce(producer_partition(F.col("key"), partitions), F.col("partition") % partitions)
+
 
-    Keys go where standard producers put them; messages without a key keep their partition,
-    modulo the new number.  Old partitions follow each other within a new one, in offset order.
-    Messages are numbered inside buckets of old offsets, and a summary with one row per bucket
-    says where each bucket starts, so a hot key's partition is spread over many tasks.
+def number_in_order(messages: DataFrame, target: list[str], source: list[str], bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """``messages`` with a gapless ``new_offset`` from 0 within each value of the ``target`` columns.
+
+    Values of the ``source`` columns follow each other, each in order of ``offset``.  Messages are
+    numbered inside buckets of old offsets, and a summary with one row per bucket says where each
+    bucket starts, so a hot key's partition is spread over many tasks.
     """
-    messages = log.distinct().withColumn("_bucket", F.floor(F.col("offset") / bucket)).withColumn(
-        "new_partition", F.coalesce(producer_partition(F.col("key"), partitions), F.col("partition") % partitions)
-    )
-    part = ["topic", "new_partition", "partition", "_bucket"]
-    before = Window.partitionBy("topic", "new_partition").orderBy("partition", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = messages.groupBy(*part).agg(F.count("*").alias("_n")).select(
+    placed = messages.withColumn("_bucket", F.floor(F.col("offset") / bucket))
+    part = [*target, *source, "_bucket"]
+    before = Window.partitionBy(*target).orderBy(*source, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(*part).agg(F.count("*").alias("_n")).select(
         *part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    numbered = messages.withColumn("_at", F.row_number().over(Window.partitionBy(*part).orderBy("offset")) - 1)
-    return numbered.join(starts, part).select(*log.columns, "new_partition", (F.col("_start") + F.col("_at")).alias("new_offset"))
+    numbered = placed.withColumn("_at", F.row_number().over(Window.partitionBy(*part).orderBy("offset")) - 1)
+    return numbered.join(starts, part).select(*messages.columns, (F.col("_start") + F.col("_at")).alias("new_offset"))
+
+
+def repartition_topic(log: DataFrame, partitions: int, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Every distinct message with its ``new_partition`` and gapless ``new_offset``.
+
+    Old partitions follow each other within a new one, in offset order.
+    """
+    messages = log.distinct().withColumn("new_partition", new_partition(partitions))
+    return number_in_order(messages, ["topic", "new_partition"], ["partition"], bucket)

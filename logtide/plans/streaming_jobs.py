@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from logtide.operators import keyed, records
 from logtide.operators.offsets import group_position, scan_from_offsets
-from logtide.schema import KEYED_TABLE_SCHEMA
+from logtide.schema import KEYED_TABLE_SCHEMA, MESSAGE_KEY
 from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import jdbc
 from logtide.sinks.files import write_log_segments
 from logtide.sinks.keyed_table import ORDER_COLUMNS, read_keyed_table
 from logtide.sources.log import read_feed, read_log, stream_path
 from logtide.streaming import aggregations as agg
-from logtide.streaming import consumer
+from logtide.streaming import consumer, corrections, publish
 from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
 
 # Stretches of log time the log is streamed in, one per micro-batch.
@@ -46,6 +46,10 @@ class LogSegments(NamedTuple):
     per_batch: int
 
 
+#: Configurations of jobs that report each write to ``after_write``.
+_Monitored = IngestConfig | publish.PublishConfig | corrections.CorrectedCountsConfig
+
+
 class _StopRequested(RuntimeError):
     """Raised inside a batch to stop the ingestion job at a chosen point."""
 
@@ -220,7 +224,7 @@ def _restart_after(
     _stopped_once(cfg, stop_batch, stop_stage, lambda: _run_to_end(spark, stream, cfg))
 
 
-def _stopped_once(cfg: IngestConfig, stop_batch: int | None, stop_stage: str, run: Callable[[], None]) -> None:
+def _stopped_once(cfg: _Monitored, stop_batch: int | None, stop_stage: str, run: Callable[[], None]) -> None:
     """Call ``run`` twice if the job that it runs to the end stops at the given point, else once."""
     monitor = cfg.after_write
 
@@ -280,6 +284,46 @@ def ingest_group(
     return run_group(spark, log, cfg, group, f"{root}/commits", root, stop_batch, stop_stage)
 
 
+def _in_offset_order(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The message log as a stream that delivers every partition in offset order, as a topic does."""
+    log, path = read_log(spark, f"{folder.rstrip('/')}/topic_log.parquet", spread_splits=False), f"{root}/log"
+    return _stream(spark, LogSegments(path, write_log_segments(log, path, STRETCHES, by=F.col("offset"))))
+
+
+def publish_stream(
+    spark: SparkSession, folder: str, partitions: int = 12, stop_batch: int | None = 1, stop_stage: str = "messages"
+) -> DataFrame:
+    """Clean the topic: stream valid messages in one encoding to the topic ``clean`` and all others
+    as received to ``rejects``.  Returns each message's old and new position.
+
+    The job is stopped once, after it wrote the messages of ``stop_batch``, and restarted.
+    """
+    root = scratch_path(spark, "publish-stream")
+    cfg = publish.PublishConfig(f"{root}/topics", f"{root}/ledger", f"{root}/checkpoint", partitions)
+    stream = _in_offset_order(spark, folder, root)
+    _stopped_once(cfg, stop_batch, stop_stage, lambda: publish.publish_stream(spark, stream, cfg).awaitTermination())
+    written = publish.read_published(spark, cfg, cfg.clean_topic).union(publish.read_published(spark, cfg, cfg.reject_topic))
+    return written.select(
+        *[F.col(f"source_{c}").alias(c) for c in MESSAGE_KEY], "key", "value", "timestamp",
+        *[F.col(c).alias(f"new_{c}") for c in MESSAGE_KEY],
+    )
+
+
+def window_corrections(
+    spark: SparkSession, folder: str, seconds: int = 60, delay_seconds: int = 60,
+    stop_batch: int | None = 1, stop_stage: str = "counts",
+) -> DataFrame:
+    """Valid messages per window: those counted when the window closed, and later ones.
+
+    The job is stopped once, after it wrote the counts of ``stop_batch``, and restarted.
+    """
+    root = scratch_path(spark, "window-corrections")
+    cfg = corrections.CorrectedCountsConfig(f"{root}/counts", f"{root}/positions", f"{root}/checkpoint", seconds, delay_seconds)
+    stream = _in_offset_order(spark, folder, root)
+    _stopped_once(cfg, stop_batch, stop_stage, lambda: corrections.count_stream(spark, stream, cfg).awaitTermination())
+    return corrections.read_counts(spark, cfg.counts_path)
+
+
 def db_upsert(spark: SparkSession, folder: str, target: jdbc.JdbcTarget | None = None) -> DataFrame:
     """Upsert the latest valid record per id into a database table that starts as
     current_rows, and read the table back.
@@ -364,6 +408,8 @@ __all__ = [
     "db_append_counts",
     "ingest_database",
     "ingest_group",
+    "publish_stream",
+    "window_corrections",
     "ingest_stream",
     "ingest_minute_counts",
     "ingest_restart",
