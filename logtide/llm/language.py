@@ -18,9 +18,11 @@ from logtide.llm.encoding import WordCache
 from logtide.llm.storage import stored
 from logtide.llm.texts import id_and_text, map_texts
 
-#: Longest stretch of a word scored as one, in bytes.  The vocabularies' longest piece of letters
-#: fits, and the probability of as many pieces of ``FLOOR`` is still above zero in double precision.
+#: Bytes of a word up to which its sums need no rescaling: the probability of as many pieces of
+#: ``FLOOR`` is still above zero in double precision.  The vocabularies' longest piece of letters fits.
 LONGEST_WORD = 33
+#: Places after which the sums of a longer word are rescaled.
+RESCALED_EVERY = 16
 #: Least probability of a piece.
 FLOOR = 1e-9
 
@@ -32,9 +34,15 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def spaced(word: str) -> bytes:
+    """UTF-8 bytes of a word after a space."""
+    return f" {word}".encode("utf-8", "replace")
+
+
 def stretches(word: str) -> list[bytes]:
-    """UTF-8 bytes of a word after a space, cut where they exceed ``LONGEST_WORD``."""
-    raw = f" {word}".encode("utf-8", "replace")
+    """The bytes that pieces are learned from: a word after a space, cut where it exceeds
+    ``LONGEST_WORD``.  Scoring never cuts words."""
+    raw = spaced(word)
     return [raw[i : i + LONGEST_WORD] for i in range(0, len(raw), LONGEST_WORD)]
 
 
@@ -105,6 +113,65 @@ class Lattice:
         return uses
 
 
+def long_word_likelihoods(words: list[bytes], pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """Log-likelihoods of words of any length, summed over all their segmentations.
+
+    Only the sums of the places that a piece can still reach are kept, in a ring, and they are
+    rescaled on the way.
+    """
+    raw = np.frombuffer(b"\0".join(words) + bytes(LONGEST_WORD + 1), np.uint8)
+    sizes, ring = np.array([len(w) for w in words]), LONGEST_WORD + 1
+    first, stop = np.cumsum(sizes + 1) - sizes - 1, int(sizes.max()) + 1
+    sums, logs = np.zeros((ring, len(words), chances.shape[1])), np.zeros((len(words), chances.shape[1]))
+    sums[0], found = 1, np.zeros_like(logs)
+    step = max(1, 2**20 // len(words))
+    for start in range(0, stop, step):
+        places = np.arange(start, min(start + step, stop))
+        edges = _pieces_from(places, raw, first, sizes, pieces)
+        cuts = np.searchsorted(edges[0], [*places, places[-1] + 1])
+        for place, a, b in zip(places.tolist(), cuts, cuts[1:]):
+            if place % RESCALED_EVERY == 0:
+                scale = sums.max(axis=0)
+                scale[scale == 0] = 1  # words that have ended
+                sums /= scale
+                logs += np.log(scale)
+            here, ended = sums[place % ring], sizes == place
+            if ended.any():
+                found[ended] = np.log(here[ended]) + logs[ended]
+            _, word, size, piece = edges[:, a:b]
+            sums[(place + size) % ring, word] += here[word] * chances[piece]
+            here[:] = 0
+    return found
+
+
+def _pieces_from(places: np.ndarray, raw: np.ndarray, first: np.ndarray, sizes: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Rows of place, word, size and piece for all pieces that start at ``places``, by place."""
+    counts = np.clip(sizes - places[0], 0, len(places))
+    word = np.repeat(np.arange(len(sizes)), counts)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts) + places[0]
+    node, found = np.ones(len(word), np.int64), [np.zeros((4, 0), np.int64)]
+    for size in range(1, LONGEST_WORD + 1):
+        node = pieces.next[node, raw[first[word] + place + size - 1]]
+        word, place, node = word[node > 0], place[node > 0], node[node > 0]
+        piece = pieces.piece[node]
+        hit = piece >= 0
+        found.append(np.stack([place[hit], word[hit], np.full(hit.sum(), size), piece[hit]]))
+        if not len(node):
+            break
+    edges = np.concatenate(found, axis=1)
+    return edges[:, np.argsort(edges[0], kind="stable")]
+
+
+def log_likelihoods(words: list[bytes], pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each word for each column of ``chances``."""
+    found, is_long = np.zeros((len(words), chances.shape[1])), np.array([len(w) > LONGEST_WORD for w in words], bool)
+    if not is_long.all():
+        found[~is_long] = Lattice([w for w in words if len(w) <= LONGEST_WORD], pieces).log_likelihood(chances)
+    if is_long.any():
+        found[is_long] = long_word_likelihoods([w for w in words if len(w) > LONGEST_WORD], pieces, chances)
+    return found
+
+
 @lru_cache(maxsize=2)
 def vocabulary(ranks_path: str) -> Pieces:
     """Pieces of a public rank file that can occur in lower-case words."""
@@ -192,14 +259,10 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         """Log-likelihoods of each word, packed; nothing for signs that are no letters."""
         pieces, packed = vocabulary(model.ranks_path), []
         for i in range(0, len(words), 5000):
-            parts = [stretches(w) if any(map(str.isalpha, w)) else [] for w in words[i : i + 5000]]
-            each = Lattice([s for p in parts for s in p], pieces).log_likelihood(model.chances)
-            each = np.column_stack([each, [len(s) for p in parts for s in p]])
-            sums = np.vstack([np.zeros(width + 1), np.cumsum(each, axis=0)])
-            ends = np.cumsum([len(p) for p in parts])
-            starts = ends - [len(p) for p in parts]
-            rows = (sums[ends] - sums[starts]).astype("<f4")
-            packed += [row.tobytes() if p else b"" for row, p in zip(rows, parts)]
+            part = [spaced(w) if any(map(str.isalpha, w)) else b"" for w in words[i : i + 5000]]
+            letters = [w for w in part if w]
+            rows = iter(np.column_stack([log_likelihoods(letters, pieces, model.chances), [len(w) for w in letters]]).astype("<f4"))
+            packed += [next(rows).tobytes() if w else b"" for w in part]
         return packed
 
     def run(texts: list[str | None]) -> dict[str, list]:
