@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.codec import decode_temporal, decode_text, utf8_text
-from logtide.schema import MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
+from logtide.schema import MALFORMED, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
 
 _TEXT = "_text"
 _LOG_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -114,6 +114,29 @@ def normalize_temporal(log: DataFrame) -> DataFrame:
     return decode_temporal(staged, _TEXT, keep=MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
 
 
+def field_profile(log: DataFrame) -> DataFrame:
+    """Fields that the log's JSON objects carry, by name and type of value, known or not.
+
+    One row per field and type: messages, first_ts, last_ts.  A field repeated in a message counts
+    with its last value; malformed messages are left out.
+    """
+    readable = checked_messages(log, distinct=False, carry=("timestamp", "value"), fields=())
+    readable = readable.where(F.coalesce(F.col("reason") != MALFORMED, F.lit(True)))
+    fields = F.map_entries(F.from_json(utf8_text(F.col("value")), "map<string, variant>"))
+    kind = F.regexp_extract(F.schema_of_variant(F.col("field.value")), "^[A-Z]+", 0)
+    named = F.create_map(*map(F.lit, (
+        "STRING", "string", "BOOLEAN", "boolean", "VOID", "null", "ARRAY", "array", "OBJECT", "object",
+    )))
+    each = readable.select(*MESSAGE_KEY, "timestamp", F.posexplode(fields).alias("place", "field")).select(
+        *MESSAGE_KEY, "timestamp", "place", F.col("field.key").alias("field"), F.coalesce(named[kind], F.lit("number")).alias("type")
+    )
+    # One row per message and field: copies of a message and repeats of a field fall together.
+    last = each.groupBy(*MESSAGE_KEY, "timestamp", "field").agg(F.max_by("type", "place").alias("type"))
+    return last.groupBy("field", "type").agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+    )
+
+
 def project_stored(records: DataFrame) -> DataFrame:
     """The six stored fields, in order, of decoded records; repeats are kept."""
     return records.select(*STORED_FIELDS)

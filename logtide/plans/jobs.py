@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions.codec import utf8_text
 from logtide.functions.timefn import utc_day
-from logtide.operators import keyed, log_health, offsets, records, transactions, windows
+from logtide.operators import history, keyed, log_health, offsets, records, transactions, windows
 from logtide.operators.repartition import repartition_topic as moved_messages
-from logtide.schema import ARRIVAL_ORDER, KEYED_TABLE_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
+from logtide.schema import ARRIVAL_ORDER, KEYED_TABLE_SCHEMA, LOG_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
 from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import files
 from logtide.sources.log import read_feed, read_log, scan_text
@@ -560,6 +560,30 @@ def repartition_topic(spark: SparkSession, folder: str, partitions: int = 12, ou
     return written.select(*MESSAGE_KEY, "key", "value", "timestamp", "new_partition", "new_offset")
 
 
+def city_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and total num of each city in the keyed table, hour by hour of log time."""
+    return history.city_history(_current(spark, folder), records.valid_records(_log(spark, folder)))
+
+
+def racing_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose row would depend on the order in which partitions are read."""
+    return history.racing_updates(records.valid_records(_log(spark, folder)))
+
+
+def field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that the log's messages carry, before a contract is written."""
+    return records.field_profile(_log(spark, folder))
+
+
+def compact_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the messages that the keyed table and the consumer groups still need to a log folder
+    and return them."""
+    valid = records.valid_records(_log(spark, folder))
+    target = out or scratch_path(spark, "compacted-log")
+    files.write_log_positions(history.compacted_log(_raw_log(spark, folder), valid, _commits(spark, folder)), target)
+    return read_log(spark, target, spread_splits=False).select(*LOG_SCHEMA.fieldNames())
+
+
 def quarantine_replay(
     spark: SparkSession, folder: str, out: str | None = None, quarantine_out: str | None = None
 ) -> DataFrame:
