@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.session import cut_lineage
 
 # Largest per-partition table broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -142,8 +143,7 @@ def consumer_progress(log: DataFrame, position: DataFrame, with_unread: bool = F
     return per.select(*cols)
 
 
-# Offsets per block in ``offset_report``: each group compares against per-block
-# summaries, and against single offsets only inside the block holding its commit.
+# Offsets per block in ``offset_report``.
 OFFSET_BLOCK = 1 << 16
 
 
@@ -151,40 +151,39 @@ def offset_report(log: DataFrame, commits: DataFrame, block: int = OFFSET_BLOCK)
     """For every consumer group and log partition (also pairs without a commit): the
     committed offset, next offset, end offset, lag and distinct unread offsets.
 
-    Work stays linear in the log however many groups there are: distinct offsets are
-    summarised per block of ``block`` offsets; a group's unread offsets are the
-    summaries of the blocks above its commit plus the single offsets of the one
-    block holding its commit.
+    Commits join the offsets of their partition as marks, so one pass over the log answers
+    all groups.  Running counts go from the end of each block of ``block`` offsets to its
+    start, and one row per block carries what lies in the blocks above.
     """
-    offsets = log.select(*_TP, "offset").distinct().withColumn("_block", F.floor(F.col("offset") / block))
-    blocks = offsets.groupBy(*_TP, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_min"), F.max("offset").alias("_max")
-    )
-    ends = blocks.groupBy(*_TP).agg((F.max("_max") + 1).alias("end_offset"))
-    groups = commits.select("group_id").distinct()
-    # The report has one row per group and partition, so its rows are this product of
-    # two small metadata tables.
-    pairs = ends.crossJoin(small_side(groups))
     positions = latest_commits(commits).select("group_id", *_TP, "committed_offset")
-    pairs = pairs.join(positions, ["group_id", *_TP], "left").withColumn(
-        "_from", F.coalesce(F.col("committed_offset"), F.lit(0))
-    ).withColumn("_from_block", F.floor(F.col("_from") / block))
-    above = (
-        pairs.join(blocks, _TP)
-        .where(F.col("_block") > F.col("_from_block"))
-        .groupBy("group_id", *_TP)
-        .agg(F.sum("_n").alias("_n_above"), F.min("_min").alias("_min_above"))
+    marks = positions.select(*_TP, F.col("committed_offset").alias("offset"), F.lit(True).alias("_mark")).distinct()
+    rows = log.select(*_TP, "offset", F.lit(False).alias("_mark")).unionByName(marks)
+    each = (
+        rows.withColumn("_block", F.floor(F.col("offset") / block))
+        .repartition(*_TP, "_block")  # serves the three steps below
+        .groupBy(*_TP, "_block", "offset")
+        .agg(F.max(F.when(~F.col("_mark"), F.col("offset"))).alias("_at"), F.max("_mark").alias("_mark"))
     )
-    inside = (
-        pairs.join(offsets.withColumnRenamed("_block", "_from_block"), [*_TP, "_from_block"])
-        .where(F.col("offset") >= F.col("_from"))
-        .groupBy("group_id", *_TP)
-        .agg(F.count(F.lit(1)).alias("_n_inside"), F.min("offset").alias("_min_inside"))
+    onward = Window.partitionBy(*_TP, "_block").orderBy(F.desc("offset")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = each.withColumns({"_next": F.min("_at").over(onward), "_n": F.count("_at").over(onward)})
+    found = F.when(F.col("_mark"), F.struct(F.col("offset").alias("committed_offset"), "_next", "_n"))
+    blocks = cut_lineage(counted.groupBy(*_TP, "_block").agg(
+        F.max("_n").alias("_total"), F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.collect_list(found).alias("_marks")
+    ))
+    above = Window.partitionBy(*_TP).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    later = blocks.select(*_TP, "_marks", F.min("_first").over(above).alias("_later"), F.sum("_total").over(above).alias("_more"))
+    at_marks = later.select(*_TP, "_later", "_more", F.inline("_marks")).select(
+        *_TP, "committed_offset", F.coalesce("_next", "_later").alias("_next"), (F.col("_n") + F.coalesce("_more", F.lit(0))).alias("_n")
     )
-    report = pairs.join(above, ["group_id", *_TP], "left").join(inside, ["group_id", *_TP], "left")
-    first_unread = F.coalesce(F.col("_min_inside"), F.col("_min_above"))
-    next_offset = F.coalesce(first_unread, F.col("end_offset"))
-    unread = F.coalesce(F.col("_n_inside"), F.lit(0)) + F.coalesce(F.col("_n_above"), F.lit(0))
+    ends = blocks.groupBy(*_TP).agg(
+        (F.max("_last") + 1).alias("end_offset"), F.min("_first").alias("_first"), F.sum("_total").alias("_total")
+    ).where("end_offset is not null")
+    # The report has one row per group and partition, so its rows are this product of
+    # two small metadata tables.
+    pairs = ends.crossJoin(small_side(commits.select("group_id").distinct()))
+    report = pairs.join(positions, ["group_id", *_TP], "left").join(at_marks, [*_TP, "committed_offset"], "left")
+    uncommitted = F.col("committed_offset").isNull()
+    next_offset = F.coalesce(F.when(uncommitted, F.col("_first")).otherwise(F.col("_next")), "end_offset")
     return report.select(
         "group_id",
         *_TP,
@@ -192,7 +191,7 @@ def offset_report(log: DataFrame, commits: DataFrame, block: int = OFFSET_BLOCK)
         next_offset.alias("next_offset"),
         "end_offset",
         (F.col("end_offset") - next_offset).alias("lag"),
-        unread.cast("bigint").alias("unread"),
+        F.when(uncommitted, F.col("_total")).otherwise(F.col("_n")).alias("unread"),
     )
 
 

@@ -19,6 +19,7 @@ from logtide.operators.repartition import repartition_topic as moved_messages
 from logtide.schema import ARRIVAL_ORDER, KEYED_TABLE_SCHEMA, LOG_SCHEMA, MESSAGE_KEY, RECORD_FIELDS, STORED_FIELDS
 from logtide.session import cut_lineage, read_table, scratch_path
 from logtide.sinks import files
+from logtide.sources import offset_index
 from logtide.sources.log import read_feed, read_log, scan_text
 
 DEFAULT_GROUP = "ingest-main"
@@ -456,6 +457,17 @@ def archive_log(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     )
 
 
+def archive_catchup(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP, out: str | None = None) -> DataFrame:
+    """What a consumer group has yet to read, as text and each message once, from the archive of
+    the log.  An index of the offsets in each file leaves out the files that it has read."""
+    target = out or scratch_path(spark, "archive")
+    files.archive_messages(_raw_log(spark, folder), target)
+    archive, index = read_log(spark, target, spread_splits=False), f"{target}-index"
+    offset_index.add_new_files(archive, index)
+    position = offsets.group_position(_commits(spark, folder), group)
+    return scan_text(offset_index.scan_unread_files(archive, offset_index.read_index(spark, index), position))
+
+
 def typed_log_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the decoded records partitioned by UTC day; read back."""
     target = out or scratch_path(spark, "typed-log")
