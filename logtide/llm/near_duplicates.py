@@ -78,42 +78,86 @@ def _described(words: int, coordinates: int):
     return run
 
 
-def _confirmed(words: int, percent: int, coordinates: int, matches: int):
-    """Links among the documents of one block pair, as a spanning forest.
+def _forest(group: pd.DataFrame, part: np.ndarray, words: int, percent: int, coordinates: int, matches: int) -> list:
+    """Links that join the parts of ``group``'s documents; ``part`` is brought up to date.
 
     Counts equal signature coordinates for all pairs at once and skips pairs that are
     already connected, so that only pairs which can still join two parts are compared
-    on their full shingle sets.
+    on their full shingle sets.  Documents of one ``side`` are not compared, unless it is null.
     """
+    docs, side = group["doc_id"].to_numpy(), group["side"].to_numpy(float)
+    hashes = [shingle_set(t, words) for t in group["text"]]
+    signs = np.stack([signature(s, coordinates) for s in hashes])
+    sets, links = [None] * len(docs), []
+    for i in range(len(docs) - 1):
+        rest = np.flatnonzero((part[i + 1 :] != part[i]) & (side[i + 1 :] != side[i])) + i + 1
+        rest = rest[(signs[rest] == signs[i]).sum(axis=1) >= matches]
+        for j in rest:
+            if part[i] == part[j]:
+                continue
+            for k in (i, j):
+                if sets[k] is None:
+                    sets[k] = frozenset(hashes[k].tolist())
+            both = len(sets[i] & sets[j])
+            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                links.append((docs[i], docs[j]))
+                part[part == part[j]] = part[i]
+    return links
+
+
+def _within(*how: int):
+    """Links within a block, and whether each document reaches the group's ``centre`` by them."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        docs, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
-        between = group["low"].iloc[0] != group["high"].iloc[0]
-        hashes = [shingle_set(t, words) for t in group["text"]]
-        signs = np.stack([signature(s, coordinates) for s in hashes])
-        sets = [None] * len(docs)
-        part, links = np.arange(len(docs)), []
-        for i in range(len(docs) - 1):
-            open_ = part[i + 1 :] != part[i]
-            if between:
-                open_ &= block[i + 1 :] != block[i]
-            rest = np.flatnonzero(open_) + i + 1
-            rest = rest[(signs[rest] == signs[i]).sum(axis=1) >= matches]
-            for j in rest:
-                if part[i] == part[j]:
-                    continue
-                for k in (i, j):
-                    if sets[k] is None:
-                        sets[k] = frozenset(hashes[k].tolist())
-                both = len(sets[i] & sets[j])
-                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                    links.append((docs[i], docs[j]))
-                    part[part == part[j]] = part[i]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        part = np.arange(len(group))
+        links = [(a, b, None) for a, b in _forest(group, part, *how)]
+        centre = part[(group["doc_id"] == group["centre"]).to_numpy()][0]
+        reached = [(d, d, bool(p == centre)) for d, p in zip(group["doc_id"], part)]
+        return pd.DataFrame(links + reached, columns=["a", "b", "reached"]).assign(hub=group["hub"].iloc[0])
 
     return run
 
 
+def _between(*how: int):
+    """Links within a pair of blocks, where documents that reach the centre are one part."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        part = np.where(group["reached"], -1, np.arange(len(group)))
+        return pd.DataFrame(_forest(group, part, *how), columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def blocks_of(members: DataFrame, block: int) -> DataFrame:
+    """Deal the documents of each ``hub`` into blocks; the least of them, its centre, joins all.
+
+    Takes ``hub`` and ``doc_id``; adds ``centre``, ``blocks`` (their number) and ``block``.
+    """
+    sizes = members.groupBy("hub").agg(F.min("doc_id").alias("centre"), F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return members.join(sizes, "hub").withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("centre"), every).otherwise(own)))
+
+
+def open_pairs(members: DataFrame, block: int) -> DataFrame:
+    """Deal out the pairs of documents that blocks of their own have left open.
+
+    Takes ``hub``, ``doc_id`` and ``reached``.  Documents that reach the centre are connected, so
+    only the others meet all: as pairs of blocks, ``low`` and ``high``, with the ``side`` each
+    document is on (null: compare it with all).  A group whose documents all reach it has no rows.
+    """
+    count = [F.ceil(F.count_if(c) / block).cast("int") for c in (~F.col("reached"), F.col("reached"))]
+    sizes = members.groupBy("hub").agg(count[0].alias("open"), count[1].alias("closed")).filter("open > 0")
+    # Blocks of open documents come first, those of connected ones after them.
+    own = F.when(F.col("reached"), F.col("open") + F.pmod(F.xxhash64("doc_id"), "closed")).otherwise(F.pmod(F.xxhash64("doc_id"), "open"))
+    last = F.when(F.col("reached"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
+    dealt = members.join(sizes, "hub").withColumn("own", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return dealt.select(
+        "hub", "doc_id", "reached", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        F.when(F.col("own") != F.col("other"), F.col("own")).alias("side"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -136,9 +180,11 @@ def near_duplicates(
        rare to frequent it meets within the first ``coordinates - matches + 1`` of both.
        Longer lists, such as those of passages that many documents quote, are skipped.
     3. Lists with the same smallest member are merged, which brings a group of copies
-       together a few times and not once per coordinate.  Groups above ``block``
-       documents are dealt out as pairs of blocks, so no task holds a whole group.
-    4. Inside a block pair, collisions are counted and links confirmed on full sets.
+       together a few times and not once per coordinate.
+    4. Groups are dealt out as blocks of ``block`` documents, each with the group's smallest one.
+       Inside a block, collisions are counted and links confirmed on full sets.
+    5. Documents not yet connected to the smallest one are compared with the whole group, as
+       pairs of blocks.  In a group of copies these are few, so most texts are sent once.
 
     A null or blank text has no shingles and links with nothing.  Rows with a null id are
     returned with a null ``component_id`` and kept.  Rows that share an id count as one
@@ -167,26 +213,18 @@ def near_duplicates(
         .agg(F.sort_array(F.collect_list(F.struct("n", "post", "hub"))).alias("shared"))
         .select("first", F.explode(F.array_distinct(F.slice("shared", F.lit(1), prefix)["hub"])).alias("hub"))
     )
-    members = stored(members, "postings")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = (
-        members.join(blocks, "hub")
-        .withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("first").alias("doc_id"), "hub", "block",
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        )
-    )
+    members = stored(members.withColumnRenamed("first", "doc_id"), "postings")
     # Few documents have candidates.  A filter of bounded size spares the others' texts the shuffle.
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
-    marks = members.select(F.col("first").alias("doc_id")).select(mark).distinct()
+    marks = members.select(mark).distinct()
     texts = texts.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
-    links = (
-        dealt.join(texts, "doc_id")
-        .groupBy("hub", "low", "high")
-        .applyInPandas(_confirmed(words, percent, coordinates, matches), "a long, b long")
-    )
+    how = words, percent, coordinates, matches
+    first = blocks_of(members, block).withColumn("side", F.lit(None).cast("int")).join(texts, "doc_id")
+    inside = first.groupBy("hub", "block").applyInPandas(_within(*how), "a long, b long, reached boolean, hub long")
+    inside = stored(inside, "links-within-blocks")
+    reached = inside.filter("reached is not null").groupBy("hub", F.col("a").alias("doc_id")).agg(F.max("reached").alias("reached"))
+    across = open_pairs(reached, block).join(texts, "doc_id").groupBy("hub", "low", "high").applyInPandas(_between(*how), "a long, b long")
+    links = inside.filter("reached is null").select("a", "b").union(across)
     component = connected_components(links).withColumnRenamed("id", "first")
     return (
         found.drop("signature")

@@ -54,27 +54,51 @@ def _partners(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarr
     return chosen, threshold * chosen + np.sqrt(max(0.0, 1 - threshold**2)) * apart
 
 
+#: Cost of posting a vector in a table, in comparisons of two vectors.
+POSTING = 500
+#: Most bits of a table's key.
+WIDEST = 24
+
+
+def cheapest_bits(agree: np.ndarray, rows: int, recall: float) -> int:
+    """Bits a table should have so that ``rows`` vectors are searched with the least work.
+
+    ``agree`` tells per made-up pair and bit of a code whether both signs are equal.  More bits
+    mean smaller buckets, but also more tables until a share of ``recall`` of the pairs meets.
+    """
+    costs = [POSTING + rows]  # without bits, all vectors meet in one table
+    for bits in range(1, min(WIDEST, agree.shape[1]) + 1):
+        stretches = [agree[:, at : at + bits].all(axis=1) for at in range(0, agree.shape[1] - bits + 1, bits)]
+        met = np.mean(stretches, axis=0).reshape(2, -1).mean(axis=1).min()
+        tables = max(1.0, np.log(1 - recall) / np.log1p(-min(max(met, 1e-9), 1 - 1e-9)))
+        costs.append(tables * (POSTING + rows / 2**bits))
+    return int(np.argmin(costs))
+
+
 def fit_tables(
-    units: np.ndarray, threshold: float, bits: int, table_bits: int, recall: float
-) -> tuple[np.ndarray, np.ndarray]:
+    units: np.ndarray, threshold: float, bits: int, rows: int, recall: float, table_bits: int | None = None
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Mean and projections, one per table, with which pairs at ``threshold`` meet.
 
     Adds stretches of codes, each code from a rotation of its own, until a share of ``recall`` of
-    made-up pairs agrees in one.  Where that takes so many tables that comparing all vectors is
-    no dearer, the only table has no bits and all vectors meet in it.
+    made-up pairs agrees in one.  Where another rotation finds no further pair, as with vectors of
+    few dimensions, tables get a bit less.
     """
     one, other = _partners(units, threshold)
     met, tables = np.zeros(len(one), bool), []
     for seed in count(7):
         mean, projection = balanced_rotation(units, bits, seed=seed)
-        for at in range(0, max(1, projection.shape[1] - table_bits + 1), table_bits):
-            table = projection[:, at : at + table_bits]
-            tables.append(table)
-            met |= (((one - mean) @ table >= 0) == ((other - mean) @ table >= 0)).all(axis=1)
+        agree = ((one - mean) @ projection >= 0) == ((other - mean) @ projection >= 0)
+        if table_bits is None:
+            table_bits = cheapest_bits(agree, rows, recall)
+        table_bits, before = min(table_bits, agree.shape[1]), met.sum()
+        for at in range(0, agree.shape[1] - table_bits + 1, max(1, table_bits)):
+            tables.append(projection[:, at : at + table_bits])
+            met |= agree[:, at : at + table_bits].all(axis=1)
             if met.reshape(2, -1).mean(axis=1).min() >= recall:
-                return mean, np.stack(tables)
-            if len(tables) >= 2 ** table.shape[1] // 2:
-                return mean, np.zeros((1, units.shape[1], 0))
+                return mean, tables
+        if met.sum() == before:
+            table_bits -= 1
 
 
 def _linked(threshold: float):
@@ -109,7 +133,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     bits: int = 64,
-    table_bits: int = 8,
+    table_bits: int | None = None,
     sample: int = 20_000,
     block: int = 1024,
     recall: float = 0.97,
@@ -124,8 +148,8 @@ def near_duplicate_vectors(
     table and are compared by their original components in double precision, so no link is
     wrong.  Narrow vectors and those that share a direction agree less often, so rotations are
     added until a share of ``recall`` of pairs right at the threshold meets; closer pairs meet
-    more often.  Every vector is indexed.  The rows in a bucket grow with the table: give
-    ``table_bits`` another bit for each doubling beyond a few hundred thousand rows.
+    more often.  Every vector is indexed.  Unless given, ``table_bits`` follows from the number
+    of vectors, so that buckets stay small as the table grows.
 
     Equal vectors collapse to one before and count with their number.  Buckets above ``block``
     vectors are dealt out as pairs of blocks, and tasks return counts and spanning links, never
@@ -138,7 +162,7 @@ def near_duplicate_vectors(
     share = min(1.0, sample / max(size, 1))
     fitted = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(2**20)) < int(share * 2**20)).select("vector").toPandas()
     fitted = _units(matrix(fitted["vector"], width)) if len(fitted) else np.eye(width or 1)
-    mean, tables = fit_tables(fitted, threshold, bits, table_bits, recall)
+    mean, tables = fit_tables(fitted, threshold, bits, size, recall, table_bits)
 
     @F.pandas_udf("array<int>")
     def table_keys(column: pd.Series) -> pd.Series:

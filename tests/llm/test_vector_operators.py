@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.llm.top_k import top_k
-from logtide.llm.vector_duplicates import near_duplicate_vectors
+from logtide.llm.vector_duplicates import fit_tables, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string, kept string"
 # Vectors that take no part: null, empty, a null, an infinite and an undefined component.
@@ -75,6 +75,18 @@ def test_most_pairs_close_to_the_threshold_are_found(spark, width, shared):
     units = points.astype(np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     links = (units @ units.T >= 0.9).sum(axis=1) - 1
-    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table(spark, points.tolist())).collect()}
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table(spark, points.tolist()), table_bits=8).collect()}
     found = np.array([found[i] for i in range(len(points))])
     assert (found <= links).all() and found.sum() >= 0.94 * links.sum()
+
+
+def test_comparisons_grow_much_slower_than_the_square():
+    units = np.random.default_rng(4).normal(size=(3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+
+    def compared(rows):
+        """Vectors that one vector is compared with, buckets being of equal size."""
+        return sum(rows / 2 ** table.shape[1] for table in fit_tables(units, 0.9, 64, rows, 0.97)[1])
+
+    few, many = compared(10**5), compared(10**8)
+    assert few < 10**4 and many < 50 * few
