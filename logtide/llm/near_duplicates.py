@@ -111,8 +111,10 @@ def _within(*how: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         part = np.arange(len(group))
         links = [(a, b, None) for a, b in _forest(group, part, *how)]
-        centre = part[(group["doc_id"] == group["centre"]).to_numpy()][0]
-        reached = [(d, d, bool(p == centre)) for d, p in zip(group["doc_id"], part)]
+        reached = []
+        if group["blocks"].iloc[0] > 1:  # else all pairs are done
+            centre = part[(group["doc_id"] == group["centre"]).to_numpy()][0]
+            reached = [(d, d, bool(p == centre)) for d, p in zip(group["doc_id"], part)]
         return pd.DataFrame(links + reached, columns=["a", "b", "reached"]).assign(hub=group["hub"].iloc[0])
 
     return run
