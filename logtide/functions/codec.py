@@ -393,13 +393,13 @@ def decode_temporal(df: DataFrame, text: str, keep: list[str] | tuple[str, ...])
     keep = list(keep)
     s4 = _stages(df.select(*keep, text), text, keep)
     empty = _ok(_s("blDate") == "")
-    return fence(
-        s4.where(~F.col("_malformed")).select(
-            *keep,
-            F.when(~empty, F.col("_f_blDate")).alias("blDate"),
-            F.col("_f_validDateTime").alias("validDateTime"),
-        )
+    read = s4.select(
+        *keep,
+        F.when(~empty, F.col("_f_blDate")).alias("blDate"),
+        F.col("_f_validDateTime").alias("validDateTime"),
+        "_malformed",
     )
+    return fence(read).where(~F.col("_malformed")).drop("_malformed")
 
 
 # --------------------------------------------------------------------------- encoding

@@ -60,9 +60,9 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
     """Messages the producer sent more than once: equal key, value and timestamp at
     different offsets of one partition (bytes compared exactly, null equal to null).
 
-    A grouping on the bytes themselves, with partial aggregation before the shuffle.
+    SHA-256 digests stand for the values, so payloads are never shuffled.
     """
-    msgs = _distinct(log, "key", "value", "timestamp")
+    msgs = _distinct(log.withColumn("value", F.unhex(F.sha2("value", 256))), "key", "value", "timestamp")
     grouped = msgs.groupBy(*_send_group()).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
@@ -124,15 +124,20 @@ def offset_gaps(log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def partition_stats(log: DataFrame) -> DataFrame:
     """Per partition: rows (repeats included), distinct messages, offset range, time
     range and distinct non-null keys (compared as bytes)."""
-    return log.groupBy(*_TP).agg(
-        F.count(F.lit(1)).alias("log_rows"),
-        F.count_distinct("offset").alias("messages"),
+    each = log.groupBy(*MESSAGE_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_least"), F.max("timestamp").alias("_greatest")
+    )
+    figures = each.groupBy(*_TP).agg(
+        F.sum("_rows").alias("log_rows"),
+        F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),
         (F.max("offset") + 1).alias("end_offset"),
-        F.min("timestamp").alias("min_ts"),
-        F.max("timestamp").alias("max_ts"),
-        F.count_distinct("key").alias("distinct_keys"),
+        F.min("_least").alias("min_ts"),
+        F.max("_greatest").alias("max_ts"),
     )
+    # Keys apart: two distinct counts in one aggregation would copy every row for each.
+    keys = log.select(*_TP, "key").distinct().groupBy(*_TP).agg(F.count("key").alias("distinct_keys"))
+    return figures.join(keys, _TP)
 
 
 def key_partition_spread(log: DataFrame) -> DataFrame:
