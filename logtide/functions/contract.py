@@ -58,12 +58,24 @@ def _reason(name: str) -> Column:
     return F.lit(REJECT_REASONS.index(name))
 
 
+def _plain_number(places: int) -> str:
+    """Pattern of a JSON number without exponent; group 1 leaves out what follows ``places`` decimals."""
+    whole = r"-?(?:0|[1-9][0-9]*+)"
+    return rf"^({whole}(?:\.[0-9]{{1,{places}}}(?=[0-9]*\z)|\z))" if places else rf"^({whole})(?:\.[0-9]+)?\z"
+
+
 def _number(value: Column, kind: str) -> Column:
     """A number, or a text that holds one, without the digits that ``kind`` has no room for."""
     decimals = re.fullmatch(r"decimal\(\d+, ?(\d+)\)", kind)
-    written = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).otherwise(F.to_json(value))
     places = int(decimals[1]) if decimals else 0
-    return bound(written, lambda t: F.when(t.rlike(codec.JSON_NUMBER), codec.cut_number(t, places).try_cast(kind)))
+    written = bound(F.to_json(value), lambda j: F.when(j.startswith('"'), F.try_variant_get(value, "$", "string")).otherwise(j))
+
+    def cut(t: Column) -> Column:
+        # Only an exponent needs its digits moved, which takes far longer.
+        moved = F.when(t.rlike(codec.JSON_NUMBER), codec.cut_number(t, places))
+        return bound(F.regexp_extract(t, _plain_number(places), 1), lambda p: F.when(p != "", p).otherwise(moved).try_cast(kind))
+
+    return bound(written, cut)
 
 
 def _integers(value: Column) -> Column:
@@ -81,7 +93,7 @@ def _moment(value: Column, date_only: bool) -> Column:
     written = F.try_variant_get(value, "$", "string")
     iso = bound(
         F.when(date_only & written.rlike(codec.ISO_DATE), F.concat(written, F.lit("T00:00"))).otherwise(written),
-        lambda t: F.when(t.rlike(codec.ISO_DATETIME), codec.timestamp_from_parts(*codec.iso_parts(t))),
+        lambda t: F.when(t.rlike(codec.ISO_DATETIME) & ~t.startswith("0000"), F.rtrim(t, F.lit("Z")).try_cast("timestamp_ntz")),
     )
     sizes = (3, 3) if date_only else (5, 7)
     array = bound(_integers(value), lambda a: F.when(F.size(a).between(*sizes), codec.timestamp_from_parts(*_parts(a))))
@@ -97,15 +109,18 @@ def _date(value: Column) -> Column:
 
 def _field(value: Column, field: Field) -> Column:
     """``value`` of the field's type and ``broken``: the place of the reject reason, or null."""
-    absent = value.isNull() | (F.schema_of_variant(value) == "VOID")
+    return bound(value, lambda v: _read_field(v, field))
+
+
+def _read_field(value: Column, field: Field) -> Column:
+    absent = value.isNull() | F.is_variant_null(value)
     missing = _reason(MISSING_REQUIRED) if field.required else F.lit(None).cast("int")
 
     def result(decoded: Column, broken: Column) -> Column:
         return F.struct(decoded.cast(field.sql_type).alias("value"), F.when(absent, missing).otherwise(broken).alias("broken"))
 
     if not isinstance(field.kind, str):
-        items = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
-        records = F.transform(items, lambda item: _record(item, field.kind))
+        records = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item: _record(item, field.kind))
         return bound(
             records,
             lambda r: result(
@@ -139,10 +154,11 @@ def _checked(values: dict[str, Column], keys: Column, contract: Contract, ignore
 
 def _record(item: Column, contract: Contract) -> Column:
     """A record inside a list."""
-    values = {f.name: F.try_variant_get(item, f"$['{f.name}']", "variant") for f in contract}
-    checked = _checked(values, F.json_object_keys(F.to_json(item)), contract)
     other = F.struct(F.lit(None).cast(record_type(contract)).alias("row"), _reason(BAD_VALUE).alias("broken"))
-    return F.when(F.schema_of_variant(item).startswith("OBJECT"), checked).otherwise(other)
+    return bound(
+        F.try_variant_get(item, "$", "map<string, variant>"),
+        lambda m: F.when(m.isNull(), other).otherwise(_checked({f.name: m[f.name] for f in contract}, F.map_keys(m), contract)),
+    )
 
 
 def decode(df: DataFrame, text: str, contract: Contract, ignore_unknown: bool = False) -> DataFrame:

@@ -77,3 +77,22 @@ def test_numbers_are_cut_not_rounded(spark, decimals):
         cut = 0 if not digits or shift < -500 else digits * 10**shift if shift >= 0 else digits // 10**-shift
         expected = None if len(str(cut)) > 38 else Decimal(-cut if sign else cut).scaleb(-decimals)
         assert (None if row.n is None else Decimal(row.n)) == expected, texts[row.i]
+
+
+def test_items_of_a_list_are_read_like_fields(spark):
+    kinds = ("int", "bigint", "decimal(12,2)", "string", "date", "timestamp_ntz")
+    values = ["7", "-0.999", "1.25e2", "2147483648", '"12.345"', '"007"', '"1e-400"', "99999999999.99", "null", "true", "[]", "{}", "[2026,3,2]", "[2026,3,2,10,5]",
+              '"2026-03-02"', '"2026-03-02T10:05Z"', '"2026-03-02T10:05:59.1234567"', '"2026-03-02T10:05:60"', '"2026-02-30T10:05"', '"0000-01-01T00:00"', '""']
+    known = {
+        "int": [7, 0, 125, None, 12] + [None, 0] + [None] * 14,
+        "timestamp_ntz": [None] * 13 + [dt.datetime(2026, 3, 2, 10, 5), None, dt.datetime(2026, 3, 2, 10, 5), dt.datetime(2026, 3, 2, 10, 5, 59, 123456)] + [None] * 4,
+    }
+    texts = [(i, k, v) for i, v in enumerate(values) for k in kinds]
+    rows = spark.createDataFrame(texts, "i int, kind string, v string").repartition(1).cache()
+    for kind in kinds:
+        own = rows.where(F.col("kind") == kind)
+        one = C.decode(own.select("i", F.format_string('{"x":%s}', "v").alias("t")), "t", (C.Field("x", kind),))
+        item = C.decode(own.select("i", F.format_string('{"l":[{"x":%s}]}', "v").alias("t")), "t", (C.Field("l", (C.Field("x", kind),)),))
+        plainly = [(r.reason, r.record and r.record.x) for r in one.orderBy("i").collect()]
+        assert plainly == [(r.reason, r.record and r.record.l[0].x) for r in item.orderBy("i").collect()], kind
+        assert [x for _, x in plainly] == known.get(kind, [x for _, x in plainly])
