@@ -93,7 +93,7 @@ def _moment(value: Column, date_only: bool) -> Column:
     written = F.try_variant_get(value, "$", "string")
     iso = bound(
         F.when(date_only & written.rlike(codec.ISO_DATE), F.concat(written, F.lit("T00:00"))).otherwise(written),
-        lambda t: F.when(t.rlike(codec.ISO_DATETIME) & ~t.startswith("0000"), F.rtrim(t, F.lit("Z")).try_cast("timestamp_ntz")),
+        codec.iso_timestamp,
     )
     sizes = (3, 3) if date_only else (5, 7)
     array = bound(_integers(value), lambda a: F.when(F.size(a).between(*sizes), codec.timestamp_from_parts(*_parts(a))))

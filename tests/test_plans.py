@@ -98,3 +98,10 @@ def test_counts_shuffle_no_record_fields(spark, folder):
     plan = plan_text(jobs.window_counts(spark, folder))
     keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "offset#" in line]
     assert keys and all("srcSystem" not in line and "name#" not in line for line in keys), plan
+
+
+def test_field_profile_decodes_no_typed_fields(spark):
+    from logtide.operators.records import field_profile
+
+    log = spark.read.parquet(table_dir("sf0.001") + "/topic_log.parquet")
+    assert "make_timestamp" not in field_profile(log)._jdf.queryExecution().optimizedPlan().toString()
