@@ -144,8 +144,8 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
     return path
 
 
-# Messages in a segment file.
-SEGMENT_ROWS = 1_000_000
+# Messages in a segment file.  A file is decoded by one task, which takes it some seconds.
+SEGMENT_ROWS = 100_000
 
 
 def write_log_segments(log: DataFrame, path: str, stretches: int, by: Column | None = None) -> int:

@@ -105,3 +105,13 @@ def test_field_profile_decodes_no_typed_fields(spark):
 
     log = spark.read.parquet(table_dir("sf0.001") + "/topic_log.parquet")
     assert "make_timestamp" not in field_profile(log)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_segments_are_small_enough_to_decode_in_parallel(spark, scratch_dir):
+    from logtide.sinks.files import write_log_segments
+
+    log = spark.range(450_000).selectExpr(
+        "cast(null as binary) key", "cast(null as binary) value", "'t' topic", "0 partition", "id offset", "timestamp_micros(id) timestamp", "0 timestampType"
+    )
+    assert write_log_segments(log, f"{scratch_dir}/log", 1) == 5
+    assert spark.read.parquet(f"{scratch_dir}/log").count() == 450_000
