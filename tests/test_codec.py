@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from logtide.functions import codec
 from logtide.functions.codec import decode_text, iso_date, iso_datetime
 from logtide.operators import keyed, records, windows
 from logtide.schema import RECORD_FIELDS
@@ -248,3 +249,30 @@ def test_iso_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(row) == ("2026-03-08T02:30:00.12", "2026-03-08")
+
+
+def test_plain_messages_read_by_pattern_equal_parsed_ones(spark):
+    """A space behind a message leaves it to the parser, which must find the same.  The messages are made up."""
+    fields = {
+        "id": '7', "name": '"Zo\u00eb, \u6dd6 {x}"', "city": 'null', "blDate": '[2024,2,29]',
+        "validDateTime": '[2024,2,29,0,5,9,7000]', "num": '-12', "srcSystem": '""',
+    }
+    changes = [
+        {}, {"id": "0"}, {"id": "-0"}, {"id": "01"}, {"id": "4294967296"}, {"num": "null"}, {"num": "1.0"}, {"name": '"a\\"b"'}, {"name": '"null"'}, {"city": "5"},
+        {"blDate": "null"}, {"blDate": '"2023-02-29"'}, {"blDate": '"2024-02-29"'}, {"blDate": "[2024,02,9]"}, {"blDate": "[2024, 2 , 9]"}, {"blDate": "[2024,0,9]"},
+        {"blDate": '""'}, {"blDate": "19000"}, {"validDateTime": "null"}, {"validDateTime": '"2024-02-29T23:59:59"'}, {"validDateTime": '"2024-02-29T23:59:59.1234567"'},
+        {"validDateTime": '"2024-02-29T23:59:60"'}, {"validDateTime": "[2024,2,29,24,0,0]"}, {"validDateTime": "[2024,2,29,1,2,3,999999999]"}, {"validDateTime": "[2024,2,29,1,2]"},
+        {"validDateTime": "[2024,2,29,1,2,3]"}, {"validDateTime": '"2024-02-29T10:15Z"'},
+    ]
+    written = [fields | change for change in changes]
+    texts = ["{" + ",".join(f'"{k}":{v}' for k, v in m.items()) + "}" for m in written]
+    texts += ["{ " + " , ".join(f'"{k}" : {v}' for k, v in reversed(m.items())) + " }" for m in written]
+    first = texts[0]
+    texts += [first.replace('"city":null', '"id":8'), first[:-1] + ',"id":8}', first.replace('"num"', '"Num"'), "," + first[1:], first.replace(",", "{", 1), first + "}", first[:-1], "\x01" + first]
+    rows = spark.createDataFrame([(i, t, t + " ") for i, t in enumerate(texts)], "i int, text string, spaced string")
+    by_pattern = {r["i"]: r for r in codec.decode_text(rows, "text", ["i"]).collect()}
+    parsed = {r["i"]: r for r in codec.decode_text(rows, "spaced", ["i"]).collect()}
+    for i, text in enumerate(texts):
+        assert by_pattern[i] == parsed[i], text
+    plain = {r["i"] for r in codec._plain_fields(rows, "text", ["i"]).where("_plain").collect()}
+    assert {0, len(written)} <= plain and not codec._plain_fields(rows, "spaced", ["i"]).where("_plain").count()
