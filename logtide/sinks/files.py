@@ -120,11 +120,11 @@ def archive_messages(log: DataFrame, path: str) -> None:
 
     The de-duplicating shuffle is a range partitioning on (topic, partition, offset),
     so each task holds contiguous offsets of few partitions and days and writes few
-    files.
+    files.  The number of tasks grows with the log, so that none needs more memory.
     """
     from logtide.functions.timefn import utc_day
 
-    ranged = log.repartitionByRange(*MESSAGE_KEY)
+    ranged = log.repartitionByRange(max(1, -(-log.count() // SEGMENT_ROWS)), *MESSAGE_KEY)
     msgs = ranged.distinct().withColumn("day", utc_day(F.col("timestamp")))
     write_partitioned(msgs, path, ("day", "partition"))
 
@@ -144,7 +144,7 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
     return path
 
 
-# Messages in a segment file.  A file is decoded by one task, which takes it some seconds.
+# Messages that one task takes into an archive or a segment file.  Decoding such a file takes some seconds.
 SEGMENT_ROWS = 100_000
 
 

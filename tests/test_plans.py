@@ -115,3 +115,17 @@ def test_segments_are_small_enough_to_decode_in_parallel(spark, scratch_dir):
     )
     assert write_log_segments(log, f"{scratch_dir}/log", 1) == 5
     assert spark.read.parquet(f"{scratch_dir}/log").count() == 450_000
+
+
+def test_archive_tasks_grow_in_number_with_the_log(spark, scratch_dir, monkeypatch):
+    from logtide.sinks import files
+
+    monkeypatch.setattr(files, "SEGMENT_ROWS", 50)
+    time = "timestamp '2024-03-01 12:00:00'"
+    log = spark.range(500).selectExpr(
+        "cast(null as binary) key", "cast(id as string) value", "'t' topic", "0 partition", "id offset", f"{time} timestamp", "0 timestampType"
+    )
+    files.archive_messages(log.union(log), f"{scratch_dir}/archive")
+    archived = spark.read.parquet(f"{scratch_dir}/archive")
+    assert archived.count() == archived.select("offset").distinct().count() == 500
+    assert len(archived.inputFiles()) > 10
