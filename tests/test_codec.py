@@ -3,6 +3,7 @@
 All messages here are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +277,11 @@ def test_plain_messages_read_by_pattern_equal_parsed_ones(spark):
         assert by_pattern[i] == parsed[i], text
     plain = {r["i"] for r in codec._plain_fields(rows, "text", ["i"]).where("_plain").collect()}
     assert {0, len(written)} <= plain and not codec._plain_fields(rows, "spaced", ["i"]).where("_plain").count()
+
+
+def test_decoder_is_small_enough_for_the_jvm_to_compile(spark, scratch_dir, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, row by row.  The message is made up."""
+    spark.createDataFrame([(1, '{"id":1,"num":2}')], "i int, text string").write.parquet(f"{scratch_dir}/texts")
+    codec.decode_text(spark.read.parquet(f"{scratch_dir}/texts"), "text", ["i"]).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
