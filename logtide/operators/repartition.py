@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,27 +14,40 @@ MURMUR2_SEED, MURMUR2_FACTOR = 0x9747B28C, 0x5BD1E995
 _LOW_32 = 0xFFFFFFFF
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def murmur2(key: Column) -> Column:
     """32-bit MurmurHash2 of a binary column, as an unsigned number in a long."""
-    digits, size = F.hex(key), F.length(key)
 
     def times(x: Column) -> Column:  # the product of 32 and 31 bits fits a long
         return (x * F.lit(MURMUR2_FACTOR).cast("bigint")).bitwiseAND(F.lit(_LOW_32))
 
     def fold(x: Column, bits: int) -> Column:
-        return x.bitwiseXOR(F.shiftright(x, bits))
+        return _once(x, lambda v: v.bitwiseXOR(F.shiftright(v, bits)))
 
-    def word(i: Column) -> Column:
-        """Up to four bytes from byte 4 * i on, the first one lowest."""
-        two = [F.substring(digits, i * 8 + 2 * b + 1, F.lit(2)) for b in (3, 2, 1, 0)]
-        return F.conv(F.concat(*two), 16, 10).cast("bigint")
+    def word(digits: Column) -> Column:
+        """Up to four bytes, the last one lowest."""
+        return F.conv(digits, 16, 10).cast("bigint")
 
+    # Words are little-endian: in the reversed key, every four bytes from the end on are one.
+    size = F.length(key)
     words = F.floor(size / 4).cast("int")
-    places = F.when(words > 0, F.sequence(F.lit(0), words - 1)).otherwise(F.array().cast("array<int>"))
+    places = F.when(words > 0, F.sequence(F.lit(1), words)).otherwise(F.array().cast("array<int>"))
     start = size.cast("bigint").bitwiseXOR(F.lit(MURMUR2_SEED))
-    mixed = F.aggregate(places, start, lambda h, i: times(h).bitwiseXOR(times(fold(times(word(i)), 24))))
-    ended = F.when(size % 4 > 0, times(mixed.bitwiseXOR(word(words)))).otherwise(mixed)
-    return fold(times(fold(ended, 13)), 15)
+
+    def mixed(digits: Column) -> Column:
+        def mix(h: Column, i: Column) -> Column:
+            return times(h).bitwiseXOR(times(fold(times(word(F.substring(digits, size * 2 - i * 8 + 1, F.lit(8)))), 24)))
+
+        h = F.aggregate(places, start, mix)
+        return F.when(size % 4 > 0, times(h.bitwiseXOR(word(F.substring(digits, F.lit(1), size % 4 * 2))))).otherwise(h)
+
+    # Swapping the digits of each byte before and after the reversal keeps the bytes whole.
+    swapped = F.regexp_replace(F.hex(key), "(.)(.)", "$2$1")
+    return fold(times(fold(_once(F.reverse(swapped), mixed), 13)), 15)
 
 
 def producer_partition(key: Column, partitions: int) -> Column:

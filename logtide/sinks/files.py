@@ -148,6 +148,12 @@ def write_snapshot(table: DataFrame, root: str, name: str) -> str:
 SEGMENT_ROWS = 100_000
 
 
+def distinct_messages(log: DataFrame, parts: int) -> DataFrame:
+    """Each message of ``log`` once, in ``parts`` parts.  Copies fall into one part, so one exchange
+    both removes them and deals the messages out."""
+    return log.repartition(parts, *MESSAGE_KEY).distinct()
+
+
 def write_log_segments(log: DataFrame, path: str, stretches: int, by: Column | None = None) -> int:
     """Write each distinct message of ``log`` once, with the log schema, in ``stretches``
     of log time that hold about equally many; returns the number of files of a stretch.
@@ -167,5 +173,5 @@ def write_log_segments(log: DataFrame, path: str, stretches: int, by: Column | N
         part = log.select(*LOG_SCHEMA.fieldNames())
         part = part if after is None else part.where(order > after)
         part = part if until is None else part.where(order <= until)
-        part.distinct().repartition(files).write.mode("append").parquet(path)
+        distinct_messages(part, files).write.mode("append").parquet(path)
     return files

@@ -129,3 +129,10 @@ def test_archive_tasks_grow_in_number_with_the_log(spark, scratch_dir, monkeypat
     archived = spark.read.parquet(f"{scratch_dir}/archive")
     assert archived.count() == archived.select("offset").distinct().count() == 500
     assert len(archived.inputFiles()) > 10
+
+
+def test_segments_need_one_exchange(spark, folder):
+    from logtide.sinks.files import distinct_messages
+
+    log = spark.read.parquet(f"{folder}/topic_log.parquet")
+    assert plan_text(distinct_messages(log.union(log), 3)).count("Exchange ") == 1
