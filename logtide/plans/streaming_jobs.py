@@ -70,6 +70,17 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, stream_path(folder, "topic_log"), streaming=True, max_bytes_per_trigger=BATCH_BYTES)
 
 
+def _in_any_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log as a stream of several batches, for jobs that copies and late messages do not
+    disturb: its files as they are or, if they are too few, laid out as segments."""
+    files = len(read_table(spark, folder, "topic_log").inputFiles())
+    if files < STRETCHES:
+        return _stream(spark, log_segments(spark, folder))
+    log = read_log(spark, stream_path(folder, "topic_log"), streaming=True, max_files_per_trigger=-(-files // STRETCHES))
+    # A few large files give a few tasks, and decoding takes all cores.
+    return log.repartition(4 * spark.sparkContext.defaultParallelism, "offset")
+
+
 def _ingest_config(spark: SparkSession, folder: str, root: str, on_error: str) -> IngestConfig:
     return IngestConfig(
         table_path=f"{root}/table",
@@ -192,7 +203,7 @@ def stream_window_counts(
 def stream_latest_by_key(spark: SparkSession, folder: str, stop_batch: int | None = 1) -> DataFrame:
     """Latest valid record per id kept as checkpointed streaming state; the final
     state, after a stop and restart from the checkpoint by default."""
-    valid = agg.valid_stream(_stream(spark, log_segments(spark, folder)))
+    valid = agg.valid_stream(_in_any_order(spark, folder))
     return _run_updates(spark, agg.latest_by_key_stream(valid), ("id",), "stream-latest", stop_batch)
 
 

@@ -87,6 +87,12 @@ def test_stream_state_jobs(spark, folder):
     check(sj.stream_latest_by_key(spark, folder), list(X.STORED), latest)
 
 
+def test_latest_by_key_streams_log_files_as_they_are(spark, folder, in_files, monkeypatch):
+    monkeypatch.setattr(sj, "write_log_segments", None)
+    latest = [tuple(f[c] for c in X.STORED) for f in X.latest(folder).values()]
+    check(sj.stream_latest_by_key(spark, in_files), list(X.STORED), latest)
+
+
 def test_watermarked_counts_never_exceed_full_counts(spark, folder):
     full = {w: n for w, _, n in window_rows(folder)}
     rows = sj.watermarked_window_counts(spark, folder).collect()
