@@ -136,3 +136,12 @@ def test_segments_need_one_exchange(spark, folder):
 
     log = spark.read.parquet(f"{folder}/topic_log.parquet")
     assert plan_text(distinct_messages(log.union(log), 3)).count("Exchange ") == 1
+
+
+def test_record_changes_decode_the_log_once(spark, folder):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = jobs.record_changes(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
