@@ -35,8 +35,8 @@ from logtide.streaming.ingest import IngestConfig, read_counts, run_ingest
 STRETCHES = 4
 
 
-# Bytes of log files that an ingestion job reads per micro-batch.
-BATCH_BYTES = 50_000_000_000
+# Bytes of log files that an ingestion job reads per micro-batch.  After a stop, one batch is repeated.
+BATCH_BYTES = 250_000_000
 
 
 class LogSegments(NamedTuple):
