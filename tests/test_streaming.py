@@ -93,6 +93,13 @@ def test_latest_by_key_streams_log_files_as_they_are(spark, folder, in_files, mo
     check(sj.stream_latest_by_key(spark, in_files), list(X.STORED), latest)
 
 
+def test_ingest_keeps_payloads_of_rejects_only(spark, folder):
+    cfg, kept = sj._ingest_config(spark, folder, scratch_path(spark, "payloads"), "quarantine"), []
+    cfg.after_batch = lambda checked, _: kept.extend(checked.groupBy(F.isnull("reason").alias("valid")).agg(F.count("value").alias("n")).collect())
+    sj._run_to_end(spark, sj._files(spark, folder), cfg)
+    assert {r.valid: r.n > 0 for r in kept} == {True: False, False: True}
+
+
 def test_watermarked_counts_never_exceed_full_counts(spark, folder):
     full = {w: n for w, _, n in window_rows(folder)}
     rows = sj.watermarked_window_counts(spark, folder).collect()
