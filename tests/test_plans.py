@@ -145,3 +145,9 @@ def test_record_changes_decode_the_log_once(spark, folder):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan parquet") == 1
+
+
+def test_plain_messages_are_read_by_group_numbers():
+    from logtide.functions import codec
+
+    assert "${" not in codec._PLAIN_PARTS
