op2 near-duplicates: hash texts more cheaply, pass groups as Arrow tables

Symptom: Grouping near-duplicate documents spent most of its time in Python, on hashing each text and on small groups of candidates.
Evidence: Over 0.51 GB of documents, 838 of 1088 task seconds went to the two stages that hash texts and compare groups. Per text, NumPy drew the hash functions anew and removed repeats through a hash table, and every group was turned into a pandas frame and back.
Fix: Draw the hash functions once per process, sort hashes instead of calling np.unique, hash words directly instead of keeping 500,000 of them, add offsets in place, and hand groups over with applyInArrow. Hash values and results are the same.
Effect: at 0.6 GB of input CPU 828 -> 541 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 8590 -> 4776 s, shuffle 13.48 -> 13.48 GB, spill 2.24 -> 2.24 GB, read 20.83 -> 20.83 GB, longest task 143 -> 121 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 1602 -> 1248 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 76 -> 71 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components
 from logtide.llm.storage import stored
-from logtide.llm.texts import id_and_text, map_texts
+from logtide.llm.texts import arrow_schema, id_and_text, map_texts
 
-#: Distinct words whose hashes a worker keeps; beyond it they are computed anew.
-KEPT_WORDS = 500_000
 #: Residues of document ids that are broadcast to tell which texts have candidates.
 MARKS = 2**20
+#: Columns of the links found within a block and between two.
+_INSIDE, _ACROSS = "a long, b long, reached boolean, hub long", "a long, b long"
 _U64 = np.uint64
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
+@cache
+def _drawn(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and offsets of ``count`` hash functions, the same in every worker."""
+    draw = np.random.default_rng(count)
+    return draw.integers(1, 2**63, count, _U64) * _U64(2) + _U64(1), draw.integers(0, 2**63, count, _U64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -39,29 +39,28 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     Words are runs without ASCII white space, with A-Z lower-cased.  A text with fewer
     words is one shingle; one without words has none.
     """
-    if len(_hashes) > KEPT_WORDS:
-        _hashes.clear()
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.empty(0, _U64)
-    each = np.fromiter(map(_hashes.__getitem__, found), _U64, len(found))
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, found), _U64, len(found))
     size = min(words, len(found))
-    factors = np.random.default_rng(size).integers(1, 2**63, size, _U64) * _U64(2) + _U64(1)
     last = len(each) - size + 1
     total = np.zeros(last, _U64)
-    for i, factor in enumerate(factors):
+    for i, factor in enumerate(_drawn(size)[0]):
         total += each[i : i + last] * factor
-    return np.unique(_mixed(total))
+    # Sorting takes a fraction of the time of ``np.unique``, which goes through a hash table.
+    ordered = np.sort(_mixed(total))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
 def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """MinHash signature: under each of ``coordinates`` hash functions the least value."""
-    draw = np.random.default_rng(coordinates)
-    factors = draw.integers(1, 2**63, coordinates, _U64) * _U64(2) + _U64(1)
-    offsets = draw.integers(0, 2**63, coordinates, _U64)
+    factors, offsets = _drawn(coordinates)
     least = np.full(coordinates, np.iinfo(_U64).max, _U64)
     for i in range(0, len(shingles), 512):
-        least = np.minimum(least, (shingles[i : i + 512, None] * factors + offsets).min(axis=0))
+        values = shingles[i : i + 512, None] * factors
+        values += offsets
+        least = np.minimum(least, values.min(axis=0))
     return (least >> _U64(33)).astype(np.int32)
 
 
@@ -78,15 +77,15 @@ def _described(words: int, coordinates: int):
     return run
 
 
-def _forest(group: pd.DataFrame, part: np.ndarray, words: int, percent: int, coordinates: int, matches: int) -> list:
+def _forest(group: pa.Table, part: np.ndarray, words: int, percent: int, coordinates: int, matches: int) -> list:
     """Links that join the parts of ``group``'s documents; ``part`` is brought up to date.
 
     Counts equal signature coordinates for all pairs at once and skips pairs that are
     already connected, so that only pairs which can still join two parts are compared
     on their full shingle sets.  Documents of one ``side`` are not compared, unless it is null.
     """
-    docs, side = group["doc_id"].to_numpy(), group["side"].to_numpy(float)
-    hashes = [shingle_set(t, words) for t in group["text"]]
+    docs, side = group["doc_id"].to_numpy(), group["side"].cast("double").to_numpy()  # null: NaN, unlike itself
+    hashes = [shingle_set(t, words) for t in group["text"].to_pylist()]
     signs = np.stack([signature(s, coordinates) for s in hashes])
     sets, links = [None] * len(docs), []
     for i in range(len(docs) - 1):
@@ -105,27 +104,34 @@ def _forest(group: pd.DataFrame, part: np.ndarray, words: int, percent: int, coo
     return links
 
 
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.table([pa.array(values, f.type) for values, f in zip(columns, schema)], schema)
+
+
 def _within(*how: int):
     """Links within a block, and whether each document reaches the group's ``centre`` by them."""
+    schema = arrow_schema(_INSIDE)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        part = np.arange(len(group))
-        links = [(a, b, None) for a, b in _forest(group, part, *how)]
-        reached = []
-        if group["blocks"].iloc[0] > 1:  # else all pairs are done
-            centre = part[(group["doc_id"] == group["centre"]).to_numpy()][0]
-            reached = [(d, d, bool(p == centre)) for d, p in zip(group["doc_id"], part)]
-        return pd.DataFrame(links + reached, columns=["a", "b", "reached"]).assign(hub=group["hub"].iloc[0])
+    def run(group: pa.Table) -> pa.Table:
+        part, hub = np.arange(len(group)), group["hub"][0].as_py()
+        rows = [(a, b, None, hub) for a, b in _forest(group, part, *how)]
+        if group["blocks"][0].as_py() > 1:  # else all pairs are done
+            docs = group["doc_id"].to_numpy()
+            centre = part[docs == group["centre"][0].as_py()][0]
+            rows += [(d, d, bool(p == centre), hub) for d, p in zip(docs, part)]
+        return _table(rows, schema)
 
     return run
 
 
 def _between(*how: int):
     """Links within a pair of blocks, where documents that reach the centre are one part."""
+    schema = arrow_schema(_ACROSS)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        part = np.where(group["reached"], -1, np.arange(len(group)))
-        return pd.DataFrame(_forest(group, part, *how), columns=["a", "b"], dtype="int64")
+    def run(group: pa.Table) -> pa.Table:
+        part = np.where(group["reached"].to_numpy(), -1, np.arange(len(group)))
+        return _table(_forest(group, part, *how), schema)
 
     return run
 
@@ -222,10 +228,10 @@ def near_duplicates(
     texts = texts.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
     how = words, percent, coordinates, matches
     first = blocks_of(members, block).withColumn("side", F.lit(None).cast("int")).join(texts, "doc_id")
-    inside = first.groupBy("hub", "block").applyInPandas(_within(*how), "a long, b long, reached boolean, hub long")
+    inside = first.groupBy("hub", "block").applyInArrow(_within(*how), _INSIDE)
     inside = stored(inside, "links-within-blocks")
     reached = inside.filter("reached is not null").groupBy("hub", F.col("a").alias("doc_id")).agg(F.max("reached").alias("reached"))
-    across = open_pairs(reached, block).join(texts, "doc_id").groupBy("hub", "low", "high").applyInPandas(_between(*how), "a long, b long")
+    across = open_pairs(reached, block).join(texts, "doc_id").groupBy("hub", "low", "high").applyInArrow(_between(*how), _ACROSS)
     links = inside.filter("reached is null").select("a", "b").union(across)
     component = connected_components(links).withColumnRenamed("id", "first")
     return (
