@@ -194,6 +194,17 @@ def test_copies_in_other_batches_count_once(spark, scratch_dir):
         seen.remember(new, scratch_dir, i)
 
 
+def test_looking_for_copies_reads_a_batch_once_more(spark, scratch_dir):
+    made = spark.range(5).selectExpr("'t' topic", "0 partition", "id offset", "'x' value")
+    made.write.parquet(f"{scratch_dir}/batch")
+    batch = spark.read.parquet(f"{scratch_dir}/batch")
+    seen.remember(made.where("offset < 3"), f"{scratch_dir}/seen", 0)
+    new = seen.unseen(batch, f"{scratch_dir}/seen", 1)
+    assert sorted(r.offset for r in new.collect()) == [3, 4]
+    # The blocks to look up were fetched before, so the result itself scans the batch once.
+    assert sum("Relation" in line and "value#" in line for line in new._jdf.queryExecution().analyzed().toString().splitlines()) == 1
+
+
 def test_feed_in_a_folder(spark, folder, in_files):
     assert sj.feed_decode(spark, in_files).exceptAll(sj.feed_decode(spark, folder)).isEmpty()
 
