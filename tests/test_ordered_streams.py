@@ -98,3 +98,14 @@ def test_replays_and_copies_publish_nothing_more(spark, scratch_dir):
     rows = publish.read_published(spark, cfg, "rejects").collect()
     assert sorted((r.offset, r.source_partition, r.source_offset) for r in rows) == [(0, 0, 3), (1, 1, 0), (2, 0, 9), (3, 1, 1)]
     assert publish.read_published(spark, cfg, "clean").isEmpty()
+
+
+def test_only_published_columns_are_exchanged(spark):
+    good = '{"id":1,"num":2}'
+    messages = log_rows(spark, [(0, 0, 0, good), (0, 0, 0, good), (0, 1, 1, good), (1, 0, 0, "?"), (1, 0, 0, "?")])
+    messages = messages.union(messages.selectExpr("null", "null", "topic", "partition", "offset + 10", "timestamp", "timestampType"))
+    routed = publish.routed(messages, publish.PublishConfig("", "", ""))
+    assert Counter((r.partition, r.offset, r.new_topic, r.value is None) for r in routed.collect()) == Counter(
+        [(0, 0, "clean", False), (0, 1, "clean", False), (1, 0, "rejects", False), (0, 10, "rejects", True), (0, 11, "rejects", True), (1, 10, "rejects", True)]
+    )
+    assert routed._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"  # nothing is left to do after the exchange
